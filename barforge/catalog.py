@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.operators import features as feature_ops
+from barforge.operators import forest
 from barforge.operators import upsert
-from barforge.plans import etl
+from barforge.plans import etl, training
 from barforge.session import new_run_folder, work_root
 from barforge.sources import landed
 from barforge.sources.tables import LandingTables
@@ -165,3 +166,121 @@ def incremental_feature_refresh(
     wh = etl.Warehouse(new_run_folder(spark, "refresh-job"))
     etl.run_etl(spark, t.price_lines(), earlier, wh, mode="error")
     return etl.deliver_batch(spark, t.price_lines(), batch, wh)
+
+
+# ---------------------------------------------------------------------------
+# Volume model
+# ---------------------------------------------------------------------------
+
+
+def trained_warehouse(spark: SparkSession, folder: str) -> etl.Warehouse:
+    """The warehouse of ``folder`` with gold built and the forest saved."""
+    wh = built_warehouse(spark, folder)
+    training.load_or_fit(spark, wh)
+    return wh
+
+
+def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.complete_rows(stored_gold(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    split = training.split_rows(stored_gold(spark, folder))
+    training.check_sides(split)
+    return split
+
+
+def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    wh = built_warehouse(spark, folder)
+    _, summary = training.fit_and_save(spark, etl.read_gold(spark, wh), wh.model)
+    return spark.createDataFrame(
+        [summary],
+        "num_trees int, features array<string>, label string, train_rows bigint, "
+        "max_depth int, max_bins int, total_nodes bigint",
+    )
+
+
+def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
+    wh = trained_warehouse(spark, folder)
+    model = training.load_or_fit(spark, wh)
+    return forest.actual_vs_predicted(model, training.test_side(etl.read_gold(spark, wh)))
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return training.regression_report(spark, trained_warehouse(spark, folder))
+
+
+def volume_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_and_evaluate(spark, built_warehouse(spark, folder))
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    wh = built_warehouse(spark, folder)
+    gold = etl.read_gold(spark, wh)
+    model, _ = training.fit_and_save(spark, gold, wh.model)
+    model.write().overwrite().save(wh.model)
+    reloaded = training.PipelineModel.load(wh.model)
+    test = training.test_side(gold)
+    first = forest.score(model, test, "predicted_original")
+    both = forest.score(reloaded, first, "predicted_reloaded")
+    return both.select(*forest.BAR_KEY, "Volume", "predicted_original", "predicted_reloaded")
+
+
+def mean_predictor_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    return training.mean_baseline(spark, stored_gold(spark, folder))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return training.importance(spark, trained_warehouse(spark, folder))
+
+
+def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
+    return training.grid_search(spark, stored_gold(spark, folder))
+
+
+def time_based_backtest(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    return training.time_backtest(spark, stored_gold(spark, folder), cutoff)
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return training.walk_forward(spark, stored_gold(spark, folder))
+
+
+def score_gold_bars(spark: SparkSession, folder: str) -> DataFrame:
+    wh = trained_warehouse(spark, folder)
+    model = training.load_or_fit(spark, wh)
+    rows = forest.complete_rows(etl.read_gold(spark, wh)).select(
+        *forest.BAR_KEY, *schemas.FEATURES, schemas.LABEL
+    )
+    scored = forest.score(model, rows)
+    scored.write.mode("overwrite").parquet(wh.scored_bars)
+    return spark.read.parquet(wh.scored_bars)
+
+
+def error_by_class_month(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = forest_predict(spark, folder)
+    diff = F.col("Actual") - F.col("Predicted")
+    return pairs.groupBy(
+        "SecurityName", F.year("Date").alias("year"), F.month("Date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(diff)).alias("mean_absolute_error"),
+        F.avg(diff * diff).alias("mean_squared_error"),
+    )
+
+
+def label_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
+    gold = stored_gold(spark, folder)
+    month_key = ["SecurityName", "Symbol", "year", "month"]
+    firsts = (
+        gold.where(F.col("Date").isNotNull())
+        .groupBy("SecurityName", "Symbol", F.year("Date").alias("year"), F.month("Date").alias("month"))
+        .agg(F.min("Date").alias("_first"))
+    )
+    split = training.split_rows(gold).withColumn("year", F.year("Date")).withColumn("month", F.month("Date"))
+    flagged = split.join(firsts, month_key, "left")
+    return flagged.groupBy("SecurityName", "split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("Date") == F.col("_first")).alias("month_first_rows"),
+        F.count_if(F.col("vol_moving_avg") == F.round(F.col("Volume"), 1)).alias("equal_rows"),
+    ).withColumn("leak_share", F.col("equal_rows") / F.col("rows"))
