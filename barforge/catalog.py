@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barforge import schemas
 from barforge.operators import features as feature_ops
 from barforge.operators import forest
+from barforge.operators import requests as request_ops
 from barforge.operators import upsert
 from barforge.plans import etl, training
 from barforge.session import new_run_folder, work_root
@@ -284,3 +285,53 @@ def label_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("Date") == F.col("_first")).alias("month_first_rows"),
         F.count_if(F.col("vol_moving_avg") == F.round(F.col("Volume"), 1)).alias("equal_rows"),
     ).withColumn("leak_share", F.col("equal_rows") / F.col("rows"))
+
+
+# ---------------------------------------------------------------------------
+# Scoring requests
+# ---------------------------------------------------------------------------
+
+
+def parse_json_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.parse_json_requests(_tables(spark, folder).scoring_requests())
+
+
+def parse_form_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.parse_form_requests(_tables(spark, folder).scoring_requests())
+
+
+def score_json_requests(spark: SparkSession, folder: str) -> DataFrame:
+    model = training.load_or_fit(spark, built_warehouse(spark, folder))
+    return request_ops.score_json_requests(model, _tables(spark, folder).scoring_requests())
+
+
+def score_form_requests(spark: SparkSession, folder: str) -> DataFrame:
+    model = training.load_or_fit(spark, built_warehouse(spark, folder))
+    return request_ops.score_form_requests(model, _tables(spark, folder).scoring_requests())
+
+
+def request_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.error_summary(_tables(spark, folder).scoring_requests())
+
+
+def request_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.dedup_requests(_tables(spark, folder).scoring_requests())
+
+
+def request_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.latency_quantiles(_tables(spark, folder).scoring_requests())
+
+
+def late_request_report(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.late_requests(_tables(spark, folder).scoring_requests())
+
+
+def out_of_range_requests(spark: SparkSession, folder: str) -> DataFrame:
+    train = training.train_side(stored_gold(spark, folder))
+    bounds = train.agg(
+        F.min("vol_moving_avg").alias("ma_min"),
+        F.max("vol_moving_avg").alias("ma_max"),
+        F.min("adj_close_rolling_med").alias("rm_min"),
+        F.max("adj_close_rolling_med").alias("rm_max"),
+    ).first()
+    return request_ops.out_of_range(_tables(spark, folder).scoring_requests(), bounds.asDict())
