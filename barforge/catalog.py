@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
+from barforge.operators import audits, rollups
 from barforge.operators import features as feature_ops
 from barforge.operators import forest
 from barforge.operators import requests as request_ops
@@ -335,3 +336,99 @@ def out_of_range_requests(spark: SparkSession, folder: str) -> DataFrame:
         F.max("adj_close_rolling_med").alias("rm_max"),
     ).first()
     return request_ops.out_of_range(_tables(spark, folder).scoring_requests(), bounds.asDict())
+
+
+# ---------------------------------------------------------------------------
+# Audits and reports
+# ---------------------------------------------------------------------------
+
+
+def line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.read_quarantine(spark, built_warehouse(spark, folder))
+
+
+def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    wh = built_warehouse(spark, folder)
+    return audits.file_quality(
+        t.price_lines(), t.landed_files(), etl.read_bronze(spark, wh), etl.read_quarantine(spark, wh)
+    )
+
+
+def duplicate_date_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_dates(stored_bars(spark, folder))
+
+
+def restated_adj_close_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.restated_adj_close(stored_bars(spark, folder), stored_current(spark, folder))
+
+
+def calendar_gap_report(spark: SparkSession, folder: str, min_gap_days: int = 7) -> DataFrame:
+    return audits.calendar_gaps(stored_current(spark, folder), min_gap_days)
+
+
+def volume_spike_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.volume_spikes(stored_current(spark, folder))
+
+
+def price_sanity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.sanity_violations(stored_current(spark, folder))
+
+
+def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.symbol_coverage(t.landed_files(), stored_bars(spark, folder), stored_current(spark, folder))
+
+
+def cross_class_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.cross_class(_tables(spark, folder).landed_files(), stored_current(spark, folder))
+
+
+def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_deliveries(stored_bars(spark, folder))
+
+
+def corporate_action_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.corporate_actions(stored_bars(spark, folder))
+
+
+def deliveries_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.deliveries_per_day(t.price_lines(), t.landed_files())
+
+
+def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.approx_tickers_per_day(_tables(spark, folder).landed_files())
+
+
+def new_tickers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.new_tickers(_tables(spark, folder).landed_files())
+
+
+def gold_change_log(
+    spark: SparkSession,
+    folder: str,
+    t1: str = "2024-07-01 00:00:00",
+    t2: str = "2025-01-01 00:00:00",
+) -> DataFrame:
+    return rollups.gold_changes(stored_bars(spark, folder), t1, t2)
+
+
+def monthly_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.monthly_volume(stored_gold(spark, folder))
+
+
+def top_volume_days(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return rollups.top_volume_days(stored_gold(spark, folder), k)
+
+
+def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.volume_quantiles(stored_gold(spark, folder))
+
+
+def month_end_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.month_end(stored_gold(spark, folder))
+
+
+def latest_features_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.latest_features(stored_gold(spark, folder))

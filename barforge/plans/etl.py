@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
+from barforge.functions.dates import parse_date
+from barforge.operators.audits import quarantine_lines
 from barforge.operators.features import GROUP, add_features
 from barforge.operators.upsert import current_bars
 from barforge.sources.landed import (
@@ -160,9 +162,26 @@ def ingest_bronze(
     files = select_files(landed_files, max_files)
     bars = with_parsed_date(tagged_bars(price_lines, files)).select(*schemas.CURRENT_COLUMNS)
     _write_partitioned(bars, wh.bronze, mode)
+    write_quarantine(spark, price_lines, files, wh, mode)
     return read_bronze(spark, wh).select(*schemas.BRONZE_COLUMNS)
 
 
+def write_quarantine(
+    spark: SparkSession, price_lines: DataFrame, landed_files: DataFrame, wh: Warehouse, mode: str
+) -> DataFrame:
+    """Write the lines that did not parse cleanly, with their first reason,
+    beside bronze (partitioned by reason, so consumers can exclude by kind)."""
+    bad = quarantine_lines(price_lines, landed_files, parse_date)
+    bad.write.mode(mode).partitionBy("reason").parquet(wh.quarantine)
+    return read_quarantine(spark, wh)
+
+
+def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return spark.read.schema(
+        "file_id bigint, line_no int, line string, reason string"
+    ).parquet(wh.quarantine).select("file_id", "line_no", "line", "reason")
+
+
 def rebuild_current(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Recompute current bronze from the whole delivery log and store it."""
     current = current_bars(read_bronze(spark, wh))
