@@ -26,6 +26,8 @@ from barforge.session import new_run_folder, work_root
 from barforge.sources import landed
 from barforge.sources.tables import LandingTables
 from barforge.storage import is_committed_table
+from barforge.streaming import deliveries
+from barforge.streaming import requests as stream_requests
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> etl.Warehouse:
@@ -432,3 +434,56 @@ def month_end_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_features_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.latest_features(stored_gold(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = new_run_folder(spark, "file-stream")
+    wh = etl.Warehouse(f"{run}/warehouse")
+    deliveries.ingest_stream(spark, t.path("landed_files"), t.price_lines(), wh, f"{run}/checkpoint")
+    return etl.read_current(spark, wh)
+
+
+def streaming_bar_features(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    run = new_run_folder(spark, "feature-stream")
+    wh = etl.Warehouse(f"{run}/warehouse")
+    deliveries.ingest_stream(
+        spark, t.path("landed_files"), t.price_lines(), wh, f"{run}/checkpoint", refresh_features=True
+    )
+    return etl.read_gold(spark, wh)
+
+
+def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    wh = trained_warehouse(spark, folder)
+    run = new_run_folder(spark, "scoring-stream")
+    query = stream_requests.start_scoring_stream(
+        spark, _tables(spark, folder).path("scoring_requests"), wh.model, f"{run}/out", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/out").select(
+        "request_id", "received_at", "moving_average", "rolling_median", "prediction", "error"
+    )
+
+
+def request_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_folder(spark, "dedup-stream")
+    query = stream_requests.start_dedup_stream(
+        spark, _tables(spark, folder).path("scoring_requests"), f"{run}/out", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.schema(schemas.SCORING_REQUESTS).parquet(f"{run}/out")
+
+
+def request_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_folder(spark, "rate-stream")
+    query = stream_requests.start_rate_stream(
+        spark, _tables(spark, folder).path("scoring_requests"), f"{run}/out", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_requests.latest_window_counts(spark, f"{run}/out")
