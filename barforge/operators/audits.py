@@ -396,3 +396,90 @@ def new_tickers(landed_files: DataFrame) -> DataFrame:
     return first.groupBy(
         "SecurityName", F.trunc(utc_date(F.col("_first")), "month").alias("month")
     ).agg(F.count(F.lit(1)).alias("new_tickers"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+
+def _dated_bars_sql() -> str:
+    from barforge.sources.landed import DATED_BARS_SQL
+
+    return DATED_BARS_SQL
+
+
+def _current_sql() -> str:
+    from barforge.operators.upsert import BRONZE_UPSERT_SQL
+
+    return BRONZE_UPSERT_SQL
+
+
+DUPLICATE_DATE_REPORT_SQL = f"""
+SELECT SecurityName, Symbol, parsed_date, count(*)::BIGINT AS bars, count(DISTINCT file_id)::BIGINT AS files,
+       count(DISTINCT Volume)::BIGINT AS distinct_volumes,
+       count(DISTINCT (Open, High, Low, Close, AdjClose, Volume)) = 1 AS identical
+FROM ({_dated_bars_sql()}) WHERE parsed_date IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CALENDAR_GAP_REPORT_SQL = f"""
+SELECT SecurityName, Symbol, prev_date, next_date, gap_days FROM (
+  SELECT SecurityName, Symbol, lag(parsed_date) OVER (PARTITION BY SecurityName, Symbol ORDER BY parsed_date) AS prev_date,
+         parsed_date AS next_date,
+         (parsed_date - lag(parsed_date) OVER (PARTITION BY SecurityName, Symbol ORDER BY parsed_date))::INTEGER AS gap_days
+  FROM (SELECT DISTINCT SecurityName, Symbol, parsed_date FROM ({_current_sql()}) WHERE parsed_date IS NOT NULL))
+WHERE gap_days > 7
+"""
+
+VOLUME_SPIKE_REPORT_SQL = f"""
+SELECT SecurityName, Symbol, spike_date, prev_date, volume, prev_volume, volume / prev_volume AS ratio FROM (
+  SELECT SecurityName, Symbol, parsed_date AS spike_date, volume,
+         lag(parsed_date) OVER w AS prev_date, lag(volume) OVER w AS prev_volume
+  FROM (SELECT SecurityName, Symbol, parsed_date, max(Volume) AS volume
+        FROM ({_current_sql()})
+        WHERE parsed_date IS NOT NULL AND Volume IS NOT NULL AND NOT isnan(Volume)
+        GROUP BY ALL)
+  WINDOW w AS (PARTITION BY SecurityName, Symbol ORDER BY parsed_date))
+WHERE prev_volume > 0 AND volume > 1000 * prev_volume
+"""
+
+NEW_TICKERS_PER_MONTH_SQL = """
+SELECT SecurityName, month, count(*)::BIGINT AS new_tickers FROM (
+  SELECT CASE folder WHEN 'etfs' THEN 'ETFS' WHEN 'stocks' THEN 'STOCKS' ELSE upper(folder) END AS SecurityName,
+         CASE WHEN length(file_name) > 4 THEN substr(file_name, 1, length(file_name) - 4) ELSE '' END AS Symbol,
+         date_trunc('month', CAST(min(landed_at AT TIME ZONE 'UTC') AS DATE))::DATE AS month
+  FROM landed_files GROUP BY 1, 2)
+GROUP BY ALL
+"""
+
+SYMBOL_COVERAGE_SQL = f"""
+WITH files AS (
+  SELECT CASE folder WHEN 'etfs' THEN 'ETFS' WHEN 'stocks' THEN 'STOCKS' ELSE upper(folder) END AS SecurityName,
+         CASE WHEN length(file_name) > 4 THEN substr(file_name, 1, length(file_name) - 4) ELSE '' END AS Symbol,
+         count(*)::BIGINT AS files
+  FROM landed_files GROUP BY 1, 2),
+raw AS (SELECT SecurityName, Symbol, count(*)::BIGINT AS raw_bars FROM ({_dated_bars_sql()}) GROUP BY ALL),
+cur AS (SELECT SecurityName, Symbol, count(*)::BIGINT AS current_bars,
+               count(DISTINCT parsed_date)::BIGINT AS distinct_dates,
+               min(parsed_date) AS first_date, max(parsed_date) AS last_date,
+               count(*) FILTER (WHERE Volume IS NULL)::BIGINT AS null_volume_bars
+        FROM ({_current_sql()}) GROUP BY ALL)
+SELECT f.SecurityName, f.Symbol, f.files, COALESCE(raw_bars, 0)::BIGINT AS raw_bars,
+       COALESCE(current_bars, 0)::BIGINT AS current_bars, COALESCE(distinct_dates, 0)::BIGINT AS distinct_dates,
+       first_date, last_date, COALESCE(null_volume_bars, 0)::BIGINT AS null_volume_bars
+FROM files f LEFT JOIN raw USING (SecurityName, Symbol) LEFT JOIN cur USING (SecurityName, Symbol)
+"""
+
+PRICE_SANITY_VIOLATIONS_SQL = f"""
+SELECT file_id, line_no, SecurityName, Symbol, parsed_date, violations FROM (
+  SELECT *, list_filter([
+      CASE WHEN (Open <= 0 AND NOT isnan(Open)) OR (High <= 0 AND NOT isnan(High)) OR (Low <= 0 AND NOT isnan(Low))
+                OR (Close <= 0 AND NOT isnan(Close)) OR (AdjClose <= 0 AND NOT isnan(AdjClose)) THEN 'nonpositive_price' END,
+      CASE WHEN NOT isnan(Low) AND NOT isnan(High) AND Low > High THEN 'low_above_high' END,
+      CASE WHEN NOT isnan(Open) AND NOT isnan(Low) AND NOT isnan(High) AND (Open < Low OR Open > High) THEN 'open_outside' END,
+      CASE WHEN NOT isnan(Close) AND NOT isnan(Low) AND NOT isnan(High) AND (Close < Low OR Close > High) THEN 'close_outside' END,
+      CASE WHEN NOT isnan(Volume) AND Volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS violations
+  FROM ({_current_sql()}))
+WHERE len(violations) > 0
+"""

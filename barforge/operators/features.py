@@ -106,3 +106,49 @@ def add_features(current: DataFrame) -> DataFrame:
     dated = _dated_features(parts.where(F.col("parsed_date").isNotNull()))
     undated = _undated_features(parts.where(F.col("parsed_date").isNull()))
     return dated.unionByName(undated)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).  Rounding goes through the shortest decimal
+# text of the mean, as the Spark job rounds.
+# ---------------------------------------------------------------------------
+
+
+def _features_sql() -> str:
+    from barforge.operators.upsert import BRONZE_UPSERT_SQL
+
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in MEDIAN_ORDER)
+    part = "SecurityName, Symbol, year(parsed_date), month(parsed_date)"
+    return f"""
+SELECT * EXCLUDE (_mean),
+  CASE WHEN isnan(_mean) THEN _mean
+       ELSE CAST(round(CAST(CAST(_mean AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) END AS vol_moving_avg
+FROM (
+  SELECT *,
+    avg(Volume) OVER (PARTITION BY {part} ORDER BY parsed_date ASC NULLS FIRST
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _mean,
+    CASE WHEN AdjClose IS NULL THEN lag(AdjClose) OVER w
+         WHEN lag(AdjClose) OVER w IS NULL THEN AdjClose
+         ELSE (AdjClose + lag(AdjClose) OVER w) / 2 END AS adj_close_rolling_med
+  FROM ({BRONZE_UPSERT_SQL})
+  WINDOW w AS (PARTITION BY {part} ORDER BY {order}))
+"""
+
+
+#: Current bars with both features.
+FEATURES_SQL = _features_sql()
+
+VOL_MOVING_AVG_SQL = f"""
+SELECT file_id, line_no, SecurityName, Symbol, parsed_date, vol_moving_avg FROM ({FEATURES_SQL})
+"""
+
+ADJ_CLOSE_ROLLING_MED_SQL = f"""
+SELECT file_id, line_no, SecurityName, Symbol, parsed_date, adj_close_rolling_med FROM ({FEATURES_SQL})
+"""
+
+#: Gold rows (silver of both classes).
+GOLD_SQL = f"""
+SELECT parsed_date AS Date, Open, High, Low, Close, AdjClose, Volume, Symbol, SecurityName,
+       vol_moving_avg, adj_close_rolling_med
+FROM ({FEATURES_SQL})
+"""

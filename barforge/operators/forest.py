@@ -184,3 +184,27 @@ def split_importance(tree_nodes: DataFrame) -> DataFrame:
 
 def numeric_columns() -> list[str]:
     return [*PRICE_COLUMNS, *FEATURES]
+
+
+# Reference SQL (DuckDB dialect).
+def _gold_sql() -> str:
+    from barforge.operators.features import GOLD_SQL
+
+    return GOLD_SQL
+
+
+_COMPLETE = " AND ".join(
+    [f"{c} IS NOT NULL AND NOT isnan({c})" for c in [*PRICE_COLUMNS, *FEATURES]]
+    + ["Symbol IS NOT NULL", "SecurityName IS NOT NULL"]
+)
+
+#: Complete gold rows (drop_incomplete).
+DROP_INCOMPLETE_SQL = f"SELECT * FROM ({_gold_sql()}) WHERE {_COMPLETE}"
+
+#: Train/test side of every complete gold row (train_test_split).
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT SecurityName, Symbol, Date, vol_moving_avg, adj_close_rolling_med, Volume,
+       CASE WHEN substr(md5(concat_ws('|', '42', SecurityName, Symbol, strftime(Date, '%Y-%m-%d'))), 1, 8)
+                 < '33333333' THEN 'test' ELSE 'train' END AS split
+FROM ({DROP_INCOMPLETE_SQL})
+"""

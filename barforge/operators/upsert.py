@@ -43,3 +43,23 @@ def current_bars(bars: DataFrame) -> DataFrame:
 def bars_as_of(bars: DataFrame, as_of) -> DataFrame:
     """Current bars counting only files landed at or before ``as_of``."""
     return current_bars(bars.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp")))
+
+
+# Reference SQL (DuckDB dialect): current bars (bronze_upsert).
+def _current_bars_sql(dated_bars_sql: str) -> str:
+    return f"""
+SELECT file_id, line_no, landed_at, Date, parsed_date, Open, High, Low, Close, AdjClose, Volume, Symbol, SecurityName
+FROM (
+  SELECT *, arg_max(file_id, (landed_at, file_id)) OVER (PARTITION BY SecurityName, Symbol, parsed_date) AS _winner
+  FROM ({dated_bars_sql}))
+WHERE parsed_date IS NULL OR file_id = _winner
+"""
+
+
+def _bronze_upsert_sql() -> str:
+    from barforge.sources.landed import DATED_BARS_SQL
+
+    return _current_bars_sql(DATED_BARS_SQL)
+
+
+BRONZE_UPSERT_SQL = _bronze_upsert_sql()

@@ -278,7 +278,7 @@ def merge_delivery(
     """
     new_bars = new_bars.select(*schemas.CURRENT_COLUMNS).checkpoint(eager=True)
     touched = _touched_tickers(new_bars)
-    if is_committed_table(spark, wh.bronze):
+    if path_exists(spark, wh.bronze):
         logged = read_bronze(spark, wh).join(touched, PARTITION_COLUMNS, "left_semi")
         fresh = new_bars.join(logged.select("file_id").distinct(), "file_id", "left_anti")
     else:
@@ -286,7 +286,9 @@ def merge_delivery(
     fresh = fresh.checkpoint(eager=True)
     _write_partitioned(fresh, wh.bronze, "append")
 
-    if is_committed_table(spark, wh.current):
+    # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
+    # so the table's presence is tested on the folder itself.
+    if path_exists(spark, wh.current):
         existing = read_current(spark, wh).join(touched, PARTITION_COLUMNS, "left_semi")
         candidates = existing.unionByName(new_bars).dropDuplicates(["file_id", "line_no"])
     else:
@@ -324,7 +326,7 @@ def refresh_features(spark: SparkSession, wh: Warehouse, batch_bars: DataFrame)
     touched_current = parts.join(groups, in_group, "left_semi").drop("year", "month")
     refreshed = _silver_rows(touched_current)
 
-    if is_committed_table(spark, wh.silver) or path_exists(spark, wh.silver):
+    if path_exists(spark, wh.silver):
         old = read_silver(spark, wh).join(tickers, PARTITION_COLUMNS, "left_semi")
         old_parts = old.withColumn("year", F.year("Date")).withColumn("month", F.month("Date"))
         keep_cond = [old_parts[c].eqNullSafe(groups[c]) for c in GROUP]

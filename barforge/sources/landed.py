@@ -136,3 +136,108 @@ def limit_files(landed_files: DataFrame, max_files: int | None = None) -> DataFr
             F.col("rank") <= F.lit(int(max_files))
         )
     return ranked.select("file_id", "folder", "file_name", F.col("rank").cast("int").alias("rank"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over views named after the tables).  Tests run
+# it next to the Spark jobs above; it states the results, not the plan.
+# ---------------------------------------------------------------------------
+
+_DUCK_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _duck_number(field: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({field}, '{_DUCK_DECIMAL}') THEN TRY_CAST({field} AS DOUBLE) "
+        f"WHEN {field} = 'NaN' THEN 'NaN'::DOUBLE END"
+    )
+
+
+def duck_parse_date(text: str) -> str:
+    """DuckDB expression: UTC date of an ISO date or timestamp text, else NULL."""
+    t = f"trim({text})"
+    pat = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[T ]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({t}, '{pat}', {i})"
+
+    def num(i: int) -> str:
+        return f"COALESCE(TRY_CAST(NULLIF({g(i)}, '') AS INTEGER), 0)"
+
+    zone = g(7)
+    digits = f"replace(substr({zone}, 2), ':', '')"
+    off_h = f"COALESCE(TRY_CAST(NULLIF(substr({digits}, 1, 2), '') AS INTEGER), 0)"
+    off_m = f"COALESCE(TRY_CAST(NULLIF(substr({digits}, 3, 2), '') AS INTEGER), 0)"
+    sign = f"CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END"
+    offset = f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE {sign} * ({off_h} * 3600 + {off_m} * 60) END"
+    day = f"TRY_CAST({g(1)} || '-' || lpad({g(2)}, 2, '0') || '-' || lpad({g(3)}, 2, '0') AS DATE)"
+    secs = f"({num(4)} * 3600 + {num(5)} * 60 + {num(6)} - {offset})"
+    clock_ok = f"{num(4)} <= 23 AND {num(5)} <= 59 AND {num(6)} <= 59 AND {off_h} <= 23 AND {off_m} <= 59"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{pat}') AND {clock_ok} "
+        f"THEN CAST({day} + CAST(floor({secs} / 86400.0) AS INTEGER) AS DATE) END"
+    )
+
+
+_FIELDS = "string_split(regexp_replace(line, '\\r$', ''), ',')"
+
+#: Typed bars of every listed file (csv_scan).
+CSV_SCAN_SQL = f"""
+SELECT file_id, line_no, f[1] AS Date,
+       {_duck_number('f[2]')} AS Open, {_duck_number('f[3]')} AS High,
+       {_duck_number('f[4]')} AS Low, {_duck_number('f[5]')} AS Close,
+       {_duck_number('f[6]')} AS AdjClose, {_duck_number('f[7]')} AS Volume
+FROM (SELECT file_id, line_no, {_FIELDS} AS f
+      FROM price_lines
+      WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> ''
+        AND file_id IN (SELECT file_id FROM landed_files))
+"""
+
+#: Ticker and class per landed file (symbol_from_filename).
+SYMBOL_FROM_FILENAME_SQL = """
+SELECT file_id,
+       CASE WHEN length(file_name) > 4 THEN substr(file_name, 1, length(file_name) - 4) ELSE '' END AS Symbol,
+       CASE folder WHEN 'etfs' THEN 'ETFS' WHEN 'stocks' THEN 'STOCKS' ELSE upper(folder) END AS SecurityName
+FROM landed_files
+"""
+
+#: Files per class folder (source_audit).
+SOURCE_AUDIT_SQL = """
+SELECT c.SecurityName,
+       count(f.file_id)::BIGINT AS file_count,
+       count(CASE WHEN lower(f.file_name) LIKE '%.csv' THEN 1 END)::BIGINT AS csv_count,
+       count(f.file_id) > 0 AS has_data
+FROM (VALUES ('ETFS', 'etfs'), ('STOCKS', 'stocks')) c(SecurityName, folder)
+LEFT JOIN landed_files f ON f.folder = c.folder
+GROUP BY c.SecurityName
+"""
+
+#: First 40 files per folder by name (file_limit).
+FILE_LIMIT_SQL = """
+SELECT file_id, folder, file_name, rank::INTEGER AS rank FROM (
+  SELECT file_id, folder, file_name,
+         row_number() OVER (PARTITION BY folder ORDER BY file_name COLLATE "binary", landed_at, file_id) AS rank
+  FROM landed_files)
+WHERE rank <= 40
+"""
+
+#: Bars tagged with ticker, class and landing time (directory_ingest).
+DIRECTORY_INGEST_SQL = f"""
+SELECT b.file_id, b.line_no, l.landed_at, b.Date, b.Open, b.High, b.Low, b.Close, b.AdjClose, b.Volume,
+       s.Symbol, s.SecurityName
+FROM ({CSV_SCAN_SQL}) b
+JOIN landed_files l USING (file_id)
+JOIN ({SYMBOL_FROM_FILENAME_SQL}) s USING (file_id)
+"""
+
+#: Tagged bars with their parsed date (the stored delivery log).
+DATED_BARS_SQL = f"""
+SELECT *, {duck_parse_date('Date')} AS parsed_date FROM ({DIRECTORY_INGEST_SQL})
+"""
+
+#: Parsed dates of every bar (parse_date).
+PARSE_DATE_SQL = f"""
+SELECT file_id, line_no, Date, parsed_date,
+       year(parsed_date)::INTEGER AS year, month(parsed_date)::INTEGER AS month
+FROM ({DATED_BARS_SQL})
+"""
