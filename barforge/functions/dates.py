@@ -35,6 +35,9 @@ def parse_date(text: Column) -> Column:
     def piece(i: int) -> Column:
         return F.regexp_extract(t, ISO_DATE_TIME, i)
 
+    # Plain yyyy-mm-dd text, by far the most common form, takes a cheap cast;
+    # everything else goes through the full pattern.
+    plain = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     zone = piece(7)
     instant = F.try_make_timestamp(
         piece(1).cast("int"),
@@ -45,7 +48,11 @@ def parse_date(text: Column) -> Column:
         _digits_or_zero(piece(6)),
         F.when(zone == "", F.lit("UTC")).otherwise(zone),
     )
-    return F.when(t.rlike(ISO_DATE_TIME), utc_date(instant)).otherwise(F.lit(None).cast("date"))
+    return (
+        F.when(plain, t.try_cast("date"))
+        .when(t.rlike(ISO_DATE_TIME), utc_date(instant))
+        .otherwise(F.lit(None).cast("date"))
+    )
 
 
 def with_date_column(df: DataFrame, source: str, target: str) -> DataFrame:

@@ -30,7 +30,7 @@ class EmptySourceError(RuntimeError):
 
 def strip_carriage_return(line: F.Column) -> F.Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.left(line, F.char_length(line) - 1)).otherwise(line)
 
 
 def parse_lines(price_lines: DataFrame) -> DataFrame:
