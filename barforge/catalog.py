@@ -429,11 +429,11 @@ def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_end_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.month_end(stored_gold(spark, folder))
+    return rollups.month_end(feature_ops.add_features(stored_current(spark, folder)))
 
 
 def latest_features_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.latest_features(stored_gold(spark, folder))
+    return rollups.latest_features(feature_ops.add_features(stored_current(spark, folder)))
 
 
 # ---------------------------------------------------------------------------

@@ -483,3 +483,120 @@ SELECT file_id, line_no, SecurityName, Symbol, parsed_date, violations FROM (
   FROM ({_current_sql()}))
 WHERE len(violations) > 0
 """
+
+
+def _quarantine_sql() -> str:
+    from barforge.sources.landed import _duck_number, duck_parse_date
+
+    raws = [f"f[{i}]" for i in range(2, 8)]
+    nums = [_duck_number(r) for r in raws]
+    all_null = " AND ".join(f"({n}) IS NULL" for n in nums)
+    bad = " OR ".join(f"(({n}) IS NULL AND {r} <> '' AND {r} <> 'null')" for r, n in zip(raws, nums))
+    missing = " OR ".join(f"({r} = '' OR {r} = 'null')" for r in raws)
+    nan = " OR ".join(f"isnan({n})" for n in nums)
+    return f"""
+SELECT file_id, line_no, line, reason FROM (
+  SELECT file_id, line_no, line,
+    CASE WHEN NOT lower(file_name) LIKE '%.csv' THEN 'not_csv'
+         WHEN len(f) <> 7 THEN 'field_count'
+         WHEN ({duck_parse_date('f[1]')}) IS NULL THEN 'bad_date'
+         WHEN {all_null} THEN 'null_row'
+         WHEN {bad} THEN 'bad_number'
+         WHEN {missing} THEN 'missing_number'
+         WHEN {nan} THEN 'nan' END AS reason
+  FROM (SELECT p.file_id, p.line_no, regexp_replace(p.line, '\\r$', '') AS line, l.file_name,
+               string_split(regexp_replace(p.line, '\\r$', ''), ',') AS f
+        FROM price_lines p JOIN landed_files l USING (file_id)
+        WHERE p.line_no <> 1 AND regexp_replace(p.line, '\\r$', '') <> ''))
+WHERE reason IS NOT NULL
+"""
+
+
+LINE_QUARANTINE_SQL = _quarantine_sql()
+
+FILE_QUALITY_REPORT_SQL = f"""
+WITH pl AS (
+  SELECT file_id, count(*)::BIGINT AS lines,
+         bool_or(CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '')
+                                            = '{CSV_HEADER}' END) AS header_ok
+  FROM price_lines GROUP BY file_id),
+b AS (SELECT file_id, count(*)::BIGINT AS bars, min(parsed_date) AS first_date, max(parsed_date) AS last_date
+      FROM ({_dated_bars_sql()}) GROUP BY file_id),
+r AS (SELECT file_id, count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_dates
+      FROM (SELECT file_id, parsed_date, count(*) AS n FROM ({_dated_bars_sql()})
+            WHERE parsed_date IS NOT NULL GROUP BY ALL) GROUP BY file_id),
+q AS (SELECT file_id, count(*)::BIGINT AS quarantined FROM ({LINE_QUARANTINE_SQL}) GROUP BY file_id)
+SELECT l.file_id, l.folder, l.file_name, COALESCE(lines, 0)::BIGINT AS lines, COALESCE(bars, 0)::BIGINT AS bars,
+       COALESCE(quarantined, 0)::BIGINT AS quarantined,
+       (COALESCE(bars, 0) - COALESCE(quarantined, 0))::BIGINT AS clean,
+       header_ok, first_date, last_date, COALESCE(repeated_dates, 0)::BIGINT AS repeated_dates
+FROM landed_files l LEFT JOIN pl USING (file_id) LEFT JOIN b USING (file_id)
+LEFT JOIN q USING (file_id) LEFT JOIN r USING (file_id)
+"""
+
+_FILE_SYMBOL_SQL = (
+    "CASE WHEN length(file_name) > 4 THEN substr(file_name, 1, length(file_name) - 4) ELSE '' END"
+)
+
+DELIVERIES_PER_DAY_SQL = f"""
+WITH pl AS (SELECT file_id, count(*) AS n FROM price_lines GROUP BY file_id),
+b AS (SELECT file_id, count(*) AS n FROM ({_dated_bars_sql()}) GROUP BY file_id)
+SELECT CAST(l.landed_at AT TIME ZONE 'UTC' AS DATE) AS day, l.folder, count(*)::BIGINT AS files,
+       count(*) FILTER (WHERE lower(l.file_name) LIKE '%.csv')::BIGINT AS csv_files,
+       COALESCE(sum(pl.n), 0)::BIGINT AS lines, COALESCE(sum(b.n), 0)::BIGINT AS bars,
+       count(DISTINCT {_FILE_SYMBOL_SQL.replace('file_name', 'l.file_name')})::BIGINT AS tickers
+FROM landed_files l LEFT JOIN pl USING (file_id) LEFT JOIN b USING (file_id)
+GROUP BY 1, 2
+"""
+
+RESTATED_ADJ_CLOSE_AUDIT_SQL = f"""
+WITH u AS (SELECT * FROM ({_dated_bars_sql()})
+           WHERE parsed_date IS NOT NULL AND AdjClose IS NOT NULL AND NOT isnan(AdjClose)),
+r AS (SELECT SecurityName, Symbol, parsed_date, count(DISTINCT file_id)::BIGINT AS files,
+             count(DISTINCT AdjClose) AS adj_values, min(AdjClose) AS min_adj_close, max(AdjClose) AS max_adj_close,
+             count(DISTINCT CASE WHEN Close IS NOT NULL AND NOT isnan(Close) THEN Close END) AS close_values
+      FROM u GROUP BY ALL HAVING count(DISTINCT file_id) >= 2 AND count(DISTINCT AdjClose) >= 2),
+k AS (SELECT SecurityName, Symbol, parsed_date, max(AdjClose) AS kept_adj_close FROM ({_current_sql()})
+      WHERE parsed_date IS NOT NULL AND AdjClose IS NOT NULL AND NOT isnan(AdjClose) GROUP BY ALL)
+SELECT r.SecurityName, r.Symbol, r.parsed_date, files, min_adj_close, max_adj_close, kept_adj_close,
+       close_values >= 2 AS close_changed
+FROM r LEFT JOIN k USING (SecurityName, Symbol, parsed_date)
+"""
+
+CROSS_CLASS_TICKERS_SQL = f"""
+WITH f AS (SELECT {_FILE_SYMBOL_SQL} AS Symbol,
+                  count(*) FILTER (WHERE folder = 'etfs')::BIGINT AS etf_files,
+                  count(*) FILTER (WHERE folder = 'stocks')::BIGINT AS stock_files
+           FROM landed_files GROUP BY 1 HAVING etf_files > 0 AND stock_files > 0),
+c AS (SELECT Symbol, count(*)::BIGINT AS common_dates FROM (
+        SELECT Symbol, parsed_date FROM ({_current_sql()})
+        WHERE parsed_date IS NOT NULL AND SecurityName IN ('ETFS', 'STOCKS')
+        GROUP BY ALL HAVING count(DISTINCT SecurityName) = 2) GROUP BY Symbol)
+SELECT f.Symbol, etf_files, stock_files, COALESCE(common_dates, 0)::BIGINT AS common_dates
+FROM f LEFT JOIN c USING (Symbol)
+"""
+
+LATE_DELIVERY_REPORT_SQL = f"""
+WITH d AS (SELECT * FROM ({_dated_bars_sql()}) WHERE parsed_date IS NOT NULL),
+pf AS (SELECT file_id, SecurityName, Symbol, landed_at, max(parsed_date) AS file_max FROM d GROUP BY ALL),
+pm AS (SELECT *, max(file_max) OVER (PARTITION BY SecurityName, Symbol ORDER BY landed_at, file_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_date FROM pf)
+SELECT pm.file_id, pm.SecurityName, pm.Symbol, pm.landed_at, pm.prior_max_date,
+       count(*) FILTER (WHERE d.parsed_date <= pm.prior_max_date)::BIGINT AS late_bars,
+       count(*) FILTER (WHERE pm.prior_max_date IS NULL OR d.parsed_date > pm.prior_max_date)::BIGINT AS new_bars,
+       (CAST(pm.landed_at AT TIME ZONE 'UTC' AS DATE) - pm.file_max)::INTEGER AS lag_days
+FROM pm JOIN d USING (file_id)
+GROUP BY pm.file_id, pm.SecurityName, pm.Symbol, pm.landed_at, pm.prior_max_date, pm.file_max
+"""
+
+CORPORATE_ACTION_DETECTION_SQL = f"""
+WITH u AS (SELECT * FROM ({_dated_bars_sql()})
+           WHERE parsed_date IS NOT NULL AND Close > 0 AND AdjClose > 0 AND NOT isnan(Close) AND NOT isnan(AdjClose)
+             AND NOT isinf(Close) AND NOT isinf(AdjClose)),
+p AS (SELECT file_id, SecurityName, Symbol, parsed_date, arg_max(AdjClose / Close, line_no) AS ratio
+      FROM u GROUP BY ALL),
+l AS (SELECT *, lag(parsed_date) OVER w AS before_date, lag(ratio) OVER w AS before_ratio
+      FROM p WINDOW w AS (PARTITION BY file_id ORDER BY parsed_date))
+SELECT file_id, SecurityName, Symbol, before_date, parsed_date AS after_date, before_ratio / ratio AS factor
+FROM l WHERE ratio / before_ratio > 1.0005
+"""

@@ -63,3 +63,15 @@ def _bronze_upsert_sql() -> str:
 
 
 BRONZE_UPSERT_SQL = _bronze_upsert_sql()
+
+
+def _bronze_as_of_sql(as_of: str) -> str:
+    from barforge.sources.landed import DATED_BARS_SQL
+
+    return _current_bars_sql(
+        f"SELECT * FROM ({DATED_BARS_SQL}) WHERE landed_at <= TIMESTAMPTZ '{as_of}+00'"
+    )
+
+
+#: Current bars as of 2024-07-01 00:00 UTC (bronze_as_of with its default moment).
+BRONZE_AS_OF_SQL = _bronze_as_of_sql("2024-07-01 00:00:00")
