@@ -303,6 +303,33 @@ def cross_class(landed_files: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def _prior_max_by_landing(per_file: DataFrame) -> DataFrame:
+    """Add prior_max_date: the greatest file_max of the ticker's files landed
+    earlier (landing time, then file id).
+
+    A ticker's file count grows with every delivery, so the running maximum is
+    taken in two levels: over hourly landing buckets of the ticker (bounded by
+    the calendar), then over the files inside one bucket.
+    """
+    hour = F.date_trunc("hour", "landed_at")
+    files = per_file.withColumn("_hour", hour)
+    buckets = files.groupBy(*TICKER, "_hour").agg(F.max("_file_max").alias("_bucket_max"))
+    earlier_buckets = (
+        Window.partitionBy(*TICKER).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    buckets = buckets.withColumn("_before_bucket", F.max("_bucket_max").over(earlier_buckets))
+    earlier_in_bucket = (
+        Window.partitionBy(*TICKER, "_hour")
+        .orderBy("landed_at", "file_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    files = files.withColumn("_in_bucket", F.max("_file_max").over(earlier_in_bucket))
+    joined = files.join(buckets.select(*TICKER, "_hour", "_before_bucket"), [*TICKER, "_hour"], "inner")
+    return joined.withColumn(
+        "prior_max_date", F.greatest("_before_bucket", "_in_bucket")
+    ).drop("_hour", "_before_bucket", "_in_bucket")
+
+
 def late_deliveries(bars: DataFrame) -> DataFrame:
     """Per file with dated bars: the newest date of the ticker's earlier files,
     how many of its bars restate dates up to it, and its delivery lag."""
@@ -310,12 +337,7 @@ def late_deliveries(bars: DataFrame) -> DataFrame:
     per_file = dated.groupBy("file_id", *TICKER, "landed_at").agg(
         F.max("parsed_date").alias("_file_max")
     )
-    earlier = (
-        Window.partitionBy(*TICKER)
-        .orderBy("landed_at", "file_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    files = per_file.withColumn("prior_max_date", F.max("_file_max").over(earlier))
+    files = _prior_max_by_landing(per_file)
     counted = dated.select("file_id", "parsed_date").join(
         files.select("file_id", "prior_max_date"), "file_id", "inner"
     )

@@ -32,6 +32,7 @@ from barforge.operators.audits import quarantine_lines
 from barforge.operators.features import GROUP, add_features
 from barforge.operators.upsert import current_bars
 from barforge.sources.landed import (
+    file_tags,
     limit_files,
     require_sources,
     tagged_bars,
@@ -90,6 +91,10 @@ class Warehouse:
     def scored_bars(self) -> str:
         return self._p("scored_bars")
 
+    @property
+    def file_log(self) -> str:
+        return self._p("file_log")
+
 
 def _partition_safe(df: DataFrame) -> DataFrame:
     """Restore values that a partition folder cannot hold: an empty ticker is
@@ -162,6 +167,7 @@ def ingest_bronze(
     files = select_files(landed_files, max_files)
     bars = with_parsed_date(tagged_bars(price_lines, files)).select(*schemas.CURRENT_COLUMNS)
     _write_partitioned(bars, wh.bronze, mode)
+    file_tags(files).select("file_id", *PARTITION_COLUMNS, "landed_at").write.mode(mode).parquet(wh.file_log)
     write_quarantine(spark, price_lines, files, wh, mode)
     return read_bronze(spark, wh).select(*schemas.BRONZE_COLUMNS)
 
@@ -278,13 +284,21 @@ def merge_delivery(
     """
     new_bars = new_bars.select(*schemas.CURRENT_COLUMNS).checkpoint(eager=True)
     touched = _touched_tickers(new_bars)
-    if path_exists(spark, wh.bronze):
+    # The file log holds one row per merged file, so finding the batch's files
+    # that were merged before never scans a hot ticker's whole history.
+    if path_exists(spark, wh.file_log):
+        logged = spark.read.schema("file_id bigint").parquet(wh.file_log)
+        fresh = new_bars.join(logged, "file_id", "left_anti")
+    elif path_exists(spark, wh.bronze):
         logged = read_bronze(spark, wh).join(touched, PARTITION_COLUMNS, "left_semi")
         fresh = new_bars.join(logged.select("file_id").distinct(), "file_id", "left_anti")
     else:
         fresh = new_bars
     fresh = fresh.checkpoint(eager=True)
     _write_partitioned(fresh, wh.bronze, "append")
+    fresh.select("file_id", *PARTITION_COLUMNS, "landed_at").distinct().write.mode("append").parquet(
+        wh.file_log
+    )
 
     # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
     # so the table's presence is tested on the folder itself.
