@@ -58,8 +58,15 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def quarantine_lines(price_lines: DataFrame, landed_files: DataFrame, parse_date_fn) -> DataFrame:
-    """Bars that do not parse cleanly, with the first reason that applies."""
+def diagnose_lines(price_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Every data line of every listed file, parsed as a tagged bar with its
+    parsed date, plus the raw ``line`` (carriage return removed) and
+    ``reason``, the first problem found (null for a clean line).
+
+    One parse serves both bronze and the quarantine."""
+    from barforge.functions.dates import parse_date
+    from barforge.functions.filenames import security_name_from_folder, symbol_from_file_name
+
     text = strip_carriage_return(F.col("line"))
     fields = F.split(text, ",", -1)
     raw = [F.get(fields, i + 1) for i in range(len(PRICE_COLUMNS))]
@@ -70,14 +77,18 @@ def quarantine_lines(price_lines: DataFrame, landed_files: DataFrame, parse_date
         F.size(fields).alias("_nfields"),
         F.get(fields, 0).alias("Date"),
         *[r.alias(f"_raw{i}") for i, r in enumerate(raw)],
-        *[plain_double(r).alias(f"_num{i}") for i, r in enumerate(raw)],
+        *[plain_double(r).alias(name) for r, name in zip(raw, PRICE_COLUMNS)],
     )
-    names = landed_files.select("file_id", "file_name")
-    joined = lines.join(names, "file_id", "inner").withColumn(
-        "parsed_date", parse_date_fn(F.col("Date"))
+    files = landed_files.select(
+        "file_id",
+        "file_name",
+        "landed_at",
+        symbol_from_file_name(F.col("file_name")).alias("Symbol"),
+        security_name_from_folder(F.col("folder")).alias("SecurityName"),
     )
+    joined = lines.join(files, "file_id", "inner").withColumn("parsed_date", parse_date(F.col("Date")))
     raws = [F.col(f"_raw{i}") for i in range(len(PRICE_COLUMNS))]
-    nums = [F.col(f"_num{i}") for i in range(len(PRICE_COLUMNS))]
+    nums = [F.col(name) for name in PRICE_COLUMNS]
     reason = (
         F.when(~is_csv_name(F.col("file_name")), F.lit("not_csv"))
         .when(F.col("_nfields") != 7, F.lit("field_count"))
@@ -90,9 +101,13 @@ def quarantine_lines(price_lines: DataFrame, landed_files: DataFrame, parse_date
         .when(_any([(r == "") | (r == "null") for r in raws]), F.lit("missing_number"))
         .when(_any([F.isnan(n) for n in nums]), F.lit("nan"))
     )
-    return joined.select("file_id", "line_no", "line", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return joined.withColumn("reason", reason).drop("_nfields", "file_name", *[f"_raw{i}" for i in range(len(PRICE_COLUMNS))])
+
+
+def quarantine_lines(price_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Bars that do not parse cleanly, with the first reason that applies."""
+    diagnosed = diagnose_lines(price_lines, landed_files)
+    return diagnosed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 
 def file_quality(

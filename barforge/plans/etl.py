@@ -23,12 +23,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
-from barforge.functions.dates import parse_date
-from barforge.operators.audits import quarantine_lines
+
+from barforge.operators.audits import diagnose_lines
 from barforge.operators.features import GROUP, add_features
 from barforge.operators.upsert import current_bars
 from barforge.sources.landed import (
@@ -165,20 +166,30 @@ def ingest_bronze(
         raise ValueError("mode must be 'error' or 'overwrite'")
     require_sources(landed_files)
     files = select_files(landed_files, max_files)
-    bars = with_parsed_date(tagged_bars(price_lines, files)).select(*schemas.CURRENT_COLUMNS)
-    _write_partitioned(bars, wh.bronze, mode)
+    # One parse feeds both bronze and the quarantine; the parsed lines are kept
+    # (memory, spilling to disk) between the two writes and recomputed from
+    # their lineage if an executor is lost.
+    diagnosed = diagnose_lines(price_lines, files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_partitioned(diagnosed.select(*schemas.CURRENT_COLUMNS), wh.bronze, mode)
+        _write_quarantine(diagnosed, wh, mode)
+    finally:
+        diagnosed.unpersist()
     file_tags(files).select("file_id", *PARTITION_COLUMNS, "landed_at").write.mode(mode).parquet(wh.file_log)
-    write_quarantine(spark, price_lines, files, wh, mode)
     return read_bronze(spark, wh).select(*schemas.BRONZE_COLUMNS)
 
 
+def _write_quarantine(diagnosed: DataFrame, wh: Warehouse, mode: str) -> None:
+    bad = diagnosed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
+    bad.write.mode(mode).partitionBy("reason").parquet(wh.quarantine)
+
+
 def write_quarantine(
     spark: SparkSession, price_lines: DataFrame, landed_files: DataFrame, wh: Warehouse, mode: str
 ) -> DataFrame:
     """Write the lines that did not parse cleanly, with their first reason,
     beside bronze (partitioned by reason, so consumers can exclude by kind)."""
-    bad = quarantine_lines(price_lines, landed_files, parse_date)
-    bad.write.mode(mode).partitionBy("reason").parquet(wh.quarantine)
+    _write_quarantine(diagnose_lines(price_lines, landed_files), wh, mode)
     return read_quarantine(spark, wh)
 
 
@@ -208,17 +219,22 @@ def build_silver(
     """Silver job: add both features to current bronze and overwrite one
     feature table per asset class; other classes' folders are left untouched."""
     wanted = classes or schemas.ASSET_CLASSES
-    current = read_current(spark, wh).where(F.col("SecurityName").isin(wanted))
-    silver = _silver_rows(current).checkpoint(eager=True)
-    for label in wanted:
-        part = silver.where(F.col("SecurityName") == F.lit(label)).drop("SecurityName")
-        (
-            part.hint("rebalance", "Symbol")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("Symbol")
-            .parquet(f"{wh.silver}/SecurityName={label}")
-        )
+    if sorted(wanted) == sorted(schemas.ASSET_CLASSES):
+        # Every class: one pass over current bronze replaces the whole table.
+        _write_partitioned(_silver_rows(read_current(spark, wh)), wh.silver, "overwrite")
+    else:
+        for label in wanted:
+            # The class is a key of every feature window, so this filter reaches
+            # the scan of current bronze; only this class's folder is replaced.
+            current = read_current(spark, wh).where(F.col("SecurityName") == F.lit(label))
+            part = _silver_rows(current).drop("SecurityName")
+            (
+                part.hint("rebalance", "Symbol")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("Symbol")
+                .parquet(f"{wh.silver}/SecurityName={label}")
+            )
     return read_silver(spark, wh).where(F.col("SecurityName").isin(wanted))
 
 

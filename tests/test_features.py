@@ -94,3 +94,17 @@ def test_plan_shares_one_exchange_for_both_windows(spark):
 
     plan = _dated_features(with_calendar_parts(bars))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_undated_paths_agree(spark):
+    from barforge.operators.features import _undated_features, with_calendar_parts
+
+    rows = [("STOCKS", "U", None, float(v % 7), float(v), None, None) for v in range(40)]
+    rows += [("ETFS", "U", None, None, 5.0, None, None), ("ETFS", "U", None, 2.0, None, None, None)]
+    undated = with_calendar_parts(_bars(spark, rows))
+    by_window = _undated_features(undated).collect()
+    by_range = _undated_features(undated, group_limit=0).collect()
+    def norm(rs):
+        return sorted((r["line_no"], r["vol_moving_avg"], r["adj_close_rolling_med"]) for r in rs)
+
+    assert norm(by_window) == norm(by_range)
