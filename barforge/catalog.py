@@ -207,7 +207,7 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     wh = trained_warehouse(spark, folder)
     model = training.load_or_fit(spark, wh)
-    return forest.actual_vs_predicted(model, training.test_side(etl.read_gold(spark, wh)))
+    return forest.actual_vs_predicted(model, training.holdout_rows(etl.read_gold(spark, wh)))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +224,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = training.fit_and_save(spark, gold, wh.model)
     model.write().overwrite().save(wh.model)
     reloaded = training.PipelineModel.load(wh.model)
-    test = training.test_side(gold)
+    test = training.holdout_rows(gold)
     first = forest.score(model, test, "predicted_original")
     both = forest.score(reloaded, first, "predicted_reloaded")
     return both.select(*forest.BAR_KEY, "Volume", "predicted_original", "predicted_reloaded")
@@ -330,7 +330,7 @@ def late_request_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_of_range_requests(spark: SparkSession, folder: str) -> DataFrame:
-    train = training.train_side(stored_gold(spark, folder))
+    train = training.training_rows(stored_gold(spark, folder))
     bounds = train.agg(
         F.min("vol_moving_avg").alias("ma_min"),
         F.max("vol_moving_avg").alias("ma_max"),

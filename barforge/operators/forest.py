@@ -208,3 +208,30 @@ SELECT SecurityName, Symbol, Date, vol_moving_avg, adj_close_rolling_med, Volume
                  < '33333333' THEN 'test' ELSE 'train' END AS split
 FROM ({DROP_INCOMPLETE_SQL})
 """
+
+#: Errors of predicting the training mean on the test side (mean_predictor_baseline).
+MEAN_PREDICTOR_BASELINE_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+m AS (SELECT count(*)::BIGINT AS train_rows, avg(Volume) AS train_mean FROM s WHERE split = 'train')
+SELECT m.train_rows, count(*)::BIGINT AS test_rows, m.train_mean,
+       avg(abs(s.Volume - m.train_mean)) AS mean_absolute_error,
+       avg((s.Volume - m.train_mean) * (s.Volume - m.train_mean)) AS mean_squared_error
+FROM s, m WHERE s.split = 'test'
+GROUP BY m.train_rows, m.train_mean
+"""
+
+#: How often the volume feature already holds the label, per class and side (label_leak_audit).
+LABEL_LEAK_AUDIT_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+f AS (SELECT SecurityName, Symbol, year(Date) AS y, month(Date) AS m, min(Date) AS first_date
+      FROM ({_gold_sql()}) WHERE Date IS NOT NULL GROUP BY ALL)
+SELECT s.SecurityName, s.split, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE s.Date = f.first_date)::BIGINT AS month_first_rows,
+       count(*) FILTER (WHERE s.vol_moving_avg =
+           CAST(round(CAST(CAST(s.Volume AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE))::BIGINT AS equal_rows,
+       count(*) FILTER (WHERE s.vol_moving_avg =
+           CAST(round(CAST(CAST(s.Volume AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE)) / count(*) AS leak_share
+FROM s LEFT JOIN f ON s.SecurityName = f.SecurityName AND s.Symbol = f.Symbol
+                  AND year(s.Date) = f.y AND month(s.Date) = f.m
+GROUP BY s.SecurityName, s.split
+"""

@@ -63,11 +63,11 @@ def load_or_fit(spark: SparkSession, wh: Warehouse, settings: fo.ForestSettings
     return PipelineModel.load(wh.model)
 
 
-def test_side(gold: DataFrame) -> DataFrame:
+def holdout_rows(gold: DataFrame) -> DataFrame:
     return split_rows(gold).where(F.col("split") == "test")
 
 
-def train_side(gold: DataFrame) -> DataFrame:
+def training_rows(gold: DataFrame) -> DataFrame:
     return split_rows(gold).where(F.col("split") == "train")
 
 
@@ -81,7 +81,7 @@ def train_and_evaluate(
     actual-versus-predicted CSV (all overwritten).  Returns the pairs."""
     gold = read_gold(spark, wh)
     model, _ = fit_and_save(spark, gold, wh.model, settings)
-    pairs = fo.actual_vs_predicted(model, test_side(gold)).checkpoint(eager=True)
+    pairs = fo.actual_vs_predicted(model, holdout_rows(gold)).checkpoint(eager=True)
     metrics = fo.error_measures(pairs).first()
     write_text_file(
         spark,
@@ -95,7 +95,7 @@ def train_and_evaluate(
 def regression_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Error measures of the saved forest on the test side, also written as the log line."""
     model = load_or_fit(spark, wh)
-    pairs = fo.actual_vs_predicted(model, test_side(read_gold(spark, wh)))
+    pairs = fo.actual_vs_predicted(model, holdout_rows(read_gold(spark, wh)))
     metrics = fo.error_measures(pairs).checkpoint(eager=True)
     row = metrics.first()
     write_text_file(
@@ -238,7 +238,7 @@ def grid_search(
         evaluator=evaluator,
         foldCol="fold",
         numFolds=folds,
-        parallelism=1,
+        parallelism=3,
         seed=fo.SPLIT_SEED,
     )
     fitted = cv.fit(laid_out)
