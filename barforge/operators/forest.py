@@ -149,7 +149,7 @@ def error_measures(pairs: DataFrame, actual: str = "Actual", predicted: str = "P
 
 
 def metrics_line(mae: float, mse: float) -> str:
-    """The one-line error log, as the original training script wrote it."""
+    """The one-line error log: ``mean_absolute_error = <mae>, mean_squared_error <mse>``."""
     return f"mean_absolute_error = {mae}, mean_squared_error {mse}"
 
 
