@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
+from barforge.functions.dates import utc_timestamp
 from barforge.operators import audits, rollups
 from barforge.operators import features as feature_ops
 from barforge.operators import forest
@@ -163,8 +164,8 @@ def incremental_feature_refresh(
     deliver the files landed in [batch_start, batch_end) as one batch."""
     t = _tables(spark, folder)
     files = t.landed_files()
-    start = F.lit(batch_start).cast("timestamp")
-    end = F.lit(batch_end).cast("timestamp")
+    start = utc_timestamp(batch_start)
+    end = utc_timestamp(batch_end)
     earlier = files.where(F.col("landed_at") < start)
     batch = files.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
     wh = etl.Warehouse(new_run_folder(spark, "refresh-job"))

@@ -70,3 +70,18 @@ def utc_date(ts: Column) -> Column:
 def utc_month_start(ts: Column) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone: a
+    ``datetime`` (naive ones are taken as UTC) or ISO text without a zone."""
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    text = str(value).strip()
+    if not (text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0):
+        text = text + "Z"
+    return F.lit(text).cast("timestamp")

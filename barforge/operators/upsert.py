@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.functions.dates import utc_timestamp
 from barforge.schemas import CURRENT_COLUMNS
 
 KEY = ["SecurityName", "Symbol", "parsed_date"]
@@ -42,7 +43,7 @@ def current_bars(bars: DataFrame) -> DataFrame:
 
 def bars_as_of(bars: DataFrame, as_of) -> DataFrame:
     """Current bars counting only files landed at or before ``as_of``."""
-    return current_bars(bars.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp")))
+    return current_bars(bars.where(F.col("landed_at") <= utc_timestamp(as_of)))
 
 
 # Reference SQL (DuckDB dialect): current bars (bronze_upsert).
