@@ -96,6 +96,10 @@ class Warehouse:
     def file_log(self) -> str:
         return self._p("file_log")
 
+    @property
+    def file_starts(self) -> str:
+        return self._p("file_starts")
+
 
 def _partition_safe(df: DataFrame) -> DataFrame:
     """Restore values that a partition folder cannot hold: an empty ticker is
@@ -300,21 +304,23 @@ def merge_delivery(
     """
     new_bars = new_bars.select(*schemas.CURRENT_COLUMNS).checkpoint(eager=True)
     touched = _touched_tickers(new_bars)
+    batch_files = new_bars.select("file_id", *PARTITION_COLUMNS, "landed_at").distinct()
     # The file log holds one row per merged file, so finding the batch's files
     # that were merged before never scans a hot ticker's whole history.
     if path_exists(spark, wh.file_log):
-        logged = spark.read.schema("file_id bigint").parquet(wh.file_log)
-        fresh = new_bars.join(logged, "file_id", "left_anti")
-    elif path_exists(spark, wh.bronze):
-        logged = read_bronze(spark, wh).join(touched, PARTITION_COLUMNS, "left_semi")
-        fresh = new_bars.join(logged.select("file_id").distinct(), "file_id", "left_anti")
+        done = spark.read.schema("file_id bigint").parquet(wh.file_log)
+        todo = batch_files.join(done, "file_id", "left_anti")
     else:
-        fresh = new_bars
-    fresh = fresh.checkpoint(eager=True)
+        todo = batch_files
+    todo = todo.checkpoint(eager=True)
+    already = _appended_before(spark, wh, todo)
+    fresh_files = todo.join(already, "file_id", "left_anti") if already is not None else todo
+    fresh = new_bars.join(fresh_files.select("file_id"), "file_id", "left_semi").checkpoint(eager=True)
+    # Mark the files as started, append their bars, then log them as merged: a
+    # batch that stops between the two writes is recognised on its rerun.
+    fresh_files.write.mode("append").parquet(wh.file_starts)
     _write_partitioned(fresh, wh.bronze, "append")
-    fresh.select("file_id", *PARTITION_COLUMNS, "landed_at").distinct().write.mode("append").parquet(
-        wh.file_log
-    )
+    todo.write.mode("append").parquet(wh.file_log)
 
     # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
     # so the table's presence is tested on the folder itself.
@@ -328,6 +334,37 @@ def merge_delivery(
     return fresh
 
 
+def _appended_before(spark: SparkSession, wh: Warehouse, todo: DataFrame) -> DataFrame | None:
+    """Files of ``todo`` whose bars are already in bronze: an earlier attempt
+    appended them but stopped before logging them, or bronze predates the log.
+
+    Normally no file of ``todo`` was started before and this is one small
+    anti-join of two file lists; only suspects have their tickers' bronze
+    file ids read.  A bronze append is one job, so a file's bars are either
+    all there or none."""
+    if not path_exists(spark, wh.bronze):
+        return None
+    if path_exists(spark, wh.file_starts):
+        started = spark.read.schema("file_id bigint").parquet(wh.file_starts)
+        suspects = todo.join(started, "file_id", "left_semi")
+    elif not path_exists(spark, wh.file_log):
+        suspects = todo
+    else:
+        return None
+    suspects = suspects.checkpoint(eager=True)
+    if suspects.limit(1).count() == 0:
+        return None
+    tickers = suspects.select(*PARTITION_COLUMNS).distinct()
+    return (
+        read_bronze(spark, wh)
+        .join(tickers, PARTITION_COLUMNS, "left_semi")
+        .select("file_id")
+        .join(suspects.select("file_id"), "file_id", "left_semi")
+        .distinct()
+        .checkpoint(eager=True)
+    )
+
+
 def touched_groups(bars: DataFrame) -> DataFrame:
     """Feature groups a batch touches: (class, ticker, year, month) of its dated
     bars, and the undated group (null year and month) of tickers with undated bars."""

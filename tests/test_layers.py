@@ -74,3 +74,20 @@ def test_incremental_refresh_matches_full_run(spark, sf001, tmp_path):
     for row in normalise(map(tuple, refreshed.collect())):
         assert have[row] > 0
         have[row] -= 1
+
+
+def test_rerun_after_a_half_finished_batch_adds_no_rows(spark, tmp_path):
+    from barforge.sources.landed import tagged_bars, with_parsed_date
+
+    files, lines = _tables(spark, [("etfs", "AAA.csv"), ("stocks", "BBB.csv")])
+    wh = etl.Warehouse(str(tmp_path / "wh"))
+    bars = with_parsed_date(tagged_bars(lines, files)).select(*schemas.CURRENT_COLUMNS)
+    # Simulate a batch that stopped after appending its bars but before logging
+    # its files: the start marks and the bronze rows exist, the log does not.
+    marks = bars.select("file_id", "SecurityName", "Symbol", "landed_at").distinct()
+    marks.write.parquet(wh.file_starts)
+    etl._write_partitioned(bars, wh.bronze, "append")
+    etl.merge_delivery(spark, wh, bars)
+    etl.merge_delivery(spark, wh, bars)
+    assert etl.read_bronze(spark, wh).count() == bars.count()
+    assert etl.read_current(spark, wh).count() == bars.count()
