@@ -84,3 +84,30 @@ def test_dedup_keeps_spaced_retries(spark, tmp_path):
     got = sorted((r["request_id"], r["received_at"]) for r in kept)
     want = sorted([(7, t0), (7, t0 + dt.timedelta(minutes=10)), (7, t0 + dt.timedelta(minutes=25)), (8, t0)])
     assert got == want
+
+
+def test_scoring_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    requests = LandingTables(spark, sf001).scoring_requests().orderBy("received_at", "request_id").toPandas()
+    for c in ("received_at", "sent_at"):
+        requests[c] = requests[c].dt.tz_localize("UTC")
+    schema = pa.schema(
+        [("request_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+         ("sent_at", pa.timestamp("us", tz="UTC")), ("route", pa.string()), ("method", pa.string()),
+         ("content_type", pa.string()), ("body", pa.string())]
+    )
+    src = tmp_path / "requests"
+    src.mkdir()
+    half = len(requests) // 2
+    wh = catalog.trained_warehouse(spark, sf001)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, part in enumerate((requests.iloc[:half], requests.iloc[half:])):
+        pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False), str(src / f"r{i}.parquet"))
+        # Each run processes what has arrived and stops; the next resumes from the checkpoint.
+        stream_requests.start_scoring_stream(spark, str(src), wh.model, out, cp, max_files_per_trigger=1).awaitTermination()
+    streamed = spark.read.parquet(out).select(
+        "request_id", "received_at", "moving_average", "rolling_median", "prediction", "error"
+    )
+    assert _rows(streamed) == _rows(catalog.score_json_requests(spark, sf001))
