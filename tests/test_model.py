@@ -59,3 +59,34 @@ def test_form_prediction_is_truncated_json_prediction(spark, sf001):
     assert json_rows.where(F.col("error").isNotNull() & F.col("prediction").isNotNull()).count() == 0
     form = catalog.score_form_requests(spark, sf001)
     assert form.where(F.col("error").isNull() & F.col("prediction").isNull()).count() == 0
+
+
+def test_refit_gives_the_same_model(spark, sf001):
+    from barforge.operators.forest import fit_forest
+    from barforge.plans import etl, training
+
+    wh = catalog.built_warehouse(spark, sf001)
+    gold = etl.read_gold(spark, wh)
+    train = training.training_rows(gold)
+    test = training.holdout_rows(gold)
+    a, b = fit_forest(train), fit_forest(train)
+    assert a.stages[-1].totalNumNodes == b.stages[-1].totalNumNodes
+    pa = a.transform(test).select("Predicted").collect()
+    pb = b.transform(test).select("Predicted").collect()
+    assert pa == pb
+
+
+def test_training_job_writes_log_and_pairs(spark, sf001):
+    from barforge.plans import etl
+    from barforge.storage import read_text_file
+
+    wh = catalog.built_warehouse(spark, sf001)
+    pairs = catalog.volume_model_training(spark, sf001)
+    line = read_text_file(spark, f"{wh.metrics_log}.txt")
+    m = error_measures(pairs).first()
+    assert line == metrics_line(m["mean_absolute_error"], m["mean_squared_error"])
+    assert line.count("=") == 1
+    csv = spark.read.option("header", True).csv(wh.predictions_csv)
+    assert csv.columns == ["SecurityName", "Symbol", "Date", "Actual", "Predicted"]
+    assert csv.count() == pairs.count()
+    assert etl.read_gold(spark, wh).count() > 0
