@@ -182,10 +182,6 @@ def split_importance(tree_nodes: DataFrame) -> DataFrame:
     return per_feature.select("feature_index", (F.col("decrease") / total).alias("importance"))
 
 
-def numeric_columns() -> list[str]:
-    return [*PRICE_COLUMNS, *FEATURES]
-
-
 # Reference SQL (DuckDB dialect).
 def _gold_sql() -> str:
     from barforge.operators.features import GOLD_SQL
