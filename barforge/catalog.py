@@ -31,9 +31,14 @@ from barforge.streaming import deliveries
 from barforge.streaming import requests as stream_requests
 
 
+#: Bumped whenever the stored layout or a stored column's meaning changes, so a
+#: warehouse built by an older version is never reused.
+WAREHOUSE_VERSION = "1"
+
+
 def warehouse_for(spark: SparkSession, folder: str) -> etl.Warehouse:
     """The shared warehouse built from one input folder."""
-    key = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1(f"{WAREHOUSE_VERSION}|{folder.rstrip('/')}".encode("utf-8")).hexdigest()[:16]
     return etl.Warehouse(f"{work_root(spark)}/warehouses/{key}")
 
 
