@@ -111,3 +111,21 @@ def test_scoring_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
         "request_id", "received_at", "moving_average", "rolling_median", "prediction", "error"
     )
     assert _rows(streamed) == _rows(catalog.score_json_requests(spark, sf001))
+
+
+def test_dedup_stream_matches_rule_on_the_log(spark, sf001):
+    import datetime as dt
+
+    rows = LandingTables(spark, sf001).scoring_requests().select("request_id", "received_at").collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r["request_id"], []).append(r["received_at"])
+    want = []
+    for rid, times in by_id.items():
+        last = None
+        for ts in sorted(times):
+            if last is None or ts >= last + dt.timedelta(minutes=10):
+                want.append((rid, ts))
+                last = ts
+    got = [(r["request_id"], r["received_at"]) for r in catalog.request_stream_dedup(spark, sf001).collect()]
+    assert sorted(got) == sorted(want)
