@@ -19,14 +19,28 @@ from barforge.schemas import CURRENT_COLUMNS
 KEY = ["SecurityName", "Symbol", "parsed_date"]
 
 
+_ID_SPAN = "9223372036854775808"  # 2**63: file ids are below it.
+
+
+def landing_rank(landed_at: F.Column, file_id: F.Column) -> F.Column:
+    """One decimal that orders files by landing time, then file id.
+
+    Packing both keys into a single number turns "latest file" into a plain
+    ``max``, which Spark aggregates with hashing and combines map-side; a max
+    over a struct would fall back to a sort-based aggregate."""
+    micros = F.coalesce(F.unix_micros(landed_at), F.lit(-(1 << 53)).cast("long"))
+    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
+    return micros.cast("decimal(38,0)") * span + file_id.cast("decimal(38,0)")
+
+
 def winning_files(bars: DataFrame) -> DataFrame:
     """Per (class, ticker, date): the file with the latest landing (ties: greater
     file id).  Undated bars form a null-date key that never joins back, so no
     filter on the date is needed (a filter would be pushed into the scan and
     re-evaluate the date parser there)."""
-    return bars.groupBy(*KEY).agg(
-        F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
-    )
+    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
+    best = bars.groupBy(*KEY).agg(F.max(landing_rank(F.col("landed_at"), F.col("file_id"))).alias("_rank"))
+    return best.select(*KEY, F.pmod(F.col("_rank"), span).cast("long").alias("file_id"))
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
