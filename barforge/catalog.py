@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,18 @@ def _tables(spark: SparkSession, folder: str) -> LandingTables:
     return LandingTables(spark, folder)
 
 
+# Jobs started from several threads of one application build a shared
+# warehouse (or its model) only once.
+_BUILD_LOCK = threading.Lock()
+
+
 def built_warehouse(spark: SparkSession, folder: str) -> etl.Warehouse:
     """The warehouse of ``folder`` with every layer built."""
     wh = warehouse_for(spark, folder)
-    if not is_committed_table(spark, wh.gold):
-        t = _tables(spark, folder)
-        etl.run_etl(spark, t.price_lines(), t.landed_files(), wh, mode="overwrite")
+    with _BUILD_LOCK:
+        if not is_committed_table(spark, wh.gold):
+            t = _tables(spark, folder)
+            etl.run_etl(spark, t.price_lines(), t.landed_files(), wh, mode="overwrite")
     return wh
 
 
@@ -144,13 +151,18 @@ def adj_close_rolling_med(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_to_silver_features(spark: SparkSession, folder: str) -> DataFrame:
-    wh = built_warehouse(spark, folder)
-    return etl.build_silver(spark, wh)
+    """Silver written by its own run from the shared current bronze."""
+    current = stored_current(spark, folder)
+    run = etl.Warehouse(new_run_folder(spark, "silver-job"))
+    return etl.build_silver(spark, run, current=current)
 
 
 def silver_to_gold_union(spark: SparkSession, folder: str) -> DataFrame:
-    wh = built_warehouse(spark, folder)
-    return etl.publish_gold(spark, wh, mode="overwrite")
+    """Gold published by its own run from silver that the run stored first."""
+    current = stored_current(spark, folder)
+    run = etl.Warehouse(new_run_folder(spark, "gold-job"))
+    etl.build_silver(spark, run, current=current)
+    return etl.publish_gold(spark, run, mode="error")
 
 
 def etl_raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +198,9 @@ def incremental_feature_refresh(
 def trained_warehouse(spark: SparkSession, folder: str) -> etl.Warehouse:
     """The warehouse of ``folder`` with gold built and the forest saved."""
     wh = built_warehouse(spark, folder)
-    training.load_or_fit(spark, wh)
+    with _BUILD_LOCK:
+        if not training.model_exists(spark, wh.model):
+            training.fit_and_save(spark, etl.read_gold(spark, wh), wh.model)
     return wh
 
 
@@ -201,8 +215,9 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
-    wh = built_warehouse(spark, folder)
-    _, summary = training.fit_and_save(spark, etl.read_gold(spark, wh), wh.model)
+    gold = stored_gold(spark, folder)
+    run = etl.Warehouse(new_run_folder(spark, "fit-job"))
+    _, summary = training.fit_and_save(spark, gold, run.model)
     return spark.createDataFrame(
         [summary],
         "num_trees int, features array<string>, label string, train_rows bigint, "
@@ -221,15 +236,17 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    return training.train_and_evaluate(spark, built_warehouse(spark, folder))
+    """The training job on the shared gold, saving its outputs in its own run folder."""
+    run = etl.Warehouse(new_run_folder(spark, "training-job"))
+    return training.train_and_evaluate(spark, run, gold=stored_gold(spark, folder))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    wh = built_warehouse(spark, folder)
-    gold = etl.read_gold(spark, wh)
-    model, _ = training.fit_and_save(spark, gold, wh.model)
-    model.write().overwrite().save(wh.model)
-    reloaded = training.PipelineModel.load(wh.model)
+    gold = stored_gold(spark, folder)
+    run = etl.Warehouse(new_run_folder(spark, "roundtrip-job"))
+    model, _ = training.fit_and_save(spark, gold, run.model)
+    model.write().overwrite().save(run.model)
+    reloaded = training.PipelineModel.load(run.model)
     test = training.holdout_rows(gold)
     first = forest.score(model, test, "predicted_original")
     both = forest.score(reloaded, first, "predicted_reloaded")

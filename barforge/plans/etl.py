@@ -218,20 +218,25 @@ def _silver_rows(current: DataFrame) -> DataFrame:
 
 
 def build_silver(
-    spark: SparkSession, wh: Warehouse, classes: list[str] | None = None
+    spark: SparkSession,
+    wh: Warehouse,
+    classes: list[str] | None = None,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Silver job: add both features to current bronze and overwrite one
-    feature table per asset class; other classes' folders are left untouched."""
+    feature table per asset class; other classes' folders are left untouched.
+
+    ``current`` defaults to the warehouse's own current bronze."""
     wanted = classes or schemas.ASSET_CLASSES
+    source = current if current is not None else read_current(spark, wh)
     if sorted(wanted) == sorted(schemas.ASSET_CLASSES):
         # Every class: one pass over current bronze replaces the whole table.
-        _write_partitioned(_silver_rows(read_current(spark, wh)), wh.silver, "overwrite")
+        _write_partitioned(_silver_rows(source), wh.silver, "overwrite")
     else:
         for label in wanted:
             # The class is a key of every feature window, so this filter reaches
             # the scan of current bronze; only this class's folder is replaced.
-            current = read_current(spark, wh).where(F.col("SecurityName") == F.lit(label))
-            part = _silver_rows(current).drop("SecurityName")
+            part = _silver_rows(source.where(F.col("SecurityName") == F.lit(label))).drop("SecurityName")
             (
                 part.hint("rebalance", "Symbol")
                 .write.mode("overwrite")

@@ -75,11 +75,14 @@ def train_and_evaluate(
     spark: SparkSession,
     wh: Warehouse,
     settings: fo.ForestSettings = fo.ForestSettings(),
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Whole training job on stored gold: drop incomplete rows, split, fit, save
     the model, score the test side, write the metrics log line and the
-    actual-versus-predicted CSV (all overwritten).  Returns the pairs."""
-    gold = read_gold(spark, wh)
+    actual-versus-predicted CSV (all overwritten).  Returns the pairs.
+
+    ``gold`` defaults to the warehouse's stored gold."""
+    gold = gold if gold is not None else read_gold(spark, wh)
     model, _ = fit_and_save(spark, gold, wh.model, settings)
     pairs = fo.actual_vs_predicted(model, holdout_rows(gold)).checkpoint(eager=True)
     metrics = fo.error_measures(pairs).first()

@@ -76,12 +76,12 @@ def test_refit_gives_the_same_model(spark, sf001):
     assert pa == pb
 
 
-def test_training_job_writes_log_and_pairs(spark, sf001):
-    from barforge.plans import etl
+def test_training_job_writes_log_and_pairs(spark, sf001, tmp_path):
+    from barforge.plans import etl, training
     from barforge.storage import read_text_file
 
-    wh = catalog.built_warehouse(spark, sf001)
-    pairs = catalog.volume_model_training(spark, sf001)
+    wh = etl.Warehouse(str(tmp_path / "wh"))
+    pairs = training.train_and_evaluate(spark, wh, gold=catalog.stored_gold(spark, sf001))
     line = read_text_file(spark, f"{wh.metrics_log}.txt")
     m = error_measures(pairs).first()
     assert line == metrics_line(m["mean_absolute_error"], m["mean_squared_error"])
@@ -89,4 +89,4 @@ def test_training_job_writes_log_and_pairs(spark, sf001):
     csv = spark.read.option("header", True).csv(wh.predictions_csv)
     assert csv.columns == ["SecurityName", "Symbol", "Date", "Actual", "Predicted"]
     assert csv.count() == pairs.count()
-    assert etl.read_gold(spark, wh).count() > 0
+    assert training.model_exists(spark, wh.model)
