@@ -107,3 +107,10 @@ def test_undated_paths_agree(spark):
         return sorted((r["line_no"], r["vol_moving_avg"], r["adj_close_rolling_med"]) for r in rs)
 
     assert norm(by_window) == norm(by_range)
+
+
+def test_winning_file_is_a_partial_hash_aggregate(spark):
+    bars = _bars(spark, ROWS)
+    plan = current_bars(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    assert "SortAggregate" not in plan
