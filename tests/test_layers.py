@@ -91,3 +91,15 @@ def test_rerun_after_a_half_finished_batch_adds_no_rows(spark, tmp_path):
     etl.merge_delivery(spark, wh, bars)
     assert etl.read_bronze(spark, wh).count() == bars.count()
     assert etl.read_current(spark, wh).count() == bars.count()
+
+
+def test_file_cap_leaves_out_the_last_by_name(spark):
+    from barforge.sources.landed import limit_files
+
+    rows = [(i, "stocks", f"T{i:02d}.csv", dt.datetime(2024, 1, 1)) for i in range(41)]
+    rows.append((100, "etfs", "E.csv", dt.datetime(2024, 1, 1)))
+    files = spark.createDataFrame(rows, schemas.LANDED_FILES)
+    chosen = {r["file_name"]: r["rank"] for r in limit_files(files, 40).collect()}
+    assert len(chosen) == 41 and "T40.csv" not in chosen and chosen["T00.csv"] == 1 and chosen["E.csv"] == 1
+    every = {r["file_name"]: r["rank"] for r in limit_files(files, None).collect()}
+    assert every["T40.csv"] == 41 and len(every) == 42

@@ -90,3 +90,25 @@ def test_training_job_writes_log_and_pairs(spark, sf001, tmp_path):
     assert csv.columns == ["SecurityName", "Symbol", "Date", "Actual", "Predicted"]
     assert csv.count() == pairs.count()
     assert training.model_exists(spark, wh.model)
+
+
+def test_form_and_json_scores_agree_for_the_same_pair(spark, sf001):
+    import datetime as dt
+
+    from barforge import schemas
+    from barforge.operators import requests as request_ops
+    from barforge.plans import training
+
+    model = training.PipelineModel.load(catalog.trained_warehouse(spark, sf001).model)
+    t = dt.datetime(2024, 5, 1)
+    # Request bodies below are made up for the test.
+    rows = [
+        (1, t, None, "/volume_prediction", "POST", "application/json", '{"moving_average": 200.9, "rolling_median": 23.14}'),
+        (2, t, None, "/predict", "POST", "application/x-www-form-urlencoded", "MA=200.9&AJ=23.14"),
+        (3, t, None, "/volume_prediction", "POST", "application/json", '{"moving_average": 120.9, "rolling_median": 24.14}'),
+        (4, t, None, "/predict", "POST", "application/x-www-form-urlencoded", "MA=120.9&AJ=24.14"),
+    ]
+    requests = spark.createDataFrame(rows, schemas.SCORING_REQUESTS)
+    json_pred = {r["request_id"]: r["prediction"] for r in request_ops.score_json_requests(model, requests).collect()}
+    form_pred = {r["request_id"]: r["prediction"] for r in request_ops.score_form_requests(model, requests).collect()}
+    assert form_pred[2] == int(json_pred[1]) and form_pred[4] == int(json_pred[3])
