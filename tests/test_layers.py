@@ -103,3 +103,22 @@ def test_file_cap_leaves_out_the_last_by_name(spark):
     assert len(chosen) == 41 and "T40.csv" not in chosen and chosen["T00.csv"] == 1 and chosen["E.csv"] == 1
     every = {r["file_name"]: r["rank"] for r in limit_files(files, None).collect()}
     assert every["T40.csv"] == 41 and len(every) == 42
+
+
+def test_change_log_turns_earlier_gold_into_later_gold(spark, sf001):
+    from collections import Counter
+
+    from barforge.operators import rollups, upsert
+
+    bars = catalog.stored_bars(spark, sf001)
+    t1, t2 = "2024-07-01 00:00:00", "2025-01-01 00:00:00"
+
+    def gold_at(t):
+        return Counter(normalise(map(tuple, rollups.gold_from_bars(upsert.bars_as_of(bars, t)).collect())))
+
+    before, after = gold_at(t1), gold_at(t2)
+    for row in catalog.gold_change_log(spark, sf001, t1, t2).collect():
+        key = normalise([tuple(row)[:11]])[0]
+        assert before[key] == row["count_before"]
+        before[key] = row["count_after"]
+    assert +before == +after
