@@ -68,10 +68,12 @@ def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bronze: the bars of the latest landed file per ticker-date."""
     return etl.read_current(spark, built_warehouse(spark, folder))
 
 
 def stored_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: current bars of both classes with their two features."""
     return etl.read_gold(spark, built_warehouse(spark, folder))
 
 
@@ -81,37 +83,44 @@ def stored_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of every listed file, typed with the seven-column schema."""
     t = _tables(spark, folder)
     return landed.scan_bars(t.price_lines(), t.landed_files())
 
 
 def symbol_from_filename(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker (file name minus its last four characters) and class of each landed file."""
     return landed.file_tags(_tables(spark, folder).landed_files()).select(
         "file_id", "Symbol", "SecurityName"
     )
 
 
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and CSV files per class folder; an empty class stops the ETL."""
     return landed.audit_sources(_tables(spark, folder).landed_files())
 
 
 def file_limit(spark: SparkSession, folder: str, max_files: int | None = 40) -> DataFrame:
+    """The first ``max_files`` files per folder by name, with their rank."""
     return landed.limit_files(_tables(spark, folder).landed_files(), max_files)
 
 
 def directory_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """All bars of both folders tagged with ticker, class and landing time."""
     t = _tables(spark, folder)
     landed.require_sources(t.landed_files())
     return landed.tagged_bars(t.price_lines(), t.landed_files())
 
 
 def raw_to_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze job in its own run folder; returns the stored rows read back."""
     t = _tables(spark, folder)
     wh = etl.Warehouse(new_run_folder(spark, "bronze-job"))
     return etl.ingest_bronze(spark, t.price_lines(), t.landed_files(), wh, mode="error")
 
 
 def parse_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar's date text as a UTC calendar date, with its year and month."""
     bars = stored_bars(spark, folder)
     return bars.select(
         "file_id",
@@ -124,10 +133,12 @@ def parse_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bronze of the shared warehouse."""
     return stored_current(spark, folder)
 
 
 def bronze_as_of(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Current bronze as it stood at ``as_of``, counting only files landed by then."""
     return upsert.bars_as_of(stored_bars(spark, folder), as_of)
 
 
@@ -137,6 +148,7 @@ def bronze_as_of(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:0
 
 
 def vol_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date mean volume of every current bar."""
     with_features = feature_ops.add_features(stored_current(spark, folder))
     return with_features.select(
         "file_id", "line_no", "SecurityName", "Symbol", "parsed_date", "vol_moving_avg"
@@ -144,6 +156,7 @@ def vol_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adj_close_rolling_med(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-bar median adjusted close of every current bar."""
     with_features = feature_ops.add_features(stored_current(spark, folder))
     return with_features.select(
         "file_id", "line_no", "SecurityName", "Symbol", "parsed_date", "adj_close_rolling_med"
@@ -166,6 +179,7 @@ def silver_to_gold_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def etl_raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ETL in its own run folder; returns gold."""
     t = _tables(spark, folder)
     wh = etl.Warehouse(new_run_folder(spark, "etl-job"))
     return etl.run_etl(spark, t.price_lines(), t.landed_files(), wh, mode="error")
@@ -205,16 +219,19 @@ def trained_warehouse(spark: SparkSession, folder: str) -> etl.Warehouse:
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold rows with no null or NaN outside the date."""
     return forest.complete_rows(stored_gold(spark, folder))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete gold rows with their hash-chosen train or test side."""
     split = training.split_rows(stored_gold(spark, folder))
     training.check_sides(split)
     return split
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the forest in its own run folder; one row describing it."""
     gold = stored_gold(spark, folder)
     run = etl.Warehouse(new_run_folder(spark, "fit-job"))
     _, summary = training.fit_and_save(spark, gold, run.model)
@@ -226,12 +243,14 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual and predicted volume of every test row, by the shared model."""
     wh = trained_warehouse(spark, folder)
     model = training.load_or_fit(spark, wh)
     return forest.actual_vs_predicted(model, training.holdout_rows(etl.read_gold(spark, wh)))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE and MSE of the shared model on the test rows; also written as the log line."""
     return training.regression_report(spark, trained_warehouse(spark, folder))
 
 
@@ -254,26 +273,32 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_predictor_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of always predicting the training mean volume."""
     return training.mean_baseline(spark, stored_gold(spark, folder))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the forest's impurity decrease per feature."""
     return training.importance(spark, trained_warehouse(spark, folder))
 
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated MAE over the depth and bins grid, with the chosen pair."""
     return training.grid_search(spark, stored_gold(spark, folder))
 
 
 def time_based_backtest(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Train before ``cutoff``, test from it on: errors next to the mean baseline."""
     return training.time_backtest(spark, stored_gold(spark, folder), cutoff)
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-month retraining on all earlier bars, tested on each month."""
     return training.walk_forward(spark, stored_gold(spark, folder))
 
 
 def score_gold_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete gold bar scored by the shared model, also stored as a table."""
     wh = trained_warehouse(spark, folder)
     model = training.load_or_fit(spark, wh)
     rows = forest.complete_rows(etl.read_gold(spark, wh)).select(
@@ -285,6 +310,7 @@ def score_gold_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_by_class_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error per class and calendar month."""
     pairs = forest_predict(spark, folder)
     diff = F.col("Actual") - F.col("Predicted")
     return pairs.groupBy(
@@ -297,6 +323,7 @@ def error_by_class_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the volume feature already equals the label, per class and side."""
     gold = stored_gold(spark, folder)
     month_key = ["SecurityName", "Symbol", "year", "month"]
     firsts = (
@@ -319,40 +346,49 @@ def label_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_json_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded JSON requests: the two features or a rejection code."""
     return request_ops.parse_json_requests(_tables(spark, folder).scoring_requests())
 
 
 def parse_form_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded form requests: field texts, the two features or a rejection code."""
     return request_ops.parse_form_requests(_tables(spark, folder).scoring_requests())
 
 
 def score_json_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON requests scored by the shared model; rejected ones keep their code."""
     model = training.load_or_fit(spark, built_warehouse(spark, folder))
     return request_ops.score_json_requests(model, _tables(spark, folder).scoring_requests())
 
 
 def score_form_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Form requests scored by the shared model, truncated to whole volumes."""
     model = training.load_or_fit(spark, built_warehouse(spark, folder))
     return request_ops.score_form_requests(model, _tables(spark, folder).scoring_requests())
 
 
 def request_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per day and route, split into valid ones and each rejection."""
     return request_ops.error_summary(_tables(spark, folder).scoring_requests())
 
 
 def request_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request id: attempts, first and last receipt, distinct bodies."""
     return request_ops.dedup_requests(_tables(spark, folder).scoring_requests())
 
 
 def request_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate daily p50, p95 and p99 latency per route."""
     return request_ops.latency_quantiles(_tables(spark, folder).scoring_requests())
 
 
 def late_request_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: rows without a client time and rows received over an hour late."""
     return request_ops.late_requests(_tables(spark, folder).scoring_requests())
 
 
 def out_of_range_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of valid requests outside the training feature range."""
     train = training.training_rows(stored_gold(spark, folder))
     bounds = train.agg(
         F.min("vol_moving_avg").alias("ma_min"),
@@ -369,10 +405,12 @@ def out_of_range_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that did not parse cleanly, with their first reason."""
     return etl.read_quarantine(spark, built_warehouse(spark, folder))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, bars, defects, header check and date span."""
     t = _tables(spark, folder)
     wh = built_warehouse(spark, folder)
     return audits.file_quality(
@@ -381,52 +419,64 @@ def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_date_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker dates carried by several bars, and whether the copies agree."""
     return audits.duplicate_dates(stored_bars(spark, folder))
 
 
 def restated_adj_close_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker dates whose adjusted close differs between deliveries."""
     return audits.restated_adj_close(stored_bars(spark, folder), stored_current(spark, folder))
 
 
 def calendar_gap_report(spark: SparkSession, folder: str, min_gap_days: int = 7) -> DataFrame:
+    """Holes longer than ``min_gap_days`` in each ticker's trading dates."""
     return audits.calendar_gaps(stored_current(spark, folder), min_gap_days)
 
 
 def volume_spike_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose volume is over 1,000 times the previous trading day's."""
     return audits.volume_spikes(stored_current(spark, folder))
 
 
 def price_sanity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bars that break bar rules, with every rule broken."""
     return audits.sanity_violations(stored_current(spark, folder))
 
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and class: files, raw and current bars, dates and missing volumes."""
     t = _tables(spark, folder)
     return audits.symbol_coverage(t.landed_files(), stored_bars(spark, folder), stored_current(spark, folder))
 
 
 def cross_class_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers delivered both as ETF and as stock."""
     return audits.cross_class(_tables(spark, folder).landed_files(), stored_current(spark, folder))
 
 
 def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: bars restating earlier-delivered dates and its delivery lag."""
     return audits.late_deliveries(stored_bars(spark, folder))
 
 
 def corporate_action_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Dividend and split dates inferred from the adjusted-to-raw close ratio."""
     return audits.corporate_actions(stored_bars(spark, folder))
 
 
 def deliveries_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily landing volume per folder: files, lines, bars and tickers."""
     t = _tables(spark, folder)
     return audits.deliveries_per_day(t.price_lines(), t.landed_files())
 
 
 def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Files per landing day and folder, next to an estimate of distinct tickers."""
     return audits.approx_tickers_per_day(_tables(spark, folder).landed_files())
 
 
 def new_tickers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers landing for the first time, per class and month."""
     return audits.new_tickers(_tables(spark, folder).landed_files())
 
 
@@ -436,26 +486,32 @@ def gold_change_log(
     t1: str = "2024-07-01 00:00:00",
     t2: str = "2025-01-01 00:00:00",
 ) -> DataFrame:
+    """Gold rows whose count differs between gold as of ``t1`` and as of ``t2``."""
     return rollups.gold_changes(stored_bars(spark, folder), t1, t2)
 
 
 def monthly_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly tickers, bars, total and largest volume per class."""
     return rollups.monthly_volume(stored_gold(spark, folder))
 
 
 def top_volume_days(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` highest-volume bars per class and month."""
     return rollups.top_volume_days(stored_gold(spark, folder), k)
 
 
 def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate volume percentiles per class."""
     return rollups.volume_quantiles(stored_gold(spark, folder))
 
 
 def month_end_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and month: trading days, bars, volume and final features."""
     return rollups.month_end(feature_ops.add_features(stored_current(spark, folder)))
 
 
 def latest_features_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's latest feature pair, ready to send for scoring."""
     return rollups.latest_features(feature_ops.add_features(stored_current(spark, folder)))
 
 
@@ -465,6 +521,7 @@ def latest_features_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files merged into current bronze by a checkpointed stream."""
     t = _tables(spark, folder)
     run = new_run_folder(spark, "file-stream")
     wh = etl.Warehouse(f"{run}/warehouse")
@@ -473,6 +530,7 @@ def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_bar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files merged through to gold by a checkpointed stream."""
     t = _tables(spark, folder)
     run = new_run_folder(spark, "feature-stream")
     wh = etl.Warehouse(f"{run}/warehouse")
@@ -483,6 +541,7 @@ def streaming_bar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON requests scored by a checkpointed stream into an append-only table."""
     wh = trained_warehouse(spark, folder)
     run = new_run_folder(spark, "scoring-stream")
     query = stream_requests.start_scoring_stream(
@@ -495,6 +554,7 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests left after dropping retries within ten minutes, by a stream."""
     run = new_run_folder(spark, "dedup-stream")
     query = stream_requests.start_dedup_stream(
         spark, _tables(spark, folder).path("scoring_requests"), f"{run}/out", f"{run}/checkpoint"
@@ -504,6 +564,7 @@ def request_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per route in five-minute windows of send time, by a stream."""
     run = new_run_folder(spark, "rate-stream")
     query = stream_requests.start_rate_stream(
         spark, _tables(spark, folder).path("scoring_requests"), f"{run}/out", f"{run}/checkpoint"
