@@ -112,3 +112,15 @@ def test_form_and_json_scores_agree_for_the_same_pair(spark, sf001):
     json_pred = {r["request_id"]: r["prediction"] for r in request_ops.score_json_requests(model, requests).collect()}
     form_pred = {r["request_id"]: r["prediction"] for r in request_ops.score_form_requests(model, requests).collect()}
     assert form_pred[2] == int(json_pred[1]) and form_pred[4] == int(json_pred[3])
+
+
+def test_time_backtest_sides_follow_the_cutoff(spark, sf001):
+    import datetime as dt
+
+    rows = catalog.drop_incomplete(spark, sf001).where(F.col("Date").isNotNull())
+    cutoff = dt.date(2024, 1, 1)
+    result = catalog.time_based_backtest(spark, sf001, cutoff).first()
+    assert result["cutoff"] == cutoff
+    assert result["train_rows"] == rows.where(F.col("Date") < F.lit(cutoff)).count()
+    assert result["test_rows"] == rows.where(F.col("Date") >= F.lit(cutoff)).count()
+    assert result["mean_absolute_error"] >= 0 and result["baseline_mae"] >= 0
