@@ -72,6 +72,13 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BY
     return mix(np.add.reduceat(weighted, starts) * _power_table(_INVERSE, len(data))[starts])
 
 
+def prefix_hashes(data: np.ndarray, width: int, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """One hash for every ``width`` consecutive bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * _power_table(_INVERSE, len(data))[: len(data) - width + 1])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all words in order, words of each text).  ``lower`` folds A-Z to a-z first."""
     in_word = ~IS_SPACE[data]

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from barforge.llm.blocks import BLOCK_TEXTS, map_texts, mix, owners, rolling, word_hashes
 from barforge.llm.components import connected_components
-from barforge.llm.stored import stored
+from barforge.llm.stored import join_side, stored
 
 #: Sizes of sets fall into bands whose bounds grow by this factor.
 BAND_GROWTH = 1.5
@@ -32,8 +32,6 @@ SMALL_REGION = 64
 BLOCK = 1000
 #: Pivots chosen in a larger region, on average.
 PIVOTS = 8
-#: Ids of texts to read again are broadcast up to this number (8 bytes each).
-BROADCAST_IDS = 4_000_000
 
 _TEXT_BITS = np.uint64(64 - BLOCK_TEXTS.bit_length() + 1)
 
@@ -132,8 +130,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int, id_col: str, text_col:
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
         return [_lists(*gram_sets(data, offsets, words))]
 
-    few = ids.count() <= BROADCAST_IDS
-    wanted = docs.select(id_col, text_col).join(F.broadcast(ids) if few else ids, F.col(id_col) == ids["id"]).drop(id_col)
+    wanted = docs.select(id_col, text_col).join(join_side(ids), F.col(id_col) == ids["id"]).drop(id_col)
     columns = StructType([StructField("grams", ArrayType(LongType()))])
     return map_texts(wanted, "node", text_col, columns, measure).dropDuplicates(["node"])
 

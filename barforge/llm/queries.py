@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import importance, mixing, packing, quality_rules, sharding
+from barforge.llm import embedding_dedup, html_text, importance, jaccard_join, mixing, packing, passage_dedup, quality_rules, sharding
 from barforge.sources.tables import table_path
 
 #: Id that ends every text in packed sequences.
@@ -25,6 +25,27 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def join_by_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 90% of their three-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, folder, "documents"), words=3, similarity=0.9)
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    cut = passage_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.98 within their label."""
+    return embedding_dedup.dedup_vectors(_table(spark, folder, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Training order of all documents with small sources repeated up to one and a half times."""
     mixed = mixing.mix(_table(spark, folder, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barforge.session import new_run_folder
 
@@ -16,3 +17,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers each that may be broadcast.
+BROADCAST_ROWS = 4_000_000
+
+
+def join_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to be small, else as it is.
+
+    For narrow tables (an id or two) that are joined to whole texts, which would
+    otherwise be shuffled.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
