@@ -34,12 +34,20 @@ from barforge.streaming import requests as stream_requests
 
 #: Bumped whenever the stored layout or a stored column's meaning changes, so a
 #: warehouse built by an older version is never reused.
-WAREHOUSE_VERSION = "1"
+WAREHOUSE_VERSION = "2"
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> etl.Warehouse:
-    """The shared warehouse built from one input folder."""
-    key = hashlib.sha1(f"{WAREHOUSE_VERSION}|{folder.rstrip('/')}".encode("utf-8")).hexdigest()[:16]
+    """The shared warehouse built from what one input folder holds now.
+
+    New deliveries, and lines that arrive after their file was listed, lead to a
+    new warehouse, so no report is answered from an old one."""
+    t = _tables(spark, folder)
+    files = t.landed_files().agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_id", "folder", "file_name", "landed_at"))
+    ).first()
+    held = f"{WAREHOUSE_VERSION}|{folder.rstrip('/')}|{tuple(files)}|{t.price_lines().count()}"
+    key = hashlib.sha1(held.encode("utf-8")).hexdigest()[:16]
     return etl.Warehouse(f"{work_root(spark)}/warehouses/{key}")
 
 
@@ -305,8 +313,9 @@ def score_gold_bars(spark: SparkSession, folder: str) -> DataFrame:
         *forest.BAR_KEY, *schemas.FEATURES, schemas.LABEL
     )
     scored = forest.score(model, rows)
-    scored.write.mode("overwrite").parquet(wh.scored_bars)
-    return spark.read.parquet(wh.scored_bars)
+    path = new_run_folder(spark, "scored-bars")
+    scored.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def error_by_class_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.functions.text import trim_space
+
 #: yyyy-m-d, optionally a time (T or one space, then h:m, h:m:s or h:m:s.fraction)
 #: and, after the time, Z or a numeric zone offset.
 ISO_DATE_TIME = (
@@ -30,7 +32,7 @@ def parse_date(text: Column) -> Column:
     The pattern check gates the pieces; ``try_make_timestamp`` validates the
     calendar and the clock and applies the zone.
     """
-    t = F.trim(text)
+    t = trim_space(text)
 
     def piece(i: int) -> Column:
         return F.regexp_extract(t, ISO_DATE_TIME, i)

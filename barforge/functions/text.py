@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 #: A plain decimal number as vendor files write it: optional sign, digits,
 #: optional point with fraction, optional exponent.  ASCII digits only.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 #: A decimal number as clients send it in requests: also allows a bare
 #: leading or trailing point (".5", "5.").
-LOOSE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LOOSE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def trim_space(text: Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.trim(text, F.lit(" \t\n\x0b\f\r"))
 
 
 def plain_double(text: Column) -> Column:
@@ -26,7 +31,7 @@ def plain_double(text: Column) -> Column:
 
 def decimal_or_null(text: Column, pattern: str = LOOSE_DECIMAL) -> Column:
     """Trimmed text read as a double when it is an ASCII decimal, else null."""
-    trimmed = F.trim(text)
+    trimmed = trim_space(text)
     return F.when(trimmed.rlike(pattern), trimmed.try_cast("double")).otherwise(
         F.lit(None).cast("double")
     )

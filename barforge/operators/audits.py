@@ -95,7 +95,7 @@ def diagnose_lines(price_lines: DataFrame, landed_files: DataFrame) -> DataFrame
         .when(F.col("parsed_date").isNull(), F.lit("bad_date"))
         .when(_all([n.isNull() for n in nums]), F.lit("null_row"))
         .when(
-            _any([n.isNull() & (r != "") & (r != "null") for r, n in zip(raws, nums)]),
+            _any([n.isNull() & (r != "") for r, n in zip(raws, nums)]),
             F.lit("bad_number"),
         )
         .when(_any([(r == "") | (r == "null") for r in raws]), F.lit("missing_number"))
@@ -416,14 +416,14 @@ def deliveries_per_day(price_lines: DataFrame, landed_files: DataFrame) -> DataF
     )
 
 
-def approx_tickers_per_day(landed_files: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_tickers_per_day(landed_files: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Per UTC landing day and folder: exact file count and an estimate of the
-    distinct tickers (HyperLogLog++, relative error ``rsd``)."""
+    distinct tickers from a sketch that is exact for small counts."""
     tags = file_tags(landed_files).select("file_id", "Symbol")
     files = landed_files.join(tags, "file_id", "inner")
     return files.groupBy(utc_date(F.col("landed_at")).alias("day"), "folder").agg(
         F.count(F.lit(1)).alias("files"),
-        F.approx_count_distinct("Symbol", rsd).alias("tickers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("Symbol", log_buckets)).alias("tickers"),
     )
 
 
@@ -528,7 +528,7 @@ def _quarantine_sql() -> str:
     raws = [f"f[{i}]" for i in range(2, 8)]
     nums = [_duck_number(r) for r in raws]
     all_null = " AND ".join(f"({n}) IS NULL" for n in nums)
-    bad = " OR ".join(f"(({n}) IS NULL AND {r} <> '' AND {r} <> 'null')" for r, n in zip(raws, nums))
+    bad = " OR ".join(f"(({n}) IS NULL AND {r} <> '')" for r, n in zip(raws, nums))
     missing = " OR ".join(f"({r} = '' OR {r} = 'null')" for r in raws)
     nan = " OR ".join(f"isnan({n})" for n in nums)
     return f"""

@@ -101,7 +101,6 @@ def test_form_and_json_scores_agree_for_the_same_pair(spark, sf001):
 
     model = training.PipelineModel.load(catalog.trained_warehouse(spark, sf001).model)
     t = dt.datetime(2024, 5, 1)
-    # Request bodies below are made up for the test.
     rows = [
         (1, t, None, "/volume_prediction", "POST", "application/json", '{"moving_average": 200.9, "rolling_median": 23.14}'),
         (2, t, None, "/predict", "POST", "application/x-www-form-urlencoded", "MA=200.9&AJ=23.14"),

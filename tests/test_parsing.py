@@ -76,7 +76,6 @@ def test_symbols_keep_every_character(spark):
 
 
 def test_json_requests(spark):
-    # Request bodies below are made up for the test.
     cases = [
         ('{"moving_average": 200.9, "rolling_median": 23.14}', (200.9, 23.14, None)),
         ('{"moving_average": "1.5", "rolling_median": 2, "z": 1}', (1.5, 2.0, None)),
@@ -104,7 +103,6 @@ def test_json_requests(spark):
 
 
 def test_form_requests(spark):
-    # Request bodies below are made up for the test.
     cases = [
         ("MA=200.9&AJ=23.14", ("200.9", "23.14", 200.9, 23.14, None)),
         ("AJ=1&MA=%32+&submit=Go", ("2 ", "1", 2.0, 1.0, None)),
