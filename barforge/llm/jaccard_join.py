@@ -27,11 +27,11 @@ BAND_GROWTH = 1.5
 #: Chance, per text, that its projections cannot guarantee a meeting.
 LEAST_CHANCE = 1e-13
 #: Regions of up to this many texts are compared pair by pair.
-SMALL_REGION = 32
+SMALL_REGION = 48
 #: Larger ones that pivots cannot split are compared in blocks of about this many texts.
 BLOCK = 1000
-#: Pivots chosen in a larger region, on average.
-PIVOTS = 3
+#: Pivots drawn in a larger region, on average, besides its lowest text.
+PIVOTS = 1
 
 _TEXT_BITS = np.uint64(64 - BLOCK_TEXTS.bit_length() + 1)
 
