@@ -129,7 +129,8 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str, text_col: str) ->
     # One suffix order serves many meeting places: strings of different places never match.
     varied = stored(distinct.join(several, "key"), "varied-contexts")
     batches = varied.count() // BATCH + 1
-    ordered = varied.groupBy(F.pmod(F.xxhash64("key"), F.lit(batches))).applyInPandas(order, "key long, text long, owners array<long>")
+    dealt = varied.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches))).repartition(batches, "batch")
+    ordered = dealt.groupBy("batch").applyInPandas(order, "key long, text long, owners array<long>")
     alone = distinct.join(several, "key", "left_anti").where("first < hi").select("key", "text", F.array("first").alias("owners"))
     strings = (F.octet_length("context") - (length - 1)).alias("strings")
     spans = found.select("id", "start", "key", "text", strings).join(ordered.unionByName(alone), ["key", "text"])
