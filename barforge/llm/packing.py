@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from struct import pack as pack_bytes
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 #: Texts packed together, on average; the number of groups follows the corpus.
 GROUP_TEXTS = 4000
 #: Distinct words whose ids a task keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 PIECES = "{id} {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -40,17 +41,16 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         known = self._known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = list({word for words in split for word in words if word not in known})
+        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            known[word] = pack_bytes(f"<{len(ids)}I", *ids)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,7 +62,7 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
         for batch in batches:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)
-                ids = [tokenizer.encode(t.as_py() or "") + end for t in part.column(1)]
+                ids = [found + end for found in tokenizer.encode([t or "" for t in part.column(1).to_pylist()])]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
 
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary")
