@@ -28,7 +28,7 @@ SIZE = FIVEFOLD + 1
 #: The models are fitted on this many labelled texts at most, chosen by a hash of the id.
 MAX_LABELLED = 50_000
 #: Counts must differ from what the corpus predicts by this many standard deviations to carry weight.
-SIGNIFICANT = 2.25
+SIGNIFICANT = 3.5
 #: ... and be below this share of it.
 LEAST_SHARE = 0.03
 #: Divides log weights before noise is added: below 1, likely texts win more often.
