@@ -30,6 +30,8 @@ LEAST_CHANCE = 1e-13
 SMALL_REGION = 48
 #: Larger ones that pivots cannot split are compared in blocks of about this many texts.
 BLOCK = 1000
+#: Share of a region's comparisons that may be left in its parts for it to count as split.
+SPLIT_WORK = 2 / 3
 #: Pivots drawn in a larger region, on average, besides its lowest text.
 PIVOTS = 1
 
@@ -224,9 +226,13 @@ def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> D
         within = met.join(home, ["region", "a"]).where(F.col("distance") <= F.col("nearest") + 2 * window)
         within = within.join(pivots.withColumnRenamed("b", "a"), ["region", "a"], "left_anti")
         within = stored(within.select("region", "size", F.xxhash64("region", "b").alias("part"), F.col("a").alias("node")), "region-parts")
-        # Regions that the pivots hardly split are compared in blocks, the others go on.
-        split = within.groupBy("region", "size").agg(F.count("*").alias("n")).where(F.col("n") <= 1.5 * F.col("size")).select("region")
-        links = links.unionByName(_compare_blocks(large.join(split, "region", "left_anti"), sets, similarity))
+        # A region goes on if its parts need a third fewer comparisons; others are compared in blocks.
+        # So no region loses just a few texts in each of very many passes.
+        parts = within.groupBy("region", "size", "part").agg(F.count("*").alias("n"))
+        work = parts.groupBy("region", "size").agg(F.sum(F.col("n") * F.col("n")).alias("work"))
+        split = work.where(F.col("work") <= SPLIT_WORK * F.col("size") * F.col("size")).select("region")
+        compared = _compare_blocks(large.join(split, "region", "left_anti"), sets, similarity)
+        links = links.unionByName(stored(compared, "block-links"))
         parts = within.join(split, "region").select(F.col("part").alias("region"), "node")
         large = stored(parts.join(parts.groupBy("region").agg(F.count("*").alias("size")), "region"), "regions")
     return connected_components(links, "a", "b")
