@@ -579,4 +579,4 @@ def request_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
         spark, _tables(spark, folder).path("scoring_requests"), f"{run}/out", f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return stream_requests.latest_window_counts(spark, f"{run}/out")
+    return stream_requests.window_counts(spark, f"{run}/out")

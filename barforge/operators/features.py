@@ -77,51 +77,26 @@ def _dated_features(dated: DataFrame) -> DataFrame:
     )
 
 
-#: Largest undated group (rows of one ticker) that a plain window may sort in
-#: one task; above it the range-partitioned ordering is used.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
-def _undated_median_by_window(undated: DataFrame) -> DataFrame:
-    w = Window.partitionBy("SecurityName", "Symbol").orderBy(*MEDIAN_ORDER[1:])
-    return undated.withColumn(
-        "adj_close_rolling_med", two_bar_median(F.col("AdjClose"), F.lag("AdjClose").over(w))
-    )
-
-
-def _undated_median_by_range(undated: DataFrame) -> DataFrame:
-    ticker = ["SecurityName", "Symbol"]
-    positioned = global_position(undated, ticker, MEDIAN_ORDER[1:], name="_pos")
-    previous = positioned.select(
-        *[F.col(c).alias(f"_p_{c}") for c in ticker],
-        (F.col("_pos") + 1).alias("_p_pos"),
-        F.col("AdjClose").alias("_prev_adj"),
-    )
-    cond = [positioned[c] == previous[f"_p_{c}"] for c in ticker]
-    cond.append(positioned["_pos"] == previous["_p_pos"])
-    with_prev = positioned.join(previous, cond, "left")
-    return with_prev.withColumn(
-        "adj_close_rolling_med", two_bar_median(F.col("AdjClose"), F.col("_prev_adj"))
-    ).drop("_pos", "_prev_adj", "_p_pos", *[f"_p_{c}" for c in ticker])
-
-
-def _undated_features(undated: DataFrame, group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def _undated_features(undated: DataFrame) -> DataFrame:
     """Features of the undated group of each ticker: the mean over the whole
     group and the two-bar median in value order.
 
-    The group sizes are measured first (a small aggregate): when the largest
-    fits ``group_limit`` a window per ticker orders it; otherwise the rows are
-    range-partitioned on the full sort key so a hot ticker spreads over tasks.
+    Rows are range-partitioned on the full sort key, so a ticker with very many
+    undated bars spreads over tasks; each row then meets the one before it by
+    position.
     """
     ticker = ["SecurityName", "Symbol"]
-    sizes = undated.groupBy(*ticker).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    means = undated.groupBy(*ticker).agg(round_half_up(F.avg("Volume")).alias("vol_moving_avg"))
-    if largest <= group_limit:
-        with_median = _undated_median_by_window(undated)
-    else:
-        with_median = _undated_median_by_range(undated)
-    return with_median.join(means, ticker, "left")
+    positioned = global_position(undated, ticker, MEDIAN_ORDER[1:], name="_pos")
+    previous = positioned.select(
+        *ticker, (F.col("_pos") + 1).alias("_pos"), F.col("AdjClose").alias("_prev_adj")
+    )
+    means = positioned.groupBy(*ticker).agg(round_half_up(F.avg("Volume")).alias("vol_moving_avg"))
+    return (
+        positioned.join(previous, [*ticker, "_pos"], "left")
+        .withColumn("adj_close_rolling_med", two_bar_median(F.col("AdjClose"), F.col("_prev_adj")))
+        .drop("_pos", "_prev_adj")
+        .join(means, ticker, "left")
+    )
 
 
 def add_features(current: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One regression forest estimates a bar's traded volume from its two features
 (month-to-date mean volume, two-bar median adjusted close).  MLlib trains it on
-the cluster; the training rows are hash-partitioned on the bar key to a fixed
+the cluster; the training rows are hash-partitioned on their values to a fixed
 count and sorted, so refitting the same data with the same partitioning gives
 the same model.
 """
@@ -90,10 +90,12 @@ def hash_fold(folds: int = 3, seed: int = SPLIT_SEED) -> Column:
 
 
 def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
-    """Hash-partition on the bar key to a fixed count and sort each partition,
-    so a seeded fit sees the same rows in the same places on every run."""
+    """Hash-partition on all columns to a fixed count and sort each partition,
+    so a seeded fit sees the same rows in the same places on every run.
+
+    The features and the label spread a ticker's undated bars, which share one key."""
     order = [*BAR_KEY, *FEATURES, LABEL]
-    return rows.repartition(partitions, *BAR_KEY).sortWithinPartitions(*order)
+    return rows.repartition(partitions, *order).sortWithinPartitions(*order)
 
 
 def forest_pipeline(settings: ForestSettings, prediction_col: str = "Predicted") -> Pipeline:

@@ -8,9 +8,10 @@
   per-id state is a single timestamp and expires once the event-time
   watermark passes it plus ten minutes, so state stays bounded.
 * :func:`start_rate_stream` counts requests per route in five-minute windows
-  of the client send time, with a one-hour watermark; each micro-batch's
-  updated windows go to an append-only log, and the latest version of every
-  window is the result.
+  of the client send time.  A row is too late when it was received over an
+  hour after it was sent, whatever the stream read before it.  Each micro-batch
+  logs its own counts, and their sum is the result, so rows may arrive in any
+  order and no state is kept.
 """
 
 from __future__ import annotations
@@ -120,6 +121,18 @@ def start_dedup_stream(
     return _trigger(writer, available_now).start()
 
 
+def count_windows(requests: DataFrame) -> DataFrame:
+    """Requests and POSTs per route and five-minute window, without late rows."""
+    on_time = requests.where(
+        F.col("sent_at").isNotNull() & (request_ops.latency_seconds() <= F.lit(3600.0))
+    )
+    return (
+        on_time.groupBy(F.window("sent_at", "5 minutes"), "route")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("method") == "POST").alias("posts"))
+        .select(F.col("window.start").alias("window_start"), "route", "requests", "posts")
+    )
+
+
 def start_rate_stream(
     spark: SparkSession,
     requests_path: str,
@@ -129,34 +142,18 @@ def start_rate_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     stream = read_parquet_stream(spark, requests_path, schemas.SCORING_REQUESTS, max_files_per_trigger)
-    counted = stream.where(
-        F.col("sent_at").isNotNull()
-        & (request_ops.latency_seconds() <= F.lit(3600.0))
-    )
-    windows = (
-        counted.withWatermark("sent_at", "1 hour")
-        .groupBy(F.window("sent_at", "5 minutes"), "route")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("method") == "POST").alias("posts"))
-        .select(F.col("window.start").alias("window_start"), "route", "requests", "posts")
-    )
 
-    def log_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    def log_counts(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a failure replaces its own counts.
+        count_windows(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    writer = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(log_updates)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(log_counts).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest logged version of every (window_start, route)."""
-    log = spark.read.schema(
-        "window_start timestamp, route string, requests bigint, posts bigint, batch_id bigint"
-    ).parquet(output)
-    latest = log.groupBy("window_start", "route").agg(
-        F.max_by(F.struct("requests", "posts"), "batch_id").alias("v")
+def window_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Requests of every (window_start, route), summed over the logged micro-batches."""
+    log = spark.read.schema("window_start timestamp, route string, requests bigint, posts bigint").parquet(output)
+    return log.groupBy("window_start", "route").agg(
+        F.sum("requests").alias("requests"), F.sum("posts").alias("posts")
     )
-    return latest.select("window_start", "route", "v.requests", "v.posts")

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barforge import schemas
@@ -95,18 +96,17 @@ def test_plan_shares_one_exchange_for_both_windows(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_undated_paths_agree(spark):
-    from barforge.operators.features import _undated_features, with_calendar_parts
+def test_undated_bars_follow_value_order(spark):
+    from barforge.operators.features import MEDIAN_ORDER, _undated_features, two_bar_median, with_calendar_parts
 
     rows = [("STOCKS", "U", None, float(v % 7), float(v), None, None) for v in range(40)]
     rows += [("ETFS", "U", None, None, 5.0, None, None), ("ETFS", "U", None, 2.0, None, None, None)]
     undated = with_calendar_parts(_bars(spark, rows))
-    by_window = _undated_features(undated).collect()
-    by_range = _undated_features(undated, group_limit=0).collect()
-    def norm(rs):
-        return sorted((r["line_no"], r["vol_moving_avg"], r["adj_close_rolling_med"]) for r in rs)
-
-    assert norm(by_window) == norm(by_range)
+    got = {r["line_no"]: (r["vol_moving_avg"], r["adj_close_rolling_med"]) for r in _undated_features(undated).collect()}
+    ticker = Window.partitionBy("SecurityName", "Symbol")
+    before = F.lag("AdjClose").over(ticker.orderBy(*MEDIAN_ORDER[1:]))
+    plain = undated.select("line_no", F.avg("Volume").over(ticker), two_bar_median(F.col("AdjClose"), before))
+    assert got == {r[0]: (r[1], r[2]) for r in plain.collect()}
 
 
 def test_winning_file_is_a_partial_hash_aggregate(spark):

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from barforge import catalog
-from barforge.operators.forest import error_measures, metrics_line
+from barforge.operators.forest import error_measures, metrics_line, stable_layout
 
 
 def test_error_measures(spark):
@@ -123,3 +123,12 @@ def test_time_backtest_sides_follow_the_cutoff(spark, sf001):
     assert result["train_rows"] == rows.where(F.col("Date") < F.lit(cutoff)).count()
     assert result["test_rows"] == rows.where(F.col("Date") >= F.lit(cutoff)).count()
     assert result["mean_absolute_error"] >= 0 and result["baseline_mae"] >= 0
+
+
+def test_undated_bars_of_one_ticker_spread_over_partitions(spark):
+    rows = spark.range(200).selectExpr(
+        "'ETFS' AS SecurityName", "'HOT' AS Symbol", "CAST(NULL AS DATE) AS Date",
+        "id * 1.0D AS vol_moving_avg", "id * 2.0D AS adj_close_rolling_med", "id * 3.0D AS Volume",
+    )
+    sizes = [len(part) for part in stable_layout(rows, 4).rdd.glom().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 100

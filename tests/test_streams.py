@@ -129,3 +129,11 @@ def test_dedup_stream_matches_rule_on_the_log(spark, sf001):
                 last = ts
     got = [(r["request_id"], r["received_at"]) for r in catalog.request_stream_dedup(spark, sf001).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_rate_stream_counts_unordered_requests(spark, sf001, tmp_path):
+    source, log, checkpoint = (str(tmp_path / name) for name in ("requests", "log", "checkpoint"))
+    requests = LandingTables(spark, sf001).scoring_requests()
+    requests.repartition(4, F.xxhash64("request_id", "received_at")).write.parquet(source)
+    stream_requests.start_rate_stream(spark, source, log, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert _rows(stream_requests.window_counts(spark, log)) == _rows(stream_requests.count_windows(requests))
