@@ -36,8 +36,6 @@ from barforge.sources.landed import (
     file_tags,
     limit_files,
     require_sources,
-    tagged_bars,
-    with_parsed_date,
 )
 from barforge.storage import is_committed_table, path_exists
 
@@ -188,13 +186,12 @@ def _write_quarantine(diagnosed: DataFrame, wh: Warehouse, mode: str) -> None:
     bad.write.mode(mode).partitionBy("reason").parquet(wh.quarantine)
 
 
-def write_quarantine(
-    spark: SparkSession, price_lines: DataFrame, landed_files: DataFrame, wh: Warehouse, mode: str
-) -> DataFrame:
-    """Write the lines that did not parse cleanly, with their first reason,
-    beside bronze (partitioned by reason, so consumers can exclude by kind)."""
-    _write_quarantine(diagnose_lines(price_lines, landed_files), wh, mode)
-    return read_quarantine(spark, wh)
+def append_quarantine(spark: SparkSession, diagnosed: DataFrame, wh: Warehouse) -> None:
+    """Add a batch's lines that did not parse cleanly; lines stored before are not repeated."""
+    if path_exists(spark, wh.quarantine):
+        stored = read_quarantine(spark, wh).select("file_id", "line_no")
+        diagnosed = diagnosed.join(stored, ["file_id", "line_no"], "left_anti")
+    _write_quarantine(diagnosed, wh, "append")
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -421,6 +418,8 @@ def deliver_batch(
     """Ingest one delivery batch end to end: parse its files, merge them into
     bronze and current bronze, and refresh the touched feature groups in silver
     and gold.  Returns the refreshed gold rows."""
-    bars = with_parsed_date(tagged_bars(price_lines, batch_files)).select(*schemas.CURRENT_COLUMNS)
+    diagnosed = diagnose_lines(price_lines, batch_files).checkpoint(eager=True)
+    append_quarantine(spark, diagnosed, wh)
+    bars = diagnosed.select(*schemas.CURRENT_COLUMNS)
     merge_delivery(spark, wh, bars)
     return refresh_features(spark, wh, bars)

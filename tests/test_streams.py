@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barforge import catalog, schemas
 from barforge.operators import requests as request_ops
+from barforge.operators.audits import diagnose_lines
 from barforge.plans import etl
 from barforge.sources.tables import LandingTables
 from barforge.streaming import deliveries
@@ -137,3 +138,13 @@ def test_rate_stream_counts_unordered_requests(spark, sf001, tmp_path):
     requests.repartition(4, F.xxhash64("request_id", "received_at")).write.parquet(source)
     stream_requests.start_rate_stream(spark, source, log, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert _rows(stream_requests.window_counts(spark, log)) == _rows(stream_requests.count_windows(requests))
+
+
+def test_delivered_batches_complete_the_quarantine(spark, sf001, tmp_path):
+    t = LandingTables(spark, sf001)
+    lines, files = t.price_lines(), t.landed_files()
+    wh = etl.Warehouse(str(tmp_path / "wh"))
+    for part in (0, 1, 1):
+        etl.deliver_batch(spark, lines, files.where(F.col("file_id") % 2 == part), wh)
+    whole = diagnose_lines(lines, files).where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
+    assert _rows(etl.read_quarantine(spark, wh)) == _rows(whole)
