@@ -61,31 +61,53 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return text, starts_cut, sizes_cut, keys[starts_cut]
 
 
-def _first_owners(rows: pd.DataFrame, length: int) -> list[list[int]]:
+def _may_repeat(data: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """Whether the string at each byte lies in one context and other contexts hold all its shorter parts.
+
+    This leaves about half of the text for the suffix order.
+    """
+    width = (SEED + length) // 2
+    whole = np.flatnonzero(owner[: len(owner) - width + 1] == owner[width - 1 :])
+    parts = prefix_hashes(data, width)[whole]
+    order = np.argsort(parts, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(parts[order]) != 0))
+    ends = np.append(starts[1:], len(order))
+    met = owner[whole[order[starts]]] != owner[whole[order[ends - 1]]]
+    shared = np.zeros(len(data) - width + 1, np.int64)
+    shared[whole[order]] = np.repeat(met, ends - starts)
+    sums = np.append(0, np.cumsum(shared))
+    parts_each = length - width + 1
+    return (sums[parts_each:] - sums[:-parts_each] == parts_each) & (owner[: len(owner) - length + 1] == owner[length - 1 :])
+
+
+def _first_owners(rows: pd.DataFrame, length: int) -> list[np.ndarray]:
     """For each context, the lowest id that holds each of its strings, found in suffix order."""
-    contexts, ids = rows["context"].tolist(), rows["first"].tolist()
-    text = b"\x00".join(contexts)
-    where, start = {}, 0
-    for number, context in enumerate(contexts):
-        for at in range(len(context) - length + 1):
-            where[start + at] = (number, at)
-        start += len(context) + 1
-    owners = [[i] * (len(c) - length + 1) for i, c in zip(ids, contexts)]
-    group: list[tuple[int, int]] = []
-    before = None
-    for at in [*suffix_order(text), None]:
-        if at is not None and at not in where:
-            continue
-        string = None if at is None else text[at : at + length]
-        if string != before:
-            if len(group) > 1:
-                lowest = min(ids[number] for number, _ in group)
-                for number, place in group:
-                    owners[number][place] = lowest
-            group, before = [], string
-        if at is not None:
-            group.append(where[at])
-    return owners
+    ids, sizes = rows["first"].to_numpy(), rows["context"].map(len).to_numpy()
+    data = np.frombuffer(b"".join(rows["context"]), np.uint8)
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    first = ids[owner]
+    strings = _may_repeat(data, owner, length)
+    starts = np.flatnonzero(strings)
+    if len(starts):
+        # The text to order: all bytes of these strings, with a zero byte where they are not contiguous.
+        covered = np.zeros(len(data) + 1, np.int64)
+        covered[starts] += 1
+        covered[starts + length] -= 1
+        places = np.flatnonzero(np.cumsum(covered[:-1]))
+        gaps = np.flatnonzero((np.diff(places) > 1) | (np.diff(owner[places]) != 0)) + 1
+        text = np.insert(data[places], gaps, 0).tobytes()
+        places = np.insert(places, gaps, len(data))
+        at = places[suffix_order(text)]
+        at = at[np.append(strings, np.zeros(length, bool))[at]]
+        # Equal strings are neighbours now.
+        content = np.lib.stride_tricks.sliding_window_view(data, length)
+        before, after = at[:-1], at[1:]
+        blocks = [slice(i, i + 4096) for i in range(0, len(at), 4096)]
+        differs = np.concatenate([(content[before[b]] != content[after[b]]).any(axis=1) for b in blocks])
+        groups = np.flatnonzero(np.append(True, differs))
+        first[at] = np.repeat(np.minimum.reduceat(first[at], groups), np.diff(np.append(groups, len(at))))
+    ends = np.cumsum(sizes)
+    return [first[end - size : end - length + 1] for end, size in zip(ends, sizes)]
 
 
 def repeated_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:

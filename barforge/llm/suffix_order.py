@@ -16,9 +16,9 @@ def suffix_order(text: bytes) -> list[int]:
     n = len(text)
     # A group is a range of places in the result, known by its first place.  Its list
     # of members may name some that have moved on; ``size`` counts the others.
-    members: dict[int, list[int]] = {}
-    size: dict[int, int] = {}
-    last: dict[int, int] = {}  # last place -> first place
+    members: list[list[int]] = [[]] * n
+    size = [0] * n
+    first_of = [0] * n  # last place -> first place
     by_byte: dict[int, list[int]] = {}
     for i, byte in enumerate(text):
         by_byte.setdefault(byte, []).append(i)
@@ -29,15 +29,32 @@ def suffix_order(text: bytes) -> list[int]:
         for i in by_byte[byte]:
             group[i] = place
         size[place] = len(by_byte[byte])
-        last[place + size[place] - 1] = place
+        first_of[place + size[place] - 1] = place
         place += size[place]
 
     lower = [-1] * n
     end = n - 1
     while end >= 0:
-        first = last[end]
+        first = first_of[end]
+        end = first - 1
+        own = members[first]
+        if size[first] == 1:
+            # The usual case: a single member moves at most one suffix up.
+            i = own[0] if len(own) == 1 else next(i for i in own if group[i] == first)
+            j = i - 1
+            while j >= 0 and group[j] >= first:
+                j = lower[j]
+            lower[i] = j
+            if j >= 0 and size[group[j]] > 1:
+                old = group[j]
+                size[old] -= 1
+                place = old + size[old]
+                first_of[place - 1] = old
+                first_of[place] = group[j] = place
+                members[place], size[place] = [j], 1
+            continue
         pointed: dict[int, int] = {}
-        for i in sorted([i for i in members[first] if group[i] == first]):
+        for i in sorted([i for i in own if group[i] == first]):
             j = i - 1
             while j >= 0 and group[j] >= first:
                 j = lower[j]
@@ -51,32 +68,37 @@ def suffix_order(text: bytes) -> list[int]:
             place = old + size[old]
             for times in sorted(parts, reverse=True):
                 part = parts[times]
-                last[place - 1] = place - len(part)
+                first_of[place - 1] = place - len(part)
                 place -= len(part)
                 members[place], size[place] = part, len(part)
                 for j in part:
                     group[j] = place
             if place > old:
                 size[old] = place - old
-                last[place - 1] = old
-        end = first - 1
+                first_of[place - 1] = old
 
-    # The suffix after a Lyndon prefix is the next one of no higher group.
-    follows: list[list[int]] = [[] for _ in range(n + 1)]
+    # The suffix after a Lyndon prefix is the next one of no higher group.  Those that
+    # are followed by the same suffix form a chain; they are all of different groups.
+    chain = [-1] * (n + 1)
+    beside = [-1] * n
     stack: list[int] = []
-    for i in range(n):
-        while stack and group[stack[-1]] >= group[i]:
-            follows[i].append(stack.pop())
+    for i, own_group in enumerate(group):
+        while stack and group[stack[-1]] >= own_group:
+            j = stack.pop()
+            beside[j], chain[i] = chain[i], j
         stack.append(i)
-    follows[n] = stack
+    for j in stack:
+        beside[j], chain[n] = chain[n], j
     order = [-1] * n
-    free: dict[int, int] = {}
+    free = list(range(n))
     at = n
     for step in range(n + 1):
-        for i in follows[at]:
-            place = free.get(group[i], group[i])
+        i = chain[at]
+        while i >= 0:
+            place = free[group[i]]
             free[group[i]] = place + 1
             order[place] = i
+            i = beside[i]
         if step < n:
             at = order[step]
     return order
