@@ -34,7 +34,7 @@ from barforge.streaming import requests as stream_requests
 
 #: Bumped whenever the stored layout or a stored column's meaning changes, so a
 #: warehouse built by an older version is never reused.
-WAREHOUSE_VERSION = "2"
+WAREHOUSE_VERSION = "3"
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> etl.Warehouse:
@@ -120,11 +120,16 @@ def directory_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return landed.tagged_bars(t.price_lines(), t.landed_files())
 
 
-def raw_to_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze job in its own run folder; returns the stored rows read back."""
+def raw_to_bronze_ingest(
+    spark: SparkSession, folder: str, output: str | None = None, mode: str = "error", max_files: int | None = None
+) -> DataFrame:
+    """The bronze job; returns the stored rows read back.
+
+    ``output`` is the warehouse folder, by default a new run folder.  ``mode`` says what
+    happens if it holds bronze already; ``max_files`` caps the files per class."""
     t = _tables(spark, folder)
-    wh = etl.Warehouse(new_run_folder(spark, "bronze-job"))
-    return etl.ingest_bronze(spark, t.price_lines(), t.landed_files(), wh, mode="error")
+    wh = etl.Warehouse(output or new_run_folder(spark, "bronze-job"))
+    return etl.ingest_bronze(spark, t.price_lines(), t.landed_files(), wh, mode, max_files)
 
 
 def parse_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,26 +176,40 @@ def adj_close_rolling_med(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bronze_to_silver_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver written by its own run from the shared current bronze."""
+def bronze_to_silver_features(spark: SparkSession, folder: str, asset_class: str | None = None) -> DataFrame:
+    """Silver of both classes, or of one, written by its own run from the shared current bronze."""
     current = stored_current(spark, folder)
     run = etl.Warehouse(new_run_folder(spark, "silver-job"))
-    return etl.build_silver(spark, run, current=current)
+    return etl.build_silver(spark, run, classes=[asset_class] if asset_class else None, current=current)
+
+
+def silver_class_overwrite(
+    spark: SparkSession, folder: str, asset_class: str = "ETFS", as_of: str = "2024-07-01 00:00:00"
+) -> DataFrame:
+    """Silver as it stood at ``as_of``, with one class rewritten from all deliveries since."""
+    run = etl.Warehouse(new_run_folder(spark, "silver-class-job"))
+    etl.build_silver(spark, run, current=bronze_as_of(spark, folder, as_of))
+    return etl.rewrite_silver_class(spark, run, asset_class, stored_current(spark, folder))
 
 
-def silver_to_gold_union(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold published by its own run from silver that the run stored first."""
+def silver_to_gold_union(spark: SparkSession, folder: str, output: str | None = None, mode: str = "error") -> DataFrame:
+    """Gold published from silver that the run stored first, in ``output`` or a new run folder."""
     current = stored_current(spark, folder)
-    run = etl.Warehouse(new_run_folder(spark, "gold-job"))
+    run = etl.Warehouse(output or new_run_folder(spark, "gold-job"))
     etl.build_silver(spark, run, current=current)
-    return etl.publish_gold(spark, run, mode="error")
+    return etl.publish_gold(spark, run, mode)
 
 
-def etl_raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole ETL in its own run folder; returns gold."""
+def etl_raw_to_gold(
+    spark: SparkSession, folder: str, output: str | None = None, mode: str = "error", max_files: int | None = None
+) -> DataFrame:
+    """The whole ETL from the landing tables in ``folder`` to a warehouse in ``output``; returns gold.
+
+    By default the warehouse is a new run folder.  ``mode`` is ``error`` (fail if it is
+    built already) or ``overwrite``; ``max_files`` caps the files per class."""
     t = _tables(spark, folder)
-    wh = etl.Warehouse(new_run_folder(spark, "etl-job"))
-    return etl.run_etl(spark, t.price_lines(), t.landed_files(), wh, mode="error")
+    wh = etl.Warehouse(output or new_run_folder(spark, "etl-job"))
+    return etl.run_etl(spark, t.price_lines(), t.landed_files(), wh, mode, max_files)
 
 
 def incremental_feature_refresh(
@@ -300,9 +319,14 @@ def time_based_backtest(spark: SparkSession, folder: str, cutoff: dt.date = dt.d
     return training.time_backtest(spark, stored_gold(spark, folder), cutoff)
 
 
-def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Month-by-month retraining on all earlier bars, tested on each month."""
-    return training.walk_forward(spark, stored_gold(spark, folder))
+def walk_forward_backtest(
+    spark: SparkSession,
+    folder: str,
+    first_month: dt.date = dt.date(2024, 1, 1),
+    last_month: dt.date = dt.date(2024, 12, 1),
+) -> DataFrame:
+    """Month-by-month retraining on all earlier bars, tested on each month of the span."""
+    return training.walk_forward(spark, stored_gold(spark, folder), first_month, last_month)
 
 
 def score_gold_bars(spark: SparkSession, folder: str) -> DataFrame:

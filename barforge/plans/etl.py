@@ -6,17 +6,16 @@ Layout below one warehouse root (every table is Parquet):
                   class and landing time, plus its parsed date; partitioned by
                   SecurityName and Symbol.  Append-only: the delivery log.
 * ``current``     current bronze: per (class, ticker, date) the bars of the latest
-                  landed file; partitioned by SecurityName and Symbol.
+                  landed file.
 * ``quarantine``  lines that did not parse cleanly, with the first reason.
-* ``silver``      current bars with the two month-bounded features, partitioned
-                  by SecurityName (one folder per class) and Symbol.
+* ``silver``      current bars with the two month-bounded features, one folder per class.
 * ``gold``        both classes of silver in one table, for model training.
 
-Partitioning every layer by ticker lets an incremental delivery rewrite only
-the tickers it touched (dynamic partition overwrite), and a per-ticker
-partition of current bronze is bounded by the calendar, whatever the number of
-repeated deliveries.  Writes go through a ``rebalance`` hint so adaptive
-execution splits a hot ticker over several tasks instead of one.
+``current``, ``silver`` and ``gold`` are partitioned by SecurityName and a hash
+bucket of the ticker.  An incremental delivery rewrites only the buckets of the
+tickers it touched (dynamic partition overwrite), and the number of folders does
+not grow with the number of tickers.  Writes go through a ``rebalance`` hint so
+adaptive execution splits a hot ticker over several tasks instead of one.
 """
 
 from __future__ import annotations
@@ -37,9 +36,13 @@ from barforge.sources.landed import (
     limit_files,
     require_sources,
 )
-from barforge.storage import is_committed_table, path_exists
+from barforge.storage import path_exists
 
-PARTITION_COLUMNS = ["SecurityName", "Symbol"]
+TICKER = ["SecurityName", "Symbol"]
+
+#: Partition folders of current, silver and gold, and how many there are per class.
+BUCKET = ["SecurityName", "bucket"]
+BUCKETS = 16
 
 #: Bronze as stored: the bronze columns plus the parsed date.
 STORED_BRONZE = schemas.CURRENT
@@ -47,9 +50,14 @@ STORED_BRONZE = schemas.CURRENT
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths of the warehouse tables below one root folder."""
+    """Paths of the warehouse tables below one root folder.
+
+    Gold, the model and the logs may be given locations of their own."""
 
     root: str
+    gold_at: str | None = None
+    model_at: str | None = None
+    logs_at: str | None = None
 
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -72,23 +80,19 @@ class Warehouse:
 
     @property
     def gold(self) -> str:
-        return self._p("gold")
+        return self.gold_at or self._p("gold")
 
     @property
     def model(self) -> str:
-        return self._p("model")
+        return self.model_at or self._p("model")
 
     @property
     def metrics_log(self) -> str:
-        return self._p("logs/error_logs")
+        return f"{self.logs_at or self._p('logs')}/error_logs"
 
     @property
     def predictions_csv(self) -> str:
-        return self._p("logs/test_predictions")
-
-    @property
-    def scored_bars(self) -> str:
-        return self._p("scored_bars")
+        return f"{self.logs_at or self._p('logs')}/test_predictions"
 
     @property
     def file_log(self) -> str:
@@ -131,16 +135,32 @@ def read_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_partitioned(spark, wh.gold, schemas.GOLD, schemas.GOLD_COLUMNS)
 
 
-def _write_partitioned(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+def _write_partitioned(df: DataFrame, path: str, mode: str, columns: list[str] = TICKER, dynamic: bool = False) -> None:
     writer = (
-        df.hint("rebalance", *PARTITION_COLUMNS)
+        df.hint("rebalance", *columns)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*columns)
     )
     writer.parquet(path)
 
 
+def _bucketed(df: DataFrame) -> DataFrame:
+    """``df`` with the bucket that holds each row's ticker."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64("Symbol"), F.lit(BUCKETS)).cast("int"))
+
+
+def _write_layer(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Replace a table of bars, or with ``dynamic`` only the buckets that ``df`` holds."""
+    _write_partitioned(_bucketed(df), path, "overwrite", BUCKET, dynamic)
+
+
+def _in_buckets_of(spark: SparkSession, path: str, schema, tickers: DataFrame) -> DataFrame:
+    """All rows of the buckets that hold any of ``tickers``, in the schema's columns and ``bucket``."""
+    buckets = _bucketed(tickers).select(*BUCKET).distinct()
+    return _partition_safe(spark.read.schema(schema).parquet(path)).join(buckets, BUCKET, "left_semi")
+
+
 def select_files(landed_files: DataFrame, max_files: int | None) -> DataFrame:
     """The files an ingest reads: all of them, or the first ``max_files`` per folder."""
     if max_files is None:
@@ -177,7 +197,7 @@ def ingest_bronze(
         _write_quarantine(diagnosed, wh, mode)
     finally:
         diagnosed.unpersist()
-    file_tags(files).select("file_id", *PARTITION_COLUMNS, "landed_at").write.mode(mode).parquet(wh.file_log)
+    file_tags(files).select("file_id", *TICKER, "landed_at").write.mode(mode).parquet(wh.file_log)
     return read_bronze(spark, wh).select(*schemas.BRONZE_COLUMNS)
 
 
@@ -203,7 +223,7 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def rebuild_current(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Recompute current bronze from the whole delivery log and store it."""
     current = current_bars(read_bronze(spark, wh))
-    _write_partitioned(current, wh.current, "overwrite")
+    _write_layer(current, wh.current)
     return read_current(spark, wh)
 
 
@@ -228,22 +248,42 @@ def build_silver(
     source = current if current is not None else read_current(spark, wh)
     if sorted(wanted) == sorted(schemas.ASSET_CLASSES):
         # Every class: one pass over current bronze replaces the whole table.
-        _write_partitioned(_silver_rows(source), wh.silver, "overwrite")
+        _write_layer(_silver_rows(source), wh.silver)
     else:
         for label in wanted:
             # The class is a key of every feature window, so this filter reaches
             # the scan of current bronze; only this class's folder is replaced.
             part = _silver_rows(source.where(F.col("SecurityName") == F.lit(label))).drop("SecurityName")
             (
-                part.hint("rebalance", "Symbol")
+                _bucketed(part).hint("rebalance", "bucket")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
-                .partitionBy("Symbol")
+                .partitionBy("bucket")
                 .parquet(f"{wh.silver}/SecurityName={label}")
             )
     return read_silver(spark, wh).where(F.col("SecurityName").isin(wanted))
 
 
+def _stored_files(spark: SparkSession, folder: str) -> tuple:
+    """Number of data files below ``folder`` and a fingerprint of their names and contents."""
+    if not path_exists(spark, folder):
+        return (0, None)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "content"))).first())
+
+
+def rewrite_silver_class(spark: SparkSession, wh: Warehouse, label: str, current: DataFrame) -> DataFrame:
+    """Rewrite one asset class of silver from ``current`` and return the whole table.
+
+    Raises if a stored file of another class changed in name or content."""
+    others = [f"{wh.silver}/SecurityName={c}" for c in schemas.ASSET_CLASSES if c != label]
+    before = [_stored_files(spark, folder) for folder in others]
+    build_silver(spark, wh, classes=[label], current=current)
+    if [_stored_files(spark, folder) for folder in others] != before:
+        raise RuntimeError(f"files of another class changed while {label} was rewritten in {wh.silver}")
+    return read_silver(spark, wh)
+
+
 def publish_gold(spark: SparkSession, wh: Warehouse, mode: str = "error") -> DataFrame:
     """Gold job: union the stored silver of both classes (repeats kept) into gold."""
     if mode not in ("error", "overwrite"):
@@ -256,7 +296,7 @@ def publish_gold(spark: SparkSession, wh: Warehouse, mode: str = "error") -> Dat
     gold = by_class[0]
     for part in [*by_class[1:], others]:
         gold = gold.unionByName(part)
-    _write_partitioned(gold, wh.gold, "overwrite")
+    _write_layer(gold, wh.gold)
     return read_gold(spark, wh)
 
 
@@ -276,20 +316,13 @@ def run_etl(
     return publish_gold(spark, wh, mode=mode)
 
 
-def ensure_gold(spark: SparkSession, price_lines: DataFrame, landed_files: DataFrame, wh: Warehouse) -> DataFrame:
-    """Gold of a warehouse, building every layer first if it was never built."""
-    if not is_committed_table(spark, wh.gold):
-        run_etl(spark, price_lines, landed_files, wh, mode="overwrite")
-    return read_gold(spark, wh)
-
-
 # ---------------------------------------------------------------------------
 # Incremental deliveries
 # ---------------------------------------------------------------------------
 
 
 def _touched_tickers(bars: DataFrame) -> DataFrame:
-    return bars.select(*PARTITION_COLUMNS).distinct()
+    return bars.select(*TICKER).distinct()
 
 
 def merge_delivery(
@@ -299,14 +332,14 @@ def merge_delivery(
     delivery log and current bronze.
 
     Files already in the log are skipped, so rerunning a batch changes nothing;
-    current bronze of the touched tickers is recomputed from their existing
-    current rows plus the new bars and replaced partition by partition.  The
+    current bronze is recomputed for the buckets of the touched tickers, from their
+    existing current rows plus the new bars, and replaced bucket by bucket.  The
     outcome does not depend on batch sizes or order.  Returns the batch bars
     that were new to the log.
     """
     new_bars = new_bars.select(*schemas.CURRENT_COLUMNS).checkpoint(eager=True)
     touched = _touched_tickers(new_bars)
-    batch_files = new_bars.select("file_id", *PARTITION_COLUMNS, "landed_at").distinct()
+    batch_files = new_bars.select("file_id", *TICKER, "landed_at").distinct()
     # The file log holds one row per merged file, so finding the batch's files
     # that were merged before never scans a hot ticker's whole history.
     if path_exists(spark, wh.file_log):
@@ -327,12 +360,12 @@ def merge_delivery(
     # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
     # so the table's presence is tested on the folder itself.
     if path_exists(spark, wh.current):
-        existing = read_current(spark, wh).join(touched, PARTITION_COLUMNS, "left_semi")
+        existing = _in_buckets_of(spark, wh.current, schemas.CURRENT, touched).select(*schemas.CURRENT_COLUMNS)
         candidates = existing.unionByName(new_bars).dropDuplicates(["file_id", "line_no"])
     else:
         candidates = new_bars.dropDuplicates(["file_id", "line_no"])
     merged = current_bars(candidates).checkpoint(eager=True)
-    _write_partitioned(merged, wh.current, "overwrite", dynamic=True)
+    _write_layer(merged, wh.current, dynamic=True)
     return fresh
 
 
@@ -356,10 +389,10 @@ def _appended_before(spark: SparkSession, wh: Warehouse, todo: DataFrame) -> Dat
     suspects = suspects.checkpoint(eager=True)
     if suspects.limit(1).count() == 0:
         return None
-    tickers = suspects.select(*PARTITION_COLUMNS).distinct()
+    tickers = suspects.select(*TICKER).distinct()
     return (
         read_bronze(spark, wh)
-        .join(tickers, PARTITION_COLUMNS, "left_semi")
+        .join(tickers, TICKER, "left_semi")
         .select("file_id")
         .join(suspects.select("file_id"), "file_id", "left_semi")
         .distinct()
@@ -383,11 +416,11 @@ def touched_groups(bars: DataFrame) -> DataFrame:
 
 def refresh_features(spark: SparkSession, wh: Warehouse, batch_bars: DataFrame) -> DataFrame:
     """Recompute features only for the groups ``batch_bars`` touched and replace
-    the touched tickers' partitions of silver and gold.  Returns the gold rows
+    the touched tickers' buckets of silver and gold.  Returns the gold rows
     of the touched groups.  Rerunning with the same batch changes nothing."""
     groups = touched_groups(batch_bars).checkpoint(eager=True)
-    tickers = groups.select(*PARTITION_COLUMNS).distinct()
-    current = read_current(spark, wh).join(tickers, PARTITION_COLUMNS, "left_semi")
+    tickers = groups.select(*TICKER).distinct()
+    current = _in_buckets_of(spark, wh.current, schemas.CURRENT, tickers).select(*schemas.CURRENT_COLUMNS)
     parts = current.withColumn("year", F.year("parsed_date")).withColumn(
         "month", F.month("parsed_date")
     )
@@ -396,7 +429,7 @@ def refresh_features(spark: SparkSession, wh: Warehouse, batch_bars: DataFrame)
     refreshed = _silver_rows(touched_current)
 
     if path_exists(spark, wh.silver):
-        old = read_silver(spark, wh).join(tickers, PARTITION_COLUMNS, "left_semi")
+        old = _in_buckets_of(spark, wh.silver, schemas.GOLD, tickers).select(*schemas.GOLD_COLUMNS)
         old_parts = old.withColumn("year", F.year("Date")).withColumn("month", F.month("Date"))
         keep_cond = [old_parts[c].eqNullSafe(groups[c]) for c in GROUP]
         untouched = old_parts.join(groups, keep_cond, "left_anti").drop("year", "month")
@@ -404,8 +437,8 @@ def refresh_features(spark: SparkSession, wh: Warehouse, batch_bars: DataFrame)
     else:
         new_silver = refreshed
     new_silver = new_silver.checkpoint(eager=True)
-    _write_partitioned(new_silver, wh.silver, "overwrite", dynamic=True)
-    _write_partitioned(new_silver, wh.gold, "overwrite", dynamic=True)
+    _write_layer(new_silver, wh.silver, dynamic=True)
+    _write_layer(new_silver, wh.gold, dynamic=True)
     return refreshed
 
 

@@ -71,6 +71,11 @@ def training_rows(gold: DataFrame) -> DataFrame:
     return split_rows(gold).where(F.col("split") == "train")
 
 
+def train_volume_model(spark: SparkSession, gold: str, model: str, logs: str) -> DataFrame:
+    """The training job on the gold table at ``gold``; the model and the logs go to locations of their own."""
+    return train_and_evaluate(spark, Warehouse(logs, gold_at=gold, model_at=model, logs_at=logs))
+
+
 def train_and_evaluate(
     spark: SparkSession,
     wh: Warehouse,

@@ -62,6 +62,40 @@ def test_rewriting_one_class_leaves_the_other(spark, sf001):
     assert normalise(map(tuple, after.where("SecurityName = 'ETFS'").collect())) == etfs
 
 
+def test_late_deliveries_reach_only_the_rewritten_class(spark, sf001):
+    from barforge.operators import upsert
+
+    def rows(df, label):
+        return normalise(map(tuple, df.where(f"SecurityName = '{label}'").collect()))
+
+    as_of = "2024-07-01 00:00:00"
+    silver = catalog.silver_class_overwrite(spark, sf001, "STOCKS", as_of)
+    earlier = etl._silver_rows(upsert.bars_as_of(catalog.stored_bars(spark, sf001), as_of))
+    assert rows(silver, "STOCKS") == rows(catalog.stored_gold(spark, sf001), "STOCKS")
+    assert rows(silver, "ETFS") == rows(earlier, "ETFS") != rows(catalog.stored_gold(spark, sf001), "ETFS")
+
+
+def test_a_delivered_batch_leads_to_the_gold_of_a_full_run(spark, tmp_path):
+    names = [("etfs", "AAA.csv"), ("stocks", "AAA.csv"), ("stocks", "BBB.csv"), ("stocks", "AAA.csv"), ("etfs", "C.csv")]
+    files, lines = _tables(spark, names)
+    full = etl.run_etl(spark, lines, files, etl.Warehouse(str(tmp_path / "full")))
+    wh = etl.Warehouse(str(tmp_path / "batches"), gold_at=str(tmp_path / "gold"))
+    etl.run_etl(spark, lines, files.where("file_id <= 3"), wh)
+    with pytest.raises(FileExistsError):
+        etl.publish_gold(spark, wh, mode="error")
+    batch = files.where("file_id > 3")
+    refreshed = etl.deliver_batch(spark, lines, batch, wh)
+    expected = normalise(map(tuple, full.collect()))
+    assert normalise(map(tuple, etl.read_gold(spark, wh).collect())) == expected
+    # Every group that the batch touched comes back whole: AAA's and C's month and their undated bars.
+    touched = full.where("(Symbol = 'AAA' and SecurityName = 'STOCKS') or Symbol = 'C'")
+    assert normalise(map(tuple, refreshed.collect())) == normalise(map(tuple, touched.collect()))
+    etl.deliver_batch(spark, lines, batch, wh)
+    assert normalise(map(tuple, etl.read_gold(spark, wh).collect())) == expected
+    # Folders follow classes and buckets, not tickers.
+    assert {p.parent.name.split("=")[0] for p in (tmp_path / "gold").rglob("*.parquet")} == {"bucket"}
+
+
 def test_incremental_refresh_matches_full_run(spark, sf001, tmp_path):
     refreshed = catalog.incremental_feature_refresh(spark, sf001)
     assert refreshed.count() > 0
