@@ -586,14 +586,18 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def request_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def request_stream_dedup(spark: SparkSession, folder: str, max_delay: dt.timedelta | None = None) -> DataFrame:
     """Requests left after dropping retries within ten minutes, by a stream."""
     run = new_run_folder(spark, "dedup-stream")
     query = stream_requests.start_dedup_stream(
-        spark, _tables(spark, folder).path("scoring_requests"), f"{run}/out", f"{run}/checkpoint"
+        spark,
+        _tables(spark, folder).path("scoring_requests"),
+        f"{run}/out",
+        f"{run}/checkpoint",
+        max_delay=max_delay,
     )
     query.awaitTermination()
-    return spark.read.schema(schemas.SCORING_REQUESTS).parquet(f"{run}/out")
+    return stream_requests.kept_requests(spark, f"{run}/out")
 
 
 def request_rate_windows(spark: SparkSession, folder: str) -> DataFrame:

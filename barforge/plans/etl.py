@@ -98,6 +98,10 @@ class Warehouse:
     def file_log(self) -> str:
         return self._p("file_log")
 
+    @property
+    def awaited_files(self) -> str:
+        return self._p("awaited_files")
+
     @property
     def file_starts(self) -> str:
         return self._p("file_starts")

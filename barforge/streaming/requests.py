@@ -4,9 +4,9 @@
   loaded once per run) into an append-only Parquet table; the file sink and
   the checkpoint make every request appear exactly once across restarts.
 * :func:`start_dedup_stream` drops client retries: per request id a row is kept
-  only when it comes ten minutes or more after the id's last kept row.  The
-  per-id state is a single timestamp and expires once the event-time
-  watermark passes it plus ten minutes, so state stays bounded.
+  only when it comes ten minutes or more after the id's last kept row.  Rows may
+  arrive in any order: they stay open until no earlier row can follow, which
+  ``max_delay`` says.  :func:`kept_requests` reads the result at any time.
 * :func:`start_rate_stream` counts requests per route in five-minute windows
   of the client send time.  A row is too late when it was received over an
   hour after it was sent, whatever the stream read before it.  Each micro-batch
@@ -16,20 +16,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barforge import schemas
 from barforge.operators import requests as request_ops
+from barforge.storage import path_exists
 from barforge.streaming.sources import read_parquet_stream
 
-DEDUP_GAP = pd.Timedelta(minutes=10)
+DEDUP_GAP = dt.timedelta(minutes=10)
 
 
 def _trigger(writer, available_now: bool):
@@ -57,49 +56,28 @@ def start_scoring_stream(
     return _trigger(writer, available_now).start()
 
 
-_DEDUP_OUT = schemas.SCORING_REQUESTS
-_DEDUP_STATE = "last_kept timestamp"
-
-
-def _keep_spaced(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="mergesort")
-    last = pd.Timestamp(state.get[0]) if state.exists else None
-    keep = []
-    for ts in rows["received_at"]:
-        if last is None or ts >= last + DEDUP_GAP:
-            keep.append(True)
-            last = pd.Timestamp(ts)
-        else:
-            keep.append(False)
-    kept = rows[keep]
-    expires_ms = int((last + DEDUP_GAP).timestamp() * 1000)
-    if expires_ms > state.getCurrentWatermarkMs():
-        state.update((last.to_pydatetime(),))
-        state.setTimeoutTimestamp(expires_ms)
-    elif state.exists:
-        state.remove()
-    if len(kept):
-        yield kept[list(_DEDUP_OUT.fieldNames())]
-
-
-def dedup_retries(stream: DataFrame) -> DataFrame:
-    """Rows kept after dropping retries within ten minutes of an id's last kept row."""
-    return (
-        stream.withWatermark("received_at", "10 minutes")
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            _keep_spaced,
-            outputStructType=_DEDUP_OUT,
-            stateStructType=_DEDUP_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def mark_spaced(requests: DataFrame) -> DataFrame:
+    """One row per request id and receive time, with ``spaced``: whether it comes ten
+    minutes or more after the id's last row so marked (the first row always does).
+
+    Only the distinct receive times of one id are brought together."""
+    unique = requests.dropDuplicates(["request_id", "received_at"]).withColumn("_time", F.unix_micros("received_at"))
+
+    def step(kept, time):
+        near = time < F.try_element_at(kept, F.lit(-1)) + F.lit(_micros(DEDUP_GAP))
+        return F.when(near, kept).otherwise(F.concat(kept, F.array(time)))
+
+    times = unique.groupBy("request_id").agg(F.array_sort(F.collect_list("_time")).alias("_times"))
+    spaced = F.aggregate("_times", F.array().cast("array<bigint>"), step)
+    spaced = times.select("request_id", F.explode(spaced).alias("_time"), F.lit(True).alias("spaced"))
+    return unique.join(spaced, ["request_id", "_time"], "left").fillna(False, "spaced").drop("_time")
+
+
+_OPEN_ROWS = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.SCORING_REQUESTS)}, logged boolean, batch bigint"
 
 
 def start_dedup_stream(
@@ -109,18 +87,54 @@ def start_dedup_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_delay: dt.timedelta | None = None,
 ) -> StreamingQuery:
+    """Drop retries from the request log; read the result with :func:`kept_requests`.
+
+    ``max_delay`` is how far a row's receive time may lie behind the newest one read
+    before; rows further behind are dropped.  Without it none is, and all rows stay
+    open.  Each micro-batch stores the open rows and the rows kept in the ten minutes
+    before them, in turns in two folders, so a batch can be replayed after a failure.
+    """
     stream = read_parquet_stream(spark, requests_path, schemas.SCORING_REQUESTS, max_files_per_trigger)
-    writer = (
-        dedup_retries(stream)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def closed_before(rows: DataFrame) -> int | None:
+        newest = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        return None if newest is None or max_delay is None else newest - _micros(max_delay)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("logged", F.lit(False))
+        if batch_id:
+            earlier = spark.read.schema(_OPEN_ROWS).parquet(f"{output}/open/{(batch_id - 1) % 2}").drop("batch")
+            limit = closed_before(earlier)
+            if limit is not None:
+                rows = rows.where(F.unix_micros("received_at") >= limit)
+            rows = earlier.unionByName(rows)
+        judged = mark_spaced(rows).checkpoint(eager=True)
+        limit = closed_before(judged)
+        time = F.unix_micros("received_at")
+        is_open = F.lit(True) if limit is None else time >= limit
+        kept = judged.where(F.col("spaced") & ~F.col("logged") & ~is_open)
+        kept.select(*schemas.SCORING_REQUESTS.names).write.mode("overwrite").parquet(f"{output}/kept/batch_id={batch_id}")
+        recent = F.lit(False) if limit is None else F.col("spaced") & (time + _micros(DEDUP_GAP) > limit)
+        held = judged.where(is_open | recent).withColumn("logged", ~is_open).withColumn("batch", F.lit(batch_id).cast("long"))
+        held.drop("spaced").write.mode("overwrite").parquet(f"{output}/open/{batch_id % 2}")
+
+    writer = stream.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def kept_requests(spark: SparkSession, output: str) -> DataFrame:
+    """All requests read so far without retries: those already closed, and the open ones as they stand."""
+    columns = schemas.SCORING_REQUESTS.names
+    if not path_exists(spark, f"{output}/open"):
+        return spark.createDataFrame([], schemas.SCORING_REQUESTS)
+    held = spark.read.schema(_OPEN_ROWS).option("recursiveFileLookup", True).parquet(f"{output}/open")
+    held = held.join(held.agg(F.max("batch").alias("batch")), "batch", "left_semi")
+    still_open = mark_spaced(held).where("spaced and not logged").select(*columns)
+    return spark.read.schema(schemas.SCORING_REQUESTS).parquet(f"{output}/kept").select(*columns).unionByName(still_open)
+
+
 def count_windows(requests: DataFrame) -> DataFrame:
     """Requests and POSTs per route and five-minute window, without late rows."""
     on_time = requests.where(

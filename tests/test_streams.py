@@ -1,7 +1,9 @@
 """Streams end where batch jobs end, whatever the batch sizes and restarts."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barforge import catalog, schemas
@@ -71,8 +73,6 @@ def test_rate_windows_equal_batch_counts(spark, sf001):
 
 
 def test_dedup_keeps_spaced_retries(spark, tmp_path):
-    import datetime as dt
-
     t0 = dt.datetime(2024, 3, 1, 12, 0, 0)
     minutes = [0, 3, 9, 10, 12, 25, 25]
     rows = [(7, t0 + dt.timedelta(minutes=m), None, "/", "GET", None, None) for m in minutes]
@@ -81,7 +81,7 @@ def test_dedup_keeps_spaced_retries(spark, tmp_path):
     spark.createDataFrame(rows, schemas.SCORING_REQUESTS).coalesce(1).write.parquet(str(src))
     query = stream_requests.start_dedup_stream(spark, str(src), str(tmp_path / "out"), str(tmp_path / "cp"))
     query.awaitTermination()
-    kept = spark.read.schema(schemas.SCORING_REQUESTS).parquet(str(tmp_path / "out")).collect()
+    kept = stream_requests.kept_requests(spark, str(tmp_path / "out")).collect()
     got = sorted((r["request_id"], r["received_at"]) for r in kept)
     want = sorted([(7, t0), (7, t0 + dt.timedelta(minutes=10)), (7, t0 + dt.timedelta(minutes=25)), (8, t0)])
     assert got == want
@@ -115,8 +115,6 @@ def test_scoring_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
 
 
 def test_dedup_stream_matches_rule_on_the_log(spark, sf001):
-    import datetime as dt
-
     rows = LandingTables(spark, sf001).scoring_requests().select("request_id", "received_at").collect()
     by_id = {}
     for r in rows:
@@ -148,3 +146,39 @@ def test_delivered_batches_complete_the_quarantine(spark, sf001, tmp_path):
         etl.deliver_batch(spark, lines, files.where(F.col("file_id") % 2 == part), wh)
     whole = diagnose_lines(lines, files).where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
     assert _rows(etl.read_quarantine(spark, wh)) == _rows(whole)
+
+
+@pytest.mark.parametrize("hours", [None, 30])
+def test_dedup_stream_takes_requests_in_any_order(spark, tmp_path, hours):
+    # Invented retries: 40 ids, each received every few minutes over one day.
+    start = dt.datetime(2024, 3, 1)
+    times = [(i, start + dt.timedelta(minutes=(i * 37 + k * (3 + i % 9)) % 1440)) for i in range(40) for k in range(30)]
+    source, out, checkpoint = (str(tmp_path / name) for name in ("requests", "out", "checkpoint"))
+    rows = [(i, t, None, "/", "GET", None, None) for i, t in times]
+    # The last file is from two days later, so that it closes all others.
+    rows_later = [(i, t + dt.timedelta(days=2), None, "/", "GET", None, None) for i, t in times[:50]]
+    delay = dt.timedelta(hours=hours) if hours else None
+    for part in (rows[::3], rows[1::3], rows[2::3], rows_later):
+        spark.createDataFrame(part, schemas.SCORING_REQUESTS).coalesce(1).write.mode("append").parquet(source)
+        # Each run resumes from the checkpoint.
+        stream_requests.start_dedup_stream(spark, source, out, checkpoint, max_delay=delay).awaitTermination()
+    want, last = [], {}
+    for i, t in sorted({(r[0], r[1]) for r in rows + rows_later}):
+        if i not in last or t >= last[i] + dt.timedelta(minutes=10):
+            want.append((i, t))
+            last[i] = t
+    got = [(r["request_id"], r["received_at"]) for r in stream_requests.kept_requests(spark, out).collect()]
+    assert sorted(got) == want
+    closed = spark.read.schema(schemas.SCORING_REQUESTS).parquet(f"{out}/kept").count()
+    assert closed > 0 if hours else closed == 0
+
+
+def test_lines_that_land_after_their_listing_are_ingested(spark, sf001, tmp_path):
+    t = LandingTables(spark, sf001)
+    files, lines = t.landed_files().where("file_id % 4 = 0"), t.price_lines()
+    wh, checkpoint = etl.Warehouse(str(tmp_path / "wh")), str(tmp_path / "checkpoint")
+    _stage_listing(spark, files, str(tmp_path / "listing"), "a", 1)
+    for landed in (lines.where("file_id % 8 = 0"), lines):
+        deliveries.ingest_stream(spark, str(tmp_path / "listing"), landed, wh, checkpoint)
+    whole = diagnose_lines(lines, files).select(*schemas.CURRENT_COLUMNS)
+    assert _rows(etl.read_bronze(spark, wh)) == _rows(whole)
