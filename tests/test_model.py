@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barforge import catalog
 from barforge.operators.forest import error_measures, metrics_line, stable_layout
+from barforge.plans import training
 
 
 def test_error_measures(spark):
@@ -132,3 +133,11 @@ def test_undated_bars_of_one_ticker_spread_over_partitions(spark):
     )
     sizes = [len(part) for part in stable_layout(rows, 4).rdd.glom().collect()]
     assert sum(sizes) == 200 and max(sizes) < 100
+
+
+def test_training_takes_locations(spark, sf001, tmp_path):
+    gold = catalog.built_warehouse(spark, sf001).gold
+    pairs = training.train_volume_model(spark, gold, str(tmp_path / "model"), str(tmp_path / "logs"))
+    assert pairs.count() > 0
+    assert training.model_exists(spark, str(tmp_path / "model"))
+    assert (tmp_path / "logs" / "error_logs.txt").exists() and (tmp_path / "logs" / "test_predictions").exists()
