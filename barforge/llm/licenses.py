@@ -70,26 +70,25 @@ def match_lines(lines: DataFrame, notices: DataFrame, threshold: float = 0.6) ->
     return best.select("line", F.col("best.license").alias("license"), (-F.col("best.s")).alias("similarity"))
 
 
-def scan_licenses(
-    files: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text"
-) -> DataFrame:
-    """One row per file: id, path, ``license``, ``similarity``, ``origin`` and ``origin_path``.
+def own_licenses(files: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
+    """One row per file: ``_id``, ``_path`` and ``own``, the closest notice in its whole text, or null.
 
-    ``origin`` is ``own`` for a notice in the file, ``inherited`` for that of the
-    nearest directory above with a license file, else null.  All lines of the whole
-    text count; the closest notice wins.  A null path or text has no directory or
-    notice.  Ids must be unique; repeated rows come back repeated with one result.
+    ``own`` has the fields ``s``, the negative similarity, and ``license``.
     """
     notices = notices if notices is not None else notice_table(files.sparkSession)
-    directory = F.regexp_extract(F.coalesce("_path", F.lit("")), r"^(.*)/[^/]*$", 1)
     speaking = F.filter(F.split(text_col, "\n"), lambda line: line.rlike(SIGNALS))
     files = files.select(F.col(id_col).alias("_id"), F.col(path_col).alias("_path"), speaking.alias("_lines"))
     files = stored(files, "license-lines")
     lines = files.where(F.size("_lines") > 0).select("_id", F.explode("_lines").alias("line"))
     own = lines.join(match_lines(lines, notices), "line").groupBy("_id")
     own = own.agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("own"))
-    files = files.drop("_lines").withColumn("_dir", directory).join(own, "_id", "left")
+    return files.drop("_lines").join(own, "_id", "left")
 
+
+def inherit_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path") -> DataFrame:
+    """Files as ``own_licenses`` gives them, those without a notice with that of the nearest license file above."""
+    directory = F.regexp_extract(F.coalesce("_path", F.lit("")), r"^(.*)/[^/]*$", 1)
+    files = files.withColumn("_dir", directory)
     name = F.lower(F.regexp_extract("_path", r"([^/.]*)[^/]*$", 1))
     covering = files.where(name.isin(LICENSE_FILES) & F.col("own").isNotNull()).groupBy("_dir").agg(F.min(F.struct("_path", "own")).alias("cover"))
     parts = F.split("_dir", "/")
@@ -106,3 +105,16 @@ def scan_licenses(
         F.when(F.col("own").isNotNull(), "own").when(F.col("cover").isNotNull(), "inherited").alias("origin"),
         F.when(F.col("own").isNotNull(), F.col("_path")).otherwise(F.col("cover._path")).alias("origin_path"),
     )
+
+
+def scan_licenses(
+    files: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text"
+) -> DataFrame:
+    """One row per file: id, path, ``license``, ``similarity``, ``origin`` and ``origin_path``.
+
+    ``origin`` is ``own`` for a notice in the file, ``inherited`` for that of the
+    nearest directory above with a license file, else null.  All lines of the whole
+    text count; the closest notice wins.  A null path or text has no directory or
+    notice.  Ids must be unique; repeated rows come back repeated with one result.
+    """
+    return inherit_licenses(own_licenses(files, notices, id_col, path_col, text_col), id_col, path_col)
