@@ -104,6 +104,42 @@ def test_licenses_inherit_from_nearest_directory(spark):
     assert got[5] == got[6] == (None, None)
 
 
+def test_license_wording_apart_from_the_templates(spark):
+    """The names and files are made up; the licenses are worded as usual."""
+    texts = dict(licenses.license_texts())
+    mit = "Copyright (c) 2020 Jane Doe\n\n" + texts["MIT"]
+    bsd = "Copyright 2019, The Example Authors. All rights reserved.\n\n" + texts["BSD-3-Clause"].partition("reserved.")[2].replace("REGENTS", "COPYRIGHT HOLDERS")
+    gpl = """# example.py - adds numbers
+# Copyright (C) 2011  Jane Doe
+#
+# This file is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+
+def add(a, b):
+    return a + b
+"""
+    cases = [
+        ("MIT", "// SPDX-License-Identifier: MIT\ncode"),
+        ("Apache-2.0 OR MIT", "/* SPDX-License-Identifier: Apache-2.0 OR MIT */\ncode"),
+        ("BSD-3-Clause", "BSD 3-Clause License"),
+        ("Proprietary", "Copyright (c) 2020, Jane Doe. All rights reserved."),
+        ("GPL-1.0-or-later", "GNU GENERAL PUBLIC LICENSE"),
+        ("GPL-3.0", gpl),
+        ("MIT", mit),
+        ("MIT", "A tool that adds numbers.\n\nUse it well.\n\n" + mit),
+        ("MIT", "/*\n" + "\n".join(" * " + line for line in mit.split("\n")) + "\n */\nint main() { return 0; }\n" * 40),
+        ("BSD-3-Clause", bsd),
+        ("GPL-2.0", texts["GPL-2.0"].replace("\n", "\r\n")),
+        ("AGPL-3.0", texts["AGPL-3.0"]),
+        (None, "The driver has a licence. Copyright law is a wide field, and the public domain is wider."),
+    ]
+    files = spark.createDataFrame([(i, f"{i}/x", text) for i, (_, text) in enumerate(cases)], "doc_id long, path string, text string")
+    got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(files).collect()}
+    assert [got[i] for i in range(len(cases))] == [license for license, _ in cases]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: ordinary ones, and rejected ones that shout or hold a word that stands for abuse."""
