@@ -1,28 +1,31 @@
 """Main text of web pages by wrapper inference.
 
-The pages of a host are aligned one after another into a union-free expression:
-elements that repeat become repeated groups, elements that some pages lack become
-optional, and text that differs becomes a slot.  A page is then read along its
-host's wrapper, which tells template text from the page's own.
+The pages of a host are compared element by element: a text that most pages have
+at the same place is fixed text of the host's template, any other fills a slot.
+A page is then read without the template's text.  Element names and class words
+help to tell the article from menus, adverts and comments.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.stored import stored
+
 #: A text is taken for part of the template only if this many pages agree on it.
 LEAST_PAGES = 5
 #: Longer texts are never template text.
 TEMPLATE_CHARS = 300
+#: Templates of up to this many texts in all are broadcast.
+BROADCAST_TEXTS = 1_000_000
 #: Elements nested deeper are attached to this level.
 MAX_DEPTH = 60
 
@@ -47,7 +50,7 @@ CLOSES = {name: {name} for name in ("p", "li", "tr", "option")} | {name: {"td",
 BLOCKS = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 #: Elements that are never part of an article.
-OTHER_ELEMENTS = set("head nav footer aside form button select input dialog menu object embed canvas audio video".split())
+OTHER_ELEMENTS = set("head nav footer aside button select input dialog menu object embed canvas audio video".split())
 #: Words in a class, id or role that mark the same.
 OTHER_WORDS = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|masthead|footer|contentinfo|sidebar|complementary|aside|ads?|adverts?|advertisement"
@@ -60,188 +63,131 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
-    """An element with its marks (class, id and role) and its children: nodes and texts."""
+    """An element: its marks (class, id and role), the hash of its place in the page, and the slot text in it."""
+
+    __slots__ = ("inside", "marks", "name", "other", "parent", "place", "slots", "titles")
+
+    def __init__(self, name: str, marks: str = "", key: str = "", parent: Node | None = None):
+        self.name, self.marks, self.parent, self.slots = name, marks, parent, 0
+        self.other = self.inside = self.titles = False
+        self.place = _hash(parent.place if parent else b"", f"{name} {key}")
+
 
-    __slots__ = ("children", "marks", "name")
+def _hash(place: bytes, text: str) -> bytes:
+    return blake2b(place + text.encode("utf-8", "replace"), digest_size=8).digest()
 
-    def __init__(self, name: str, marks: str = ""):
-        self.name, self.marks, self.children = name, marks, []
 
+def _marks(attributes: str) -> tuple[str, str]:
+    """All marks of an element, and those that tell its place."""
+    marks, shared = [], []
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
+            marks.append("hidden")
+        elif name not in ("style", "aria-hidden"):
+            marks += value.split()
+            shared += value.split()
+    return " ".join(marks), " ".join(shared)
+
+
+def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
+    """The block elements, parents first, and the lines of text with their elements, both in page order.
+
+    Inline markup and raw-text elements vanish.
+    """
+    stack = [Node("")]
+    nodes, lines, text = stack[:], [], []
+    opened: Counter[str] = Counter()
+
+    def end_line() -> None:
+        line = " ".join(html.unescape("".join(text)).split())
+        text.clear()
+        if line:
+            lines.append((stack[-1], line))
 
-def parse(page: str) -> Node:
-    """The page as a tree of block elements; inline markup and raw-text elements vanish."""
-    root = Node("")
-    stack = [root]
     for token in _TOKEN.finditer(page):
-        text = token["text"]
-        if text is not None:
-            stack[-1].children.append(text)
+        if token["text"] is not None:
+            text.append(token["text"])
             continue
         name = (token["name"] or "").lower()
-        if not name:
-            continue
         if name == "br":
-            stack[-1].children.append(" ")
-        elif name in INLINE:
+            text.append(" ")
+        elif not name or name in INLINE:
             continue
         elif token["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].name == name:
-                    del stack[depth:]
-                    break
+            if opened[name]:
+                end_line()
+                while (last := stack.pop().name) != name:
+                    opened[last] -= 1
+                opened[name] -= 1
         else:
+            end_line()
             closes = CLOSES.get(name, ()) if name not in BLOCKS or name == "p" else {"p"}
             if stack[-1].name in closes:
-                stack.pop()
-            marks = ""
-            if token["attributes"]:
-                found = ((k.lower(), v.strip("\"'").lower()) for k, v in _ATTRIBUTE.findall(token["attributes"]))
-                marks = " ".join(
-                    "hidden" if k == "hidden" or (k == "aria-hidden" and v == "true") or (k == "style" and re.search(r"display\s*:\s*none", v)) else v
-                    for k, v in found
-                    if k != "style" or "none" in v
-                )
-                marks = " ".join(marks.split())
-            node = Node(name, marks)
-            stack[-1].children.append(node)
+                opened[stack.pop().name] -= 1
+            node = Node(name, *_marks(token["attributes"] or ""), stack[-1])
+            nodes.append(node)
             if name not in VOID and len(stack) < MAX_DEPTH:
                 stack.append(node)
-    return root
+                opened[name] += 1
+    end_line()
+    return nodes, lines
 
 
-def _clean(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+def _number(place: bytes, line: str = "") -> int:
+    return int.from_bytes(_hash(place, line), "big", signed=True)
 
 
-def expression(node: Node) -> list:
-    """A page's own expression: texts, and [mark, element, contents] with repeats folded.
+def main_text(page: str, template: set[int] | frozenset[int] = frozenset()) -> str:
+    """The article's blocks in page order, one on each line, without the template's text.
 
-    Marks are 1, + (repeated), ? (optional) and * (both).  None stands for a slot.
+    Without an article or main element, all slots count that are not marked as
+    something else.
     """
-    parts: list = []
-    text = ""
-    for child in [*node.children, None]:
-        if isinstance(child, str):
-            text += child
-            continue
-        text = _clean(text)
-        if text:
-            parts.append(text if len(text) <= TEMPLATE_CHARS else None)
-            text = ""
-        if child is not None:
-            element = ["1", f"{child.name} {child.marks}", expression(child)]
-            if parts and isinstance(parts[-1], list) and parts[-1][1] == element[1]:
-                parts[-1] = ["+", element[1], align(parts[-1][2], element[2])]
-            else:
-                parts.append(element)
-    return parts
-
-
-_MARKS = {frozenset("1"): "1", frozenset("1+"): "+", frozenset("1?"): "?", frozenset("+"): "+", frozenset("?"): "?"}
-
-
-def _either(a: str, b: str) -> str:
-    return _MARKS.get(frozenset((a, b)), "*")
-
-
-def align(a: list, b: list) -> list:
-    """One expression that both match: differing texts become slots, lone elements optional."""
-    key_a, key_b = ([p[1] if isinstance(p, list) else None for p in side] for side in (a, b))
-    if key_a == key_b:
-        return [_join(x, y) for x, y in zip(a, b)]
-    out: list = []
-    for same, i, i_end, j, j_end in SequenceMatcher(None, key_a, key_b, autojunk=False).get_opcodes():
-        if same == "equal":
-            out += [_join(x, y) for x, y in zip(a[i:i_end], b[j:j_end])]
-        else:
-            out += [[_either(p[0], "?"), *p[1:]] if isinstance(p, list) else None for p in a[i:i_end] + b[j:j_end]]
-    return out
+    nodes, lines = parse(page)
+    for node in nodes[1:]:
+        node.other = node.parent.other or node.name in OTHER_ELEMENTS
+    lines = [(n, line) for n, line in lines if not n.other and (len(line) > TEMPLATE_CHARS or _number(n.place, line) not in template)]
 
+    for node in nodes[1:]:
+        marked = node.name == "form" or (node.name not in ("html", "body") and OTHER_WORDS.search(node.marks))
+        node.other = node.other or node.parent.other or bool(marked)
+    wanted = next((name for name in ("article", "main") if any(n.name == name and not n.other for n in nodes)), None)
 
-def _join(x, y):
-    if isinstance(x, list):
-        return [_either(x[0], y[0]), x[1], align(x[2], y[2])]
-    return x if x == y else None
+    for node in nodes[1:]:
+        up = node.parent
+        node.inside = up.inside or (node.name == wanted and not node.other)
+        heads = (node.name == "header" or bool(HEADER_WORDS.search(node.marks)))
+        node.other = node.other or (heads and not node.inside)
+        node.titles = (up.titles or heads) and node.name not in HEADINGS
+    return "\n".join(line for n, line in lines if not n.other and not n.titles and (n.inside or wanted is None))
 
 
-def main_text(root: Node, wrapper: list | None) -> str:
-    """The article's blocks in page order, one on each line.
+def infer_templates(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
+    """(host, template): the hashes of the texts, with their places, that a host's pages share.
 
-    Without an article or main element, everything that is neither marked as
-    something else nor template text of the host counts.
-    """
-    mains = {n for n in ("article", "main") if _find(root, n)}
-    wanted = "article" if "article" in mains else "main" if mains else None
-    blocks: list[str] = []
-
-    def read(node: Node, inside: bool, only_headings: bool, known: list | None) -> None:
-        text = ""
-        texts = {p for p in known or [] if isinstance(p, str)}
-        elements = {p[1]: p[2] for p in known or [] if isinstance(p, list)}
-
-        def end_block() -> None:
-            nonlocal text
-            line = _clean(text)
-            text = ""
-            if line and inside and not only_headings and (wanted or line not in texts):
-                blocks.append(line)
-
-        for child in node.children:
-            if isinstance(child, str):
-                text += child
-                continue
-            end_block()
-            if child.name in OTHER_ELEMENTS or OTHER_WORDS.search(child.marks):
-                if child.name not in ("html", "body", wanted) or (child.name == wanted and OTHER_WORDS.search(child.marks)):
-                    continue
-            within = inside or child.name == wanted
-            heads = child.name == "header" or bool(HEADER_WORDS.search(child.marks))
-            if heads and not (wanted and within):
-                continue
-            read(child, within, (only_headings or heads) and child.name not in HEADINGS, elements.get(f"{child.name} {child.marks}"))
-        end_block()
-
-    read(root, wanted is None, False, wrapper)
-    return "\n".join(blocks)
-
-
-def _find(node: Node, name: str) -> bool:
-    """Whether the tree has such an element that is not marked as something else."""
-    return any(
-        not isinstance(c, str)
-        and not (c.name in OTHER_ELEMENTS or (c.name not in ("html", "body") and OTHER_WORDS.search(c.marks)))
-        and (c.name == name or _find(c, name))
-        for c in node.children
-    )
-
-
-def infer_wrappers(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
-    """(host, wrapper, pages): every host's expression as JSON.
-
-    Each task aligns the pages it reads, host by host, so only one expression per
-    task and host is shuffled, however many pages a host has.
+    At least LEAST_PAGES pages must agree.  Copies of a page count once.  Only counts of hashes are shuffled.
     """
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, tuple[list, int]] = {}
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows: list[tuple] = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = expression(parse(page.as_py() or ""))
-                known, n = found.get(host, (own, 0))
-                found[host] = (align(known, own) if n else own, n + 1)
-        rows = [(host, json.dumps(w), n) for host, (w, n) in found.items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(("host", "wrapper", "pages"), r)) for r in rows], schema=schema)
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = None
-        for text in sorted(set(rows["wrapper"])):
-            wrapper = json.loads(text) if wrapper is None else align(wrapper, json.loads(text))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(wrapper)], "pages": [rows["pages"].sum()]})
-
-    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("pages", pa.int64())])
-    kinds = "host string, wrapper string, pages long"
-    parts = pages.select(host_col, html_col).mapInArrow(partial, kinds)
-    return parts.groupBy("host").applyInPandas(merge, kinds)
+                page = page.as_py() or ""
+                copy = _number(b"", page)
+                _, lines = parse(page)
+                found = {(_number(n.place), None) for n, _ in lines}
+                found |= {(_number(n.place), _number(n.place, line)) for n, line in lines if len(line) <= TEMPLATE_CHARS}
+                rows += [(host, copy, place, text) for place, text in found]
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    schema = pa.schema([("host", pa.string()), ("copy", pa.int64()), ("place", pa.int64()), ("text", pa.int64())])
+    found = pages.select(host_col, html_col).mapInArrow(texts, "host string, copy long, place long, text long")
+    counts = found.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counts = stored(counts, "template-texts")
+    shared = counts.where("text is not null")
+    return shared.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -253,22 +199,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[^/]*//([^/?#]*)", 1))
     pages = pages.select(id_col, F.col(url_col), F.col(html_col), host.alias("_host"))
-    wrappers = infer_wrappers(pages, "_host", html_col).withColumnRenamed("host", "_host")
+    templates = stored(infer_templates(pages, "_host", html_col).withColumnRenamed("host", "_host"), "templates")
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_TEXTS:
+        templates = F.broadcast(templates)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list] = {}
         for batch in batches:
-            texts = []
-            for page, wrapper, n in zip(batch.column(2), batch.column(3), batch.column(4)):
-                wrapper = wrapper.as_py()
-                if wrapper is not None and wrapper not in known:
-                    if len(known) > 1000:
-                        known.clear()
-                    known[wrapper] = json.loads(wrapper)
-                use = known[wrapper] if wrapper is not None and n.as_py() >= LEAST_PAGES else None
-                texts.append(main_text(parse(page.as_py() or ""), use))
+            texts = [main_text(page.as_py() or "", frozenset(known.as_py() or ())) for page, known in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, url_col, "text"])
 
-    joined = pages.join(wrappers, "_host", "left").select(id_col, url_col, html_col, "wrapper", "pages")
+    joined = pages.join(templates, "_host", "left").select(id_col, url_col, html_col, "template")
     kind = pages.schema[id_col].dataType.simpleString()
     return joined.mapInArrow(read, f"`{id_col}` {kind}, `{url_col}` string, text string")

@@ -89,6 +89,24 @@ def test_main_text(spark):
     assert got == {1: f"{html.unescape('A &amp; B')}\nOne two three\nFour", 2: "Head\ntext\nmore", 3: "", 4: ""}
 
 
+@pytest.fixture(scope="module")
+def host_texts(spark):
+    """Invented pages of three hosts: with articles, without, and with an id of its own on every page."""
+    notice = "<p>Tell your friends about us.</p>"
+    rows = []
+    for i in range(12):
+        quote = "<blockquote>Only here.</blockquote>" if i == 3 else ""
+        rows.append((i, "http://a.example/", f"<article><h1>Title {i}</h1><p>Text {i}</p>{notice}</article>"))
+        rows.append((100 + i, "http://b.example/", f"<div><h2>Title {i}</h2><p>Text {i}</p>{quote}</div><div><p>Made with care.</p></div>"))
+        rows.append((200 + i, "http://c.example/", f"<div id='post-{i}' class='post post-{i}'><p>Text {i}</p>{notice}</div>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+
+
+def test_template_text_within_articles_is_left_out(host_texts):
+    assert all(host_texts[i] == f"Title {i}\nText {i}" for i in range(12))
+
+
 def test_licenses_inherit_from_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
