@@ -166,7 +166,8 @@ def main_text(page: str, template: set[int] | frozenset[int] = frozenset()) -> s
 def infer_templates(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
     """(host, template): the hashes of the texts, with their places, that a host's pages share.
 
-    At least LEAST_PAGES pages must agree.  Copies of a page count once.  Only counts of hashes are shuffled.
+    At least LEAST_PAGES pages, and most of the pages that have text at the place,
+    must agree.  Copies of a page count once.  Only counts of hashes are shuffled.
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +187,8 @@ def infer_templates(pages: DataFrame, host_col: str, html_col: str) -> DataFrame
     found = pages.select(host_col, html_col).mapInArrow(texts, "host string, copy long, place long, text long")
     counts = found.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     counts = stored(counts, "template-texts")
-    shared = counts.where("text is not null")
+    having = counts.where("text is null").select("host", "place", F.col("n").alias("having"))
+    shared = counts.where("text is not null").join(having, ["host", "place"]).where("2 * n > having")
     return shared.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 

@@ -107,6 +107,10 @@ def test_template_text_within_articles_is_left_out(host_texts):
     assert all(host_texts[i] == f"Title {i}\nText {i}" for i in range(12))
 
 
+def test_text_of_one_page_is_no_template_text(host_texts):
+    assert host_texts[103].split("\n")[:3] == ["Title 3", "Text 3", "Only here."]
+
+
 def test_licenses_inherit_from_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
