@@ -142,27 +142,52 @@ def main_text(page: str, template: set[int] | frozenset[int] = frozenset()) -> s
     """The article's blocks in page order, one on each line, without the template's text.
 
     Without an article or main element, all slots count that are not marked as
-    something else.
+    something else.  A mark does not hold for an element with most of the page's
+    slot text.
     """
     nodes, lines = parse(page)
     for node in nodes[1:]:
         node.other = node.parent.other or node.name in OTHER_ELEMENTS
     lines = [(n, line) for n, line in lines if not n.other and (len(line) > TEMPLATE_CHARS or _number(n.place, line) not in template)]
+    for node, line in lines:
+        node.slots += len(line)
+    for node in reversed(nodes[1:]):
+        node.parent.slots += node.slots
+    most = nodes[0].slots / 2
 
+    articles = [n for n in nodes if n.name == "article" and not n.other]
     for node in nodes[1:]:
         marked = node.name == "form" or (node.name not in ("html", "body") and OTHER_WORDS.search(node.marks))
-        node.other = node.other or node.parent.other or bool(marked)
+        node.other = node.other or node.parent.other or bool(marked and node.slots <= most)
     wanted = next((name for name in ("article", "main") if any(n.name == name and not n.other for n in nodes)), None)
+    if wanted is None and len(articles) == 1:
+        wanted = "article"
+        _unmark(nodes, articles[0])
 
     for node in nodes[1:]:
         up = node.parent
         node.inside = up.inside or (node.name == wanted and not node.other)
-        heads = (node.name == "header" or bool(HEADER_WORDS.search(node.marks)))
+        heads = (node.name == "header" or bool(HEADER_WORDS.search(node.marks))) and (node.slots <= most or (node.name == "header" and node.inside))
         node.other = node.other or (heads and not node.inside)
         node.titles = (up.titles or heads) and node.name not in HEADINGS
     return "\n".join(line for n, line in lines if not n.other and not n.titles and (n.inside or wanted is None))
 
 
+def _unmark(nodes: list[Node], article: Node) -> None:
+    """Takes back the marks of the article and the elements around it, and what its contents had from them."""
+    above, node = {article}, article
+    while node := node.parent:
+        above.add(node)
+    within = {article}
+    for node in nodes[1:]:
+        if node in above:
+            node.other = False
+        elif node.parent in within:
+            within.add(node)
+            marked = node.name in OTHER_ELEMENTS or node.name == "form" or OTHER_WORDS.search(node.marks)
+            node.other = node.parent.other or bool(marked)
+
+
 def infer_templates(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
     """(host, template): the hashes of the texts, with their places, that a host's pages share.
 

@@ -111,6 +111,21 @@ def test_text_of_one_page_is_no_template_text(host_texts):
     assert host_texts[103].split("\n")[:3] == ["Title 3", "Text 3", "Only here."]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{}</article><div class=sidebar>x</div></div>",
+        "<div class=no-sidebar><article>{}</article></div>",
+        "<body><form><nav>menu</nav><article>{}</article></form>",
+        "<article class='category-search comments-open'>{}<div class=share>x</div></article>",
+        "<div class=no-sidebar><article>{}</article></div><div>" + "long text beside it " * 20 + "</div>",
+        "<div class='page has-header header'><div>{}</div></div><div class=ad>x</div>",
+    ],
+)
+def test_marks_around_the_article_do_not_drop_it(page):
+    assert html_text.main_text(page.format("<h1>Title</h1><p>The text itself.</p>")) == "Title\nThe text itself."
+
+
 def test_licenses_inherit_from_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
