@@ -26,8 +26,6 @@ LEAST_PAGES = 5
 TEMPLATE_CHARS = 300
 #: Templates of up to this many texts in all are broadcast.
 BROADCAST_TEXTS = 1_000_000
-#: Elements nested deeper are attached to this level.
-MAX_DEPTH = 60
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -127,7 +125,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
                 opened[stack.pop().name] -= 1
             node = Node(name, *_marks(token["attributes"] or ""), stack[-1])
             nodes.append(node)
-            if name not in VOID and len(stack) < MAX_DEPTH:
+            if name not in VOID:
                 stack.append(node)
                 opened[name] += 1
     end_line()

@@ -126,6 +126,11 @@ def test_marks_around_the_article_do_not_drop_it(page):
     assert html_text.main_text(page.format("<h1>Title</h1><p>The text itself.</p>")) == "Title\nThe text itself."
 
 
+def test_deep_pages_are_read_whole():
+    deep = "<div>" * 5000 + "deep<nav>menu</nav>" + "</div>" * 5000
+    assert html_text.main_text(f"<div><article><p>One</p>{deep}<p>Two</p></article></div><p>x</p>") == "One\ndeep\nTwo"
+
+
 def test_licenses_inherit_from_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
