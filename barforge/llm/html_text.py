@@ -76,7 +76,7 @@ def _hash(place: bytes, text: str) -> bytes:
 
 
 def _marks(attributes: str) -> tuple[str, str]:
-    """All marks of an element, and those that tell its place."""
+    """All marks of an element, and those that other pages share: no ids, no words with digits."""
     marks, shared = [], []
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
@@ -84,7 +84,8 @@ def _marks(attributes: str) -> tuple[str, str]:
             marks.append("hidden")
         elif name not in ("style", "aria-hidden"):
             marks += value.split()
-            shared += value.split()
+            if name != "id":
+                shared += [word for word in value.split() if not re.search(r"\d", word)]
     return " ".join(marks), " ".join(shared)
 
 

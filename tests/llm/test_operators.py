@@ -111,6 +111,10 @@ def test_text_of_one_page_is_no_template_text(host_texts):
     assert host_texts[103].split("\n")[:3] == ["Title 3", "Text 3", "Only here."]
 
 
+def test_ids_of_single_pages_do_not_hide_the_template(host_texts):
+    assert all(host_texts[200 + i] == f"Text {i}" for i in range(12))
+
+
 @pytest.mark.parametrize(
     "page",
     [
