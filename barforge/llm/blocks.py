@@ -79,14 +79,19 @@ def prefix_hashes(data: np.ndarray, width: int, values: np.ndarray = BYTE_VALUES
     return mix((sums[width:] - sums[:-width]) * _power_table(_INVERSE, len(data))[: len(data) - width + 1])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words in order, words of each text).  ``lower`` folds A-Z to a-z first."""
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first byte of every word; no word crosses two texts."""
     in_word = ~IS_SPACE[data]
     begins = in_word.copy()
     begins[1:] &= ~in_word[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[first] = in_word[first]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words in order, words of each text).  ``lower`` folds A-Z to a-z first."""
+    starts = word_starts(data, offsets)
     counts = np.diff(np.searchsorted(starts, offsets))
     return segment_hashes(data, starts, _LOWER_WORD_VALUES if lower else _WORD_VALUES), counts
 

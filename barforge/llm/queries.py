@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import embedding_dedup, html_text, importance, jaccard_join, mixing, packing, passage_dedup, quality_rules, sharding
+from barforge.llm import (
+    centroid_clusters,
+    embedding_dedup,
+    html_text,
+    importance,
+    jaccard_join,
+    mixing,
+    packing,
+    passage_dedup,
+    quality_rules,
+    sharding,
+    warc,
+)
 from barforge.sources.tables import table_path
 
 #: Id that ends every text in packed sequences.
@@ -77,3 +89,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     shards = sharding.shard_by_size(_table(spark, folder, "documents"), SHARDS)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after five moves of 40 centroids, with the inertia and a digest of the centroid."""
+    assigned, clusters = centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    total = clusters.agg(F.sum("inertia").alias("inertia"))
+    described = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    )
+    named = assigned.join(F.broadcast(described), "cluster").join(F.broadcast(total))
+    return named.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload size and digest of every page, and which page it repeats, read back from WARC archives."""
+    read = warc.archive_pages(_table(spark, folder, "pages"))
+    page_id, refers_to = (F.col(c).cast("long").alias(n) for c, n in (("record", "page_id"), ("refers_to", "refers_to")))
+    return read.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)

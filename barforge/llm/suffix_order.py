@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def suffix_order(text: bytes) -> list[int]:
-    """Start positions of all suffixes of ``text`` in lexicographic order, in linear time.
 
-    Suffixes are grouped by a common prefix, at first one byte.  Groups are taken
-    from the highest down.  Every member points to the nearest earlier suffix of a
-    lower group; that suffix's prefix is continued by the member's, so it moves up
-    within its own group, and further up the more members point to it.  In the end
-    each group shares its longest Lyndon prefix, and its order is that of the
-    suffixes that follow this prefix, which are smaller and thus known by then.
+def lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[int]]:
+    """(group, length of the longest Lyndon prefix) of every suffix of ``text``, in linear time.
+
+    Suffixes with the same longest Lyndon prefix have the same group, and groups are
+    numbered in the order of these prefixes.  Suffixes are grouped by a common prefix,
+    at first one symbol.  Groups are taken from the highest down.  Every member points to the
+    nearest earlier suffix of a lower group; that suffix's prefix is continued by the
+    member's, so it moves up within its own group, and further up the more members
+    point to it.
     """
     n = len(text)
     # A group is a range of places in the result, known by its first place.  Its list
@@ -19,20 +21,21 @@ def suffix_order(text: bytes) -> list[int]:
     members: list[list[int]] = [[]] * n
     size = [0] * n
     first_of = [0] * n  # last place -> first place
-    by_byte: dict[int, list[int]] = {}
-    for i, byte in enumerate(text):
-        by_byte.setdefault(byte, []).append(i)
+    by_symbol: dict[int, list[int]] = {}
+    for i, symbol in enumerate(text):
+        by_symbol.setdefault(symbol, []).append(i)
     group = [0] * n
     place = 0
-    for byte in sorted(by_byte):
-        members[place] = by_byte[byte]
-        for i in by_byte[byte]:
+    for symbol in sorted(by_symbol):
+        members[place] = by_symbol[symbol]
+        for i in by_symbol[symbol]:
             group[i] = place
-        size[place] = len(by_byte[byte])
+        size[place] = len(by_symbol[symbol])
         first_of[place + size[place] - 1] = place
         place += size[place]
 
     lower = [-1] * n
+    length = [1] * n
     end = n - 1
     while end >= 0:
         first = first_of[end]
@@ -45,13 +48,15 @@ def suffix_order(text: bytes) -> list[int]:
             while j >= 0 and group[j] >= first:
                 j = lower[j]
             lower[i] = j
-            if j >= 0 and size[group[j]] > 1:
-                old = group[j]
-                size[old] -= 1
-                place = old + size[old]
-                first_of[place - 1] = old
-                first_of[place] = group[j] = place
-                members[place], size[place] = [j], 1
+            if j >= 0:
+                length[j] += length[i]
+                if size[group[j]] > 1:
+                    old = group[j]
+                    size[old] -= 1
+                    place = old + size[old]
+                    first_of[place - 1] = old
+                    first_of[place] = group[j] = place
+                    members[place], size[place] = [j], 1
             continue
         pointed: dict[int, int] = {}
         for i in sorted([i for i in own if group[i] == first]):
@@ -60,6 +65,7 @@ def suffix_order(text: bytes) -> list[int]:
                 j = lower[j]
             lower[i] = j
             if j >= 0:
+                length[j] += length[i]
                 pointed[j] = pointed.get(j, 0) + 1
         moves: dict[int, dict[int, list[int]]] = {}
         for j, times in pointed.items():
@@ -77,6 +83,17 @@ def suffix_order(text: bytes) -> list[int]:
                 size[old] = place - old
                 first_of[place - 1] = old
 
+    return group, length
+
+
+def suffix_order(text: bytes) -> list[int]:
+    """Start positions of all suffixes of ``text`` in lexicographic order, in linear time.
+
+    Within a group, the order is that of the suffixes that follow the common Lyndon
+    prefix, which are smaller and thus known by then.
+    """
+    n = len(text)
+    group, _ = lyndon_groups(text)
     # The suffix after a Lyndon prefix is the next one of no higher group.  Those that
     # are followed by the same suffix form a chain; they are all of different groups.
     chain = [-1] * (n + 1)
