@@ -23,7 +23,7 @@ from barforge.operators import features as feature_ops
 from barforge.operators import forest
 from barforge.operators import requests as request_ops
 from barforge.operators import upsert
-from barforge.plans import etl, training
+from barforge.plans import etl, history, training
 from barforge.session import new_run_folder, work_root
 from barforge.sources import landed
 from barforge.sources.tables import LandingTables
@@ -34,19 +34,19 @@ from barforge.streaming import requests as stream_requests
 
 #: Bumped whenever the stored layout or a stored column's meaning changes, so a
 #: warehouse built by an older version is never reused.
-WAREHOUSE_VERSION = "3"
+WAREHOUSE_VERSION = "4"
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> etl.Warehouse:
     """The shared warehouse built from what one input folder holds now.
 
-    New deliveries, and lines that arrive after their file was listed, lead to a
-    new warehouse, so no report is answered from an old one."""
+    New or corrected deliveries change the tables' files, which leads to a new
+    warehouse, so no report is answered from an old one.  Only the files' names,
+    times and sizes are read."""
     t = _tables(spark, folder)
-    files = t.landed_files().agg(
-        F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_id", "folder", "file_name", "landed_at"))
-    ).first()
-    held = f"{WAREHOUSE_VERSION}|{folder.rstrip('/')}|{tuple(files)}|{t.price_lines().count()}"
+    listed = spark.read.format("binaryFile").load([t.path("landed_files"), t.path("price_lines")])
+    files = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    held = f"{WAREHOUSE_VERSION}|{folder.rstrip('/')}|{tuple(files)}"
     key = hashlib.sha1(held.encode("utf-8")).hexdigest()[:16]
     return etl.Warehouse(f"{work_root(spark)}/warehouses/{key}")
 
@@ -155,6 +155,17 @@ def bronze_as_of(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:0
     return upsert.bars_as_of(stored_bars(spark, folder), as_of)
 
 
+def bar_version_history(spark: SparkSession, folder: str, batches: tuple[str, ...] = ("2024-07-01 00:00:00",)) -> DataFrame:
+    """Every version of every bar with its span of validity, delivered in batches that end at these moments."""
+    bars = stored_bars(spark, folder)
+    run = etl.Warehouse(new_run_folder(spark, "history-job"))
+    ends = [utc_timestamp(moment) for moment in batches]
+    for start, end in zip([None, *ends], [*ends, None]):
+        batch = bars if start is None else bars.where(F.col("landed_at") >= start)
+        history.extend_history(spark, run, batch if end is None else batch.where(F.col("landed_at") < end))
+    return history.read_history(spark, run)
+
+
 # ---------------------------------------------------------------------------
 # Features and layers
 # ---------------------------------------------------------------------------
@@ -231,6 +242,17 @@ def incremental_feature_refresh(
     return etl.deliver_batch(spark, t.price_lines(), batch, wh)
 
 
+def delivery_withdrawal(
+    spark: SparkSession, folder: str, from_time: str = "2024-08-01 00:00:00", to_time: str = "2024-09-01 00:00:00"
+) -> DataFrame:
+    """Gold after the files landed in [from_time, to_time) are taken back out of a warehouse of all deliveries."""
+    files = _tables(spark, folder).landed_files()
+    run = new_run_folder(spark, "withdrawal-job")
+    etl_raw_to_gold(spark, folder, run)
+    faulty = files.where((F.col("landed_at") >= utc_timestamp(from_time)) & (F.col("landed_at") < utc_timestamp(to_time)))
+    return etl.withdraw_files(spark, etl.Warehouse(run), faulty)
+
+
 # ---------------------------------------------------------------------------
 # Volume model
 # ---------------------------------------------------------------------------

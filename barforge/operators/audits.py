@@ -104,12 +104,6 @@ def diagnose_lines(price_lines: DataFrame, landed_files: DataFrame) -> DataFrame
     return joined.withColumn("reason", reason).drop("_nfields", "file_name", *[f"_raw{i}" for i in range(len(PRICE_COLUMNS))])
 
 
-def quarantine_lines(price_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Bars that do not parse cleanly, with the first reason that applies."""
-    diagnosed = diagnose_lines(price_lines, landed_files)
-    return diagnosed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
-
-
 def file_quality(
     price_lines: DataFrame, landed_files: DataFrame, bars: DataFrame, quarantine: DataFrame
 ) -> DataFrame:

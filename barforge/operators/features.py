@@ -155,3 +155,9 @@ SELECT parsed_date AS Date, Open, High, Low, Close, AdjClose, Volume, Symbol, Se
        vol_moving_avg, adj_close_rolling_med
 FROM ({FEATURES_SQL})
 """
+
+#: Gold without the files that landed in August 2024 (delivery_withdrawal with its default span).
+GOLD_AFTER_WITHDRAWAL_SQL = GOLD_SQL.replace(
+    "landed_files",
+    "(SELECT * FROM landed_files WHERE landed_at < TIMESTAMPTZ '2024-08-01 00:00+00' OR landed_at >= TIMESTAMPTZ '2024-09-01 00:00+00')",
+)

@@ -11,38 +11,39 @@ Layout below one warehouse root (every table is Parquet):
 * ``silver``      current bars with the two month-bounded features, one folder per class.
 * ``gold``        both classes of silver in one table, for model training.
 
-``current``, ``silver`` and ``gold`` are partitioned by SecurityName and a hash
-bucket of the ticker.  An incremental delivery rewrites only the buckets of the
-tickers it touched (dynamic partition overwrite), and the number of folders does
-not grow with the number of tickers.  Writes go through a ``rebalance`` hint so
-adaptive execution splits a hot ticker over several tasks instead of one.
+``current``, ``silver`` and ``gold`` are partitioned by SecurityName and the month of
+the bar's date.  Neither a bar's merge nor its features reach beyond its month, so a
+delivery rewrites only the months that it carries (dynamic partition overwrite), and
+the number of folders follows the calendar.  Writes go through a ``rebalance`` hint so
+adaptive execution splits a large month over several tasks.
+
+Files can be withdrawn (``withdraw_files``).  Their bars leave current, silver and gold;
+the delivery log keeps them, but its readers leave them out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
-
 from barforge.operators.audits import diagnose_lines
 from barforge.operators.features import GROUP, add_features
-from barforge.operators.upsert import current_bars
+from barforge.operators.upsert import KEY, current_bars
 from barforge.sources.landed import (
     file_tags,
     limit_files,
     require_sources,
+    strip_carriage_return,
 )
 from barforge.storage import path_exists
 
 TICKER = ["SecurityName", "Symbol"]
 
-#: Partition folders of current, silver and gold, and how many there are per class.
-BUCKET = ["SecurityName", "bucket"]
-BUCKETS = 16
+#: Partition folders of current, silver and gold; the month of undated bars is 0.
+PART = ["SecurityName", "year_month"]
 
 #: Bronze as stored: the bronze columns plus the parsed date.
 STORED_BRONZE = schemas.CURRENT
@@ -106,6 +107,14 @@ class Warehouse:
     def file_starts(self) -> str:
         return self._p("file_starts")
 
+    @property
+    def withdrawn_files(self) -> str:
+        return self._p("withdrawn_files")
+
+    @property
+    def history(self) -> str:
+        return self._p("history")
+
 
 def _partition_safe(df: DataFrame) -> DataFrame:
     """Restore values that a partition folder cannot hold: an empty ticker is
@@ -121,8 +130,16 @@ def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str])
     return _partition_safe(spark.read.schema(schema).parquet(path)).select(*columns)
 
 
+def without_withdrawn(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows`` (with file_id) that belong to no withdrawn file."""
+    if not path_exists(spark, wh.withdrawn_files):
+        return rows
+    return rows.join(spark.read.schema("file_id bigint").parquet(wh.withdrawn_files).distinct(), "file_id", "left_anti")
+
+
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_partitioned(spark, wh.bronze, STORED_BRONZE, schemas.CURRENT_COLUMNS)
+    bars = read_partitioned(spark, wh.bronze, STORED_BRONZE, schemas.CURRENT_COLUMNS)
+    return without_withdrawn(spark, wh, bars).select(*schemas.CURRENT_COLUMNS)
 
 
 def read_current(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -149,20 +166,44 @@ def _write_partitioned(df: DataFrame, path: str, mode: str, columns: list[str] =
     writer.parquet(path)
 
 
-def _bucketed(df: DataFrame) -> DataFrame:
-    """``df`` with the bucket that holds each row's ticker."""
-    return df.withColumn("bucket", F.pmod(F.xxhash64("Symbol"), F.lit(BUCKETS)).cast("int"))
+def _with_month(df: DataFrame) -> DataFrame:
+    """``df`` with the month (as yyyymm) that holds each bar."""
+    date = "parsed_date" if "parsed_date" in df.columns else "Date"
+    return df.withColumn("year_month", F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0)))
+
+
+def parts_of(df: DataFrame) -> list[tuple[str, int]]:
+    """The partitions (class, month) that hold the bars of ``df``: as many as the calendar has months."""
+    return sorted(tuple(row) for row in _with_month(df).select(*PART).distinct().collect())
 
 
-def _write_layer(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Replace a table of bars, or with ``dynamic`` only the buckets that ``df`` holds."""
-    _write_partitioned(_bucketed(df), path, "overwrite", BUCKET, dynamic)
+def read_parts(spark: SparkSession, path: str, schema, parts: list[tuple[str, int]]) -> DataFrame:
+    """All rows of some partitions of a table of bars, in the schema's columns; none if there is no table."""
+    if not path_exists(spark, path) or not parts:
+        return spark.createDataFrame([], schema)
+    wanted = F.lit(False)
+    for label in {label for label, _ in parts}:
+        months = [month for other, month in parts if other == label]
+        wanted |= (F.coalesce("SecurityName", F.lit("")) == F.lit(label)) & F.col("year_month").isin(months)
+    stored = spark.read.schema(schema).parquet(path)
+    return _partition_safe(stored.where(wanted)).select(*schema.names)
 
 
-def _in_buckets_of(spark: SparkSession, path: str, schema, tickers: DataFrame) -> DataFrame:
-    """All rows of the buckets that hold any of ``tickers``, in the schema's columns and ``bucket``."""
-    buckets = _bucketed(tickers).select(*BUCKET).distinct()
-    return _partition_safe(spark.read.schema(schema).parquet(path)).join(buckets, BUCKET, "left_semi")
+def write_layer(df: DataFrame, path: str) -> None:
+    """Replace a whole table of bars."""
+    _write_partitioned(_with_month(df), path, "overwrite", PART)
+
+
+def write_parts(df: DataFrame, path: str, parts: list[tuple[str, int]]) -> None:
+    """Replace some partitions of a table of bars by the rows of ``df``, which lie in them."""
+    _write_partitioned(_with_month(df), path, "overwrite", PART, dynamic=True)
+    # A partition that has no rows any more is not part of that write.
+    spark = df.sparkSession
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for label, month in sorted(set(parts) - set(parts_of(df))):
+        folder = f"{path}/SecurityName={escape(label)}/year_month={month}"
+        if path_exists(spark, folder):
+            df.limit(0).drop(*PART).write.mode("overwrite").parquet(folder)
 
 
 def select_files(landed_files: DataFrame, max_files: int | None) -> DataFrame:
@@ -190,17 +231,14 @@ def ingest_bronze(
     """
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
+    landed_files = without_withdrawn(spark, wh, landed_files)
     require_sources(landed_files)
     files = select_files(landed_files, max_files)
-    # One parse feeds both bronze and the quarantine; the parsed lines are kept
-    # (memory, spilling to disk) between the two writes and recomputed from
-    # their lineage if an executor is lost.
-    diagnosed = diagnose_lines(price_lines, files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_partitioned(diagnosed.select(*schemas.CURRENT_COLUMNS), wh.bronze, mode)
-        _write_quarantine(diagnosed, wh, mode)
-    finally:
-        diagnosed.unpersist()
+    # One parse feeds both: bronze keeps the reason, and the quarantine takes the text of those lines.
+    _write_partitioned(diagnose_lines(price_lines, files).select(*schemas.CURRENT_COLUMNS, "reason"), wh.bronze, mode)
+    bad = spark.read.schema("file_id bigint, line_no int, reason string").parquet(wh.bronze).where("reason is not null")
+    lines = price_lines.select("file_id", "line_no", strip_carriage_return(F.col("line")).alias("line"))
+    _write_quarantine(lines.join(bad, ["file_id", "line_no"]), wh, mode)
     file_tags(files).select("file_id", *TICKER, "landed_at").write.mode(mode).parquet(wh.file_log)
     return read_bronze(spark, wh).select(*schemas.BRONZE_COLUMNS)
 
@@ -226,8 +264,7 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def rebuild_current(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Recompute current bronze from the whole delivery log and store it."""
-    current = current_bars(read_bronze(spark, wh))
-    _write_layer(current, wh.current)
+    write_layer(current_bars(read_bronze(spark, wh)), wh.current)
     return read_current(spark, wh)
 
 
@@ -252,17 +289,17 @@ def build_silver(
     source = current if current is not None else read_current(spark, wh)
     if sorted(wanted) == sorted(schemas.ASSET_CLASSES):
         # Every class: one pass over current bronze replaces the whole table.
-        _write_layer(_silver_rows(source), wh.silver)
+        write_layer(_silver_rows(source), wh.silver)
     else:
         for label in wanted:
             # The class is a key of every feature window, so this filter reaches
             # the scan of current bronze; only this class's folder is replaced.
             part = _silver_rows(source.where(F.col("SecurityName") == F.lit(label))).drop("SecurityName")
             (
-                _bucketed(part).hint("rebalance", "bucket")
+                _with_month(part).hint("rebalance", "year_month")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
-                .partitionBy("bucket")
+                .partitionBy("year_month")
                 .parquet(f"{wh.silver}/SecurityName={label}")
             )
     return read_silver(spark, wh).where(F.col("SecurityName").isin(wanted))
@@ -300,7 +337,7 @@ def publish_gold(spark: SparkSession, wh: Warehouse, mode: str = "error") -> Dat
     gold = by_class[0]
     for part in [*by_class[1:], others]:
         gold = gold.unionByName(part)
-    _write_layer(gold, wh.gold)
+    write_layer(gold, wh.gold)
     return read_gold(spark, wh)
 
 
@@ -325,10 +362,6 @@ def run_etl(
 # ---------------------------------------------------------------------------
 
 
-def _touched_tickers(bars: DataFrame) -> DataFrame:
-    return bars.select(*TICKER).distinct()
-
-
 def merge_delivery(
     spark: SparkSession, wh: Warehouse, new_bars: DataFrame
 ) -> DataFrame:
@@ -336,13 +369,12 @@ def merge_delivery(
     delivery log and current bronze.
 
     Files already in the log are skipped, so rerunning a batch changes nothing;
-    current bronze is recomputed for the buckets of the touched tickers, from their
-    existing current rows plus the new bars, and replaced bucket by bucket.  The
+    current bronze is recomputed for the months that the batch touches, from their
+    existing current rows plus the new bars, and replaced month by month.  The
     outcome does not depend on batch sizes or order.  Returns the batch bars
     that were new to the log.
     """
-    new_bars = new_bars.select(*schemas.CURRENT_COLUMNS).checkpoint(eager=True)
-    touched = _touched_tickers(new_bars)
+    new_bars = without_withdrawn(spark, wh, new_bars).select(*schemas.CURRENT_COLUMNS).checkpoint(eager=True)
     batch_files = new_bars.select("file_id", *TICKER, "landed_at").distinct()
     # The file log holds one row per merged file, so finding the batch's files
     # that were merged before never scans a hot ticker's whole history.
@@ -361,15 +393,10 @@ def merge_delivery(
     _write_partitioned(fresh, wh.bronze, "append")
     todo.write.mode("append").parquet(wh.file_log)
 
-    # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
-    # so the table's presence is tested on the folder itself.
-    if path_exists(spark, wh.current):
-        existing = _in_buckets_of(spark, wh.current, schemas.CURRENT, touched).select(*schemas.CURRENT_COLUMNS)
-        candidates = existing.unionByName(new_bars).dropDuplicates(["file_id", "line_no"])
-    else:
-        candidates = new_bars.dropDuplicates(["file_id", "line_no"])
-    merged = current_bars(candidates).checkpoint(eager=True)
-    _write_layer(merged, wh.current, dynamic=True)
+    parts = parts_of(new_bars)
+    candidates = read_parts(spark, wh.current, schemas.CURRENT, parts).unionByName(new_bars)
+    merged = current_bars(candidates.dropDuplicates(["file_id", "line_no"])).checkpoint(eager=True)
+    write_parts(merged, wh.current, parts)
     return fresh
 
 
@@ -418,34 +445,53 @@ def touched_groups(bars: DataFrame) -> DataFrame:
     )
 
 
-def refresh_features(spark: SparkSession, wh: Warehouse, batch_bars: DataFrame) -> DataFrame:
+def refresh_features(
+    spark: SparkSession, wh: Warehouse, batch_bars: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """Recompute features only for the groups ``batch_bars`` touched and replace
-    the touched tickers' buckets of silver and gold.  Returns the gold rows
-    of the touched groups.  Rerunning with the same batch changes nothing."""
+    their months in silver and gold.  Returns the gold rows of the touched groups.
+    Rerunning with the same batch changes nothing.
+
+    ``current`` holds the current bars of the touched months, by default those stored."""
     groups = touched_groups(batch_bars).checkpoint(eager=True)
-    tickers = groups.select(*TICKER).distinct()
-    current = _in_buckets_of(spark, wh.current, schemas.CURRENT, tickers).select(*schemas.CURRENT_COLUMNS)
-    parts = current.withColumn("year", F.year("parsed_date")).withColumn(
-        "month", F.month("parsed_date")
-    )
-    in_group = [parts[c].eqNullSafe(groups[c]) for c in GROUP]
-    touched_current = parts.join(groups, in_group, "left_semi").drop("year", "month")
-    refreshed = _silver_rows(touched_current)
-
-    if path_exists(spark, wh.silver):
-        old = _in_buckets_of(spark, wh.silver, schemas.GOLD, tickers).select(*schemas.GOLD_COLUMNS)
-        old_parts = old.withColumn("year", F.year("Date")).withColumn("month", F.month("Date"))
-        keep_cond = [old_parts[c].eqNullSafe(groups[c]) for c in GROUP]
-        untouched = old_parts.join(groups, keep_cond, "left_anti").drop("year", "month")
-        new_silver = untouched.unionByName(refreshed)
-    else:
-        new_silver = refreshed
-    new_silver = new_silver.checkpoint(eager=True)
-    _write_layer(new_silver, wh.silver, dynamic=True)
-    _write_layer(new_silver, wh.gold, dynamic=True)
+    parts = parts_of(batch_bars)
+    if current is None:
+        current = read_parts(spark, wh.current, schemas.CURRENT, parts)
+    current = current.withColumn("year", F.year("parsed_date")).withColumn("month", F.month("parsed_date"))
+    in_group = [current[c].eqNullSafe(groups[c]) for c in GROUP]
+    refreshed = _silver_rows(current.join(groups, in_group, "left_semi").drop("year", "month"))
+
+    old = read_parts(spark, wh.silver, schemas.GOLD, parts)
+    old = old.withColumn("year", F.year("Date")).withColumn("month", F.month("Date"))
+    untouched = old.join(groups, [old[c].eqNullSafe(groups[c]) for c in GROUP], "left_anti").drop("year", "month")
+    new_silver = untouched.unionByName(refreshed).checkpoint(eager=True)
+    write_parts(new_silver, wh.silver, parts)
+    write_parts(new_silver, wh.gold, parts)
     return refreshed
 
 
+def withdraw_files(spark: SparkSession, wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Take the bars of ``files`` (file_id) back out of the warehouse; returns gold afterwards.
+
+    A date whose bars came from a withdrawn file gets those of the latest remaining file
+    that carries it, or none.  The files are recorded, so no later run ingests them
+    again.  Withdrawing files twice, or files that were never delivered, changes nothing.
+    """
+    files.select("file_id").distinct().write.mode("append").parquet(wh.withdrawn_files)
+    gone = spark.read.schema("file_id bigint").parquet(wh.withdrawn_files).distinct()
+    lost = read_current(spark, wh).join(gone, "file_id", "left_semi").checkpoint(eager=True)
+    parts = parts_of(lost)
+    if parts:
+        kept = read_parts(spark, wh.current, schemas.CURRENT, parts).join(gone, "file_id", "left_anti")
+        dates = lost.where("parsed_date is not null").select(*KEY).distinct()
+        replaced = current_bars(read_bronze(spark, wh).join(dates, KEY, "left_semi"))
+        merged = kept.select(*schemas.CURRENT_COLUMNS).unionByName(replaced).checkpoint(eager=True)
+        # Current comes last: until then, a withdrawal that stopped half-way finds its bars again.
+        refresh_features(spark, wh, lost, merged)
+        write_parts(merged, wh.current, parts)
+    return read_gold(spark, wh)
+
+
 def deliver_batch(
     spark: SparkSession,
     price_lines: DataFrame,

@@ -92,8 +92,8 @@ def test_a_delivered_batch_leads_to_the_gold_of_a_full_run(spark, tmp_path):
     assert normalise(map(tuple, refreshed.collect())) == normalise(map(tuple, touched.collect()))
     etl.deliver_batch(spark, lines, batch, wh)
     assert normalise(map(tuple, etl.read_gold(spark, wh).collect())) == expected
-    # Folders follow classes and buckets, not tickers.
-    assert {p.parent.name.split("=")[0] for p in (tmp_path / "gold").rglob("*.parquet")} == {"bucket"}
+    # Folders follow classes and months, not tickers.
+    assert {p.parent.name.split("=")[0] for p in (tmp_path / "gold").rglob("*.parquet")} == {"year_month"}
 
 
 def test_incremental_refresh_matches_full_run(spark, sf001, tmp_path):
