@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.functions.dates import utc_timestamp
-from barforge.operators import audits, rollups
+from barforge.operators import audits, rebase, rollups
 from barforge.operators import features as feature_ops
 from barforge.operators import forest
 from barforge.operators import requests as request_ops
 from barforge.operators import upsert
-from barforge.plans import etl, history, training
+from barforge.plans import etl, forecast, history, serving, training
 from barforge.session import new_run_folder, work_root
 from barforge.sources import landed
 from barforge.sources.tables import LandingTables
@@ -377,6 +377,22 @@ def error_by_class_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def next_day_volume_forecast(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Forecasts of each ticker's next trading day, by a forest taught with the days before ``cutoff``."""
+    featured = feature_ops.add_features(stored_current(spark, folder))
+    return forecast.forecast_next_day(spark, featured, new_run_folder(spark, "forecast-job"), cutoff)
+
+
+def model_promotion(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """The forest of gold as it stood at ``as_of``, in service, against one retrained on current gold."""
+    service = new_run_folder(spark, "service")
+    try:
+        serving.start_service(spark, service, rollups.gold_from_bars(bronze_as_of(spark, folder, as_of)))
+    except training.EmptySplitError:  # gold was too small then, so nothing is in service yet
+        pass
+    return serving.promote(spark, service, stored_gold(spark, folder))
+
+
 def label_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often the volume feature already equals the label, per class and side."""
     gold = stored_gold(spark, folder)
@@ -483,6 +499,11 @@ def restated_adj_close_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.restated_adj_close(stored_bars(spark, folder), stored_current(spark, folder))
 
 
+def adj_close_rebase(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bars with the adjusted closes of all deliveries on one basis."""
+    return rebase.rebase_closes(stored_bars(spark, folder), stored_current(spark, folder))
+
+
 def calendar_gap_report(spark: SparkSession, folder: str, min_gap_days: int = 7) -> DataFrame:
     """Holes longer than ``min_gap_days`` in each ticker's trading dates."""
     return audits.calendar_gaps(stored_current(spark, folder), min_gap_days)

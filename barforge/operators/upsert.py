@@ -33,14 +33,18 @@ def landing_rank(landed_at: F.Column, file_id: F.Column) -> F.Column:
     return micros.cast("decimal(38,0)") * span + file_id.cast("decimal(38,0)")
 
 
+def file_of_rank(rank: F.Column) -> F.Column:
+    """The file id packed into a landing rank."""
+    return F.pmod(rank, F.lit(_ID_SPAN).cast("decimal(38,0)")).cast("long")
+
+
 def winning_files(bars: DataFrame) -> DataFrame:
     """Per (class, ticker, date): the file with the latest landing (ties: greater
     file id).  Undated bars form a null-date key that never joins back, so no
     filter on the date is needed (a filter would be pushed into the scan and
     re-evaluate the date parser there)."""
-    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
     best = bars.groupBy(*KEY).agg(F.max(landing_rank(F.col("landed_at"), F.col("file_id"))).alias("_rank"))
-    return best.select(*KEY, F.pmod(F.col("_rank"), span).cast("long").alias("file_id"))
+    return best.select(*KEY, file_of_rank(F.col("_rank")).alias("file_id"))
 
 
 def current_bars(bars: DataFrame) -> DataFrame:

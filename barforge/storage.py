@@ -3,6 +3,8 @@ file system Spark can reach (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,20 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file so that readers see the old text or the new one, never a part."""
+    written = f"{path}.{uuid.uuid4().hex[:12]}"
+    write_text_file(spark, written, text)
+    fs, hpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = fs.makeQualified(hpath)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(written)), target, options)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
