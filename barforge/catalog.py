@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.functions.dates import utc_timestamp
-from barforge.operators import audits, rebase, rollups
+from barforge.operators import audits, point_in_time, rebase, rollups
 from barforge.operators import features as feature_ops
 from barforge.operators import forest
 from barforge.operators import requests as request_ops
 from barforge.operators import upsert
-from barforge.plans import etl, forecast, history, serving, training
+from barforge.plans import etl, forecast, history, ranges, serving, training
 from barforge.session import new_run_folder, work_root
 from barforge.sources import landed
 from barforge.sources.tables import LandingTables
@@ -393,6 +393,25 @@ def model_promotion(spark: SparkSession, folder: str, as_of: str = "2024-07-01 0
     return serving.promote(spark, service, stored_gold(spark, folder))
 
 
+def volume_prediction_ranges(spark: SparkSession, folder: str, coverage: float = 0.9) -> DataFrame:
+    """Actual and predicted volume of every test row, with the range that holds the volume with probability ``coverage``."""
+    wh = trained_warehouse(spark, folder)
+    gold = etl.read_gold(spark, wh)
+    run = new_run_folder(spark, "range-job")
+    ranges.fit_ranges(spark, training.training_rows(gold), run)
+    scored = forest.score(training.load_or_fit(spark, wh), training.holdout_rows(gold))
+    found = ranges.add_ranges(spark, scored, run, coverage)
+    return found.select(*forest.BAR_KEY, F.col(schemas.LABEL).alias("Actual"), "Predicted", "low", "high")
+
+
+def point_in_time_training_set(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 12, 31)
+) -> DataFrame:
+    """Each ticker's features as known on every day of a span, with the volume that followed."""
+    versions = history.bar_versions(stored_bars(spark, folder))
+    return point_in_time.training_set(versions, stored_current(spark, folder), first, last)
+
+
 def label_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often the volume feature already equals the label, per class and side."""
     gold = stored_gold(spark, folder)
