@@ -84,3 +84,20 @@ def test_form_decoding_matches_url_decoding(spark, sf001):
     )
     got = sorted((tuple(r) for r in catalog.parse_form_requests(spark, sf001).collect()), key=repr)
     assert got == want
+
+
+def test_extra_keys_may_nest_deeply(spark):
+    """Made-up bodies: objects of any depth are ignored, and unbalanced ones rejected."""
+    import datetime as dt
+
+    from barforge import schemas
+    from barforge.operators.requests import parse_json_requests
+
+    def body(depth, end="}"):
+        return '{"moving_average": 1, "x": ' + '{"a": ' * depth + '"}{"' + "}" * depth + ', "rolling_median": "2"' + end
+
+    bodies = [body(0), body(13), body(200), body(13, ""), body(13, "}}"), body(2) + "{}", "{}}{", "}{"]
+    rows = [(i, dt.datetime(2024, 1, 1), None, "/volume_prediction", "POST", None, text) for i, text in enumerate(bodies)]
+    got = {r["request_id"]: tuple(r)[2:] for r in parse_json_requests(spark.createDataFrame(rows, schemas.SCORING_REQUESTS)).collect()}
+    assert [got[i] for i in range(len(bodies))] == [decode_json(text) for text in bodies]
+    assert got[2] == (1.0, 2.0, None)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barforge import catalog
+from barforge import catalog, schemas
 from barforge.operators import forest
 from barforge.operators.features import add_features
 from barforge.plans import etl, forecast, ranges, serving, training
@@ -75,3 +75,42 @@ def test_ranges_hold_the_volumes(spark, sf001, tmp_path):
     narrow = ranges.add_ranges(spark, test, str(tmp_path), 0.5).withColumnsRenamed({"low": "low_50", "high": "high_50"})
     both = ranges.add_ranges(spark, narrow, str(tmp_path), 0.95)
     assert not both.where("low > low_50 or high < high_50 or low_50 > high_50").count()
+
+
+@pytest.fixture(scope="module")
+def small_gold(spark):
+    """Made-up gold of six tickers over five months, whose volume follows the first feature."""
+    rows = []
+    for ticker in range(6):
+        for day in range(150):
+            date, volume = dt.date(2024, 1, 1) + dt.timedelta(days=day), 1000.0 * (ticker + 1) + day % 7
+            rows.append((date, 1.0, 2.0, 0.5, 1.5, 1.4, volume, f"T{ticker}", "ETFS", volume + ticker, 1.4 + ticker))
+    return spark.createDataFrame(rows, schemas.GOLD).checkpoint()
+
+
+def test_walk_forward_tests_each_month_on_earlier_ones(spark, small_gold):
+    rows = training.walk_forward(spark, small_gold, dt.date(2024, 1, 1), dt.date(2024, 4, 1)).orderBy("month").collect()
+    # January has no earlier bars; May lies outside the span.
+    assert [r["month"] for r in rows] == [dt.date(2024, m, 1) for m in (2, 3, 4)]
+    for r in rows:
+        before = (r["month"] - dt.date(2024, 1, 1)).days
+        assert r["train_rows"] == 6 * before
+        assert r["test_rows"] == small_gold.where(F.trunc("Date", "month") == F.lit(r["month"])).count()
+        assert r["mean_absolute_error"] < r["baseline_mae"]
+
+
+def test_grid_search_chooses_the_least_error(spark, small_gold):
+    rows = training.grid_search(spark, small_gold, depths=(1, 5), bins=(16, 32), folds=3).collect()
+    assert {(r["max_depth"], r["max_bins"]) for r in rows} == {(1, 16), (1, 32), (5, 16), (5, 32)}
+    best = min(rows, key=lambda r: (r["cv_mae"], r["max_depth"], r["max_bins"]))
+    assert [r for r in rows if r["chosen"]] == [best] and best["max_depth"] == 5
+
+
+def test_every_complete_gold_bar_is_scored(spark, sf001):
+    scored = catalog.score_gold_bars(spark, sf001)
+    complete = catalog.drop_incomplete(spark, sf001)
+    assert scored.count() == complete.count() and not scored.where("Predicted is null").count()
+    test = scored.join(training.holdout_rows(complete).select(*forest.BAR_KEY).distinct(), forest.BAR_KEY, "left_semi")
+    assert forest.error_measures(test, "Volume", "Predicted").first()["mean_absolute_error"] > 0
+    pairs = {tuple(r) for r in catalog.forest_predict(spark, sf001).where("Date is not null").collect()}
+    assert pairs <= {tuple(r) for r in scored.select(*forest.BAR_KEY, "Volume", "Predicted").collect()}
