@@ -46,6 +46,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for large arrays, sorting takes far less time than numpy's hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each of the unsigned ``values`` is one of the sorted ``known`` ones."""
+    # The largest number stands for "beyond the last"; no hash has it but by a chance of 1 in 2 ** 64.
+    return np.append(known, ~np.uint64(0))[np.searchsorted(known, values)] == values
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) for runs of rows; null texts count as empty."""
     if not len(texts):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from barforge.llm.blocks import IS_SPACE, map_texts, owners, rolling, text_blocks, word_hashes
+from barforge.llm.blocks import IS_SPACE, distinct, map_texts, owners, rolling, text_blocks, word_hashes
 from barforge.llm.stored import stored
 
 #: Buckets for single words and again for pairs of words.
@@ -47,7 +47,7 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     last = np.flatnonzero(in_word[:-1] & ~np.insert(in_word[1:-1] & ~_begins_text(offsets)[1:], len(data) - 1, False)) if len(data) else pairs
     endings = data[last - 1].astype(np.int64) * 256 + data[last]
     buckets = [(words & low).astype(np.int64), (rolling(words, 2)[pairs] & low).astype(np.int64) + BUCKETS, endings + ENDINGS, np.full(len(fivefold), FIVEFOLD)]
-    found = np.unique(np.concatenate([owner, owner[pairs], owner, owner[fivefold]]) * SIZE + np.concatenate(buckets))
+    found = distinct(np.concatenate([owner, owner[pairs], owner, owner[fivefold]]) * SIZE + np.concatenate(buckets))
     return found % SIZE, found // SIZE, counts
 
 
@@ -95,7 +95,8 @@ def log_weights(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     accepted = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     known = labels.where("quality in (0, 1)").select(id_col, accepted.alias("_accepted")).dropDuplicates([id_col])
     known = known.orderBy(F.xxhash64(id_col), id_col).limit(MAX_LABELLED)
-    taught = docs.select(id_col, text_col).join(known, id_col)
+    # So few ids are sent to the texts, not the texts to them.
+    taught = docs.select(id_col, text_col).join(F.broadcast(known), id_col)
     found = log_ratios(taught, text_col, "_accepted")
     rare, ratio = np.array(list(found), np.int64), np.array(list(found.values()))
 

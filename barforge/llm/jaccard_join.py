@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from barforge.llm.blocks import BLOCK_TEXTS, map_texts, mix, owners, rolling, word_hashes
+from barforge.llm.blocks import BLOCK_TEXTS, distinct, map_texts, mix, owners, rolling, word_hashes
 from barforge.llm.components import connected_components
 from barforge.llm.stored import join_side, stored
 
@@ -30,6 +30,8 @@ LEAST_CHANCE = 1e-13
 SMALL_REGION = 48
 #: Larger ones that pivots cannot split are compared in blocks of about this many texts.
 BLOCK = 1000
+#: Texts go on meeting single pivots while this share of them, at most, is left in open regions.
+SETTLED = 0.7
 #: Share of a region's comparisons that may be left in its parts for it to count as split.
 SPLIT_WORK = 2 / 3
 #: Pivots drawn in a larger region, on average, besides its lowest text.
@@ -55,7 +57,7 @@ def gram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.nda
     grams = np.concatenate([grams, *sequences])
     gram_owner = np.concatenate([gram_owner, short])
     # The text's number in the high bits: one sort orders and separates all sets.
-    keys = np.unique((gram_owner.astype(np.uint64) << _TEXT_BITS) | (grams >> (np.uint64(64) - _TEXT_BITS)))
+    keys = distinct((gram_owner.astype(np.uint64) << _TEXT_BITS) | (grams >> (np.uint64(64) - _TEXT_BITS)))
     return keys & ((np.uint64(1) << _TEXT_BITS) - np.uint64(1)), np.bincount((keys >> _TEXT_BITS).astype(np.int64), minlength=len(counts))
 
 
@@ -198,12 +200,19 @@ def _compare_blocks(regions: DataFrame, sets: DataFrame, similarity: float) -> D
 def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(id, component) of all nodes linked to another, exactly as if all pairs within regions were compared."""
     window = 1 - similarity + 1e-12
-    # First every text meets one pivot; that settles regions of very similar texts.
-    pivots = regions.groupBy("region").agg(F.min("node").alias("b"))
-    first = regions.join(pivots, "region").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).where("a != b")
-    links = stored(_distances(first, sets).where(F.col("distance") <= window).select("a", "b"), "text-links")
-    components = connected_components(links, "a", "b")
-    left = stored(_open_regions(regions, components), "open-regions")
+    left, links = regions, regions.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    rows, turn = left.count(), 0
+    while True:
+        # Every text meets one pivot, in each pass another; that settles regions of very similar texts.
+        pivots = left.groupBy("region").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b"))
+        met = left.join(pivots, "region").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).where("a != b")
+        found = _distances(met, sets).where(F.col("distance") <= window).select("a", "b")
+        links = stored(links.unionByName(found), "text-links")
+        components = connected_components(links, "a", "b")
+        left = stored(_open_regions(left.select("region", "node"), components), "open-regions")
+        before, rows, turn = rows, left.count(), turn + 1
+        if not rows or rows > SETTLED * before:
+            break
 
     small = left.where(F.col("size") <= SMALL_REGION).drop("size")
     other = small.select("region", F.col("node").alias("b"), F.col("component").alias("other"))
@@ -233,8 +242,10 @@ def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> D
         split = work.where(F.col("work") <= SPLIT_WORK * F.col("size") * F.col("size")).select("region")
         compared = _compare_blocks(large.join(split, "region", "left_anti"), sets, similarity)
         links = links.unionByName(stored(compared, "block-links"))
+        # Links found so far may have closed some parts.
+        links = stored(links, "text-links")
         parts = within.join(split, "region").select(F.col("part").alias("region"), "node")
-        large = stored(parts.join(parts.groupBy("region").agg(F.count("*").alias("size")), "region"), "regions")
+        large = stored(_open_regions(parts, connected_components(links, "a", "b")).select("region", "node", "size"), "regions")
     return connected_components(links, "a", "b")
 
 

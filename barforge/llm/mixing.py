@@ -28,6 +28,8 @@ def temperature_weights(tokens: dict, budget: float | None = None, max_repeats:
     """
     total = sum(tokens.values())
     sources = {s: n / total for s, n in tokens.items() if n > 0}
+    if not sources:
+        return {}, 1.0
 
     def weights(exponent: float) -> dict:
         raised = {s: p**exponent for s, p in sources.items()}
@@ -41,7 +43,7 @@ def temperature_weights(tokens: dict, budget: float | None = None, max_repeats:
         return max(passes) * (budget / total if budget else 1 / min(passes)) > max_repeats
 
     low, high = 0.0, 1.0
-    if sources and not too_flat(low):
+    if not too_flat(low):
         high = low
     for _ in range(60):
         if high <= low:
@@ -68,8 +70,10 @@ def mix(
     its permutation in every pass.  Without a ``budget`` the least repeated source
     is used exactly once, so no text is lost.  Tokens are runs of non-spaces; texts
     without any cost nothing and come once per full pass.  A null source is a
-    source of its own.  Repeated rows move together.
+    source of its own.  Repeated rows move together.  An empty table gives no rows.
+    Columns of ``docs`` that are named like one of the three are replaced.
     """
+    docs = docs.drop("epoch", "block_order", "text_order")
     plan = [f"_mix_{c}" for c in ("source", "tokens", "block", "epoch")]
     source, tokens, block, epoch = plan
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+"))
@@ -77,7 +81,7 @@ def mix(
     found = {r[0]: r[1] for r in sized.groupBy(source).agg(F.sum(tokens)).collect()}
     weights, _ = temperature_weights(found, budget, max_repeats, entropy)
     total = sum(found.values())
-    scale = budget / total if budget else 1 / min((w * total / found[s] for s, w in weights.items()), default=1)
+    scale = budget / max(total, 1) if budget else 1 / min((w * total / found[s] for s, w in weights.items()), default=1)
     passes = [(s, w * total * scale / found[s], found[s] // BLOCK_TOKENS + 1) for s, w in weights.items()]
     passes += [(s, 1.0, 1) for s, n in found.items() if not n]
     # Rounding must not make a full pass a partial one.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from struct import pack as pack_bytes
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,37 +20,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from barforge.llm.blocks import IS_SPACE, is_among, text_blocks, word_hashes, word_starts
+
 #: Texts packed together, on average; the number of groups follows the corpus.
 GROUP_TEXTS = 4000
-#: Distinct words whose ids a task keeps.
-CACHED_WORDS = 1_000_000
+#: Token ids of words that a task keeps, at most, before it starts afresh.
+CACHED_IDS = 4_000_000
 
 PIECES = "{id} {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts as unsigned 32-bit little-endian bytes.
+    """Token ids of whole texts.
 
-    The tokenizer must never join characters across a space or line break, so
-    that each run between them has the same ids wherever it stands.  Such runs
-    are tokenized once and kept.
+    The tokenizer must never join characters across white space, so that each word has
+    the same ids wherever it stands.  The distinct words of a block are tokenized once
+    and kept in sorted arrays by their 64-bit hash.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            known[word] = pack_bytes(f"<{len(ids)}I", *ids)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Tokenize words that are not known; ``hashes`` must be sorted."""
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._starts = np.insert(self._starts, at, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in order, ids of each text) of a block of texts."""
+        hashes, counts = word_hashes(data, offsets)
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._ids) > CACHED_IDS:
+            self._forget()
+        new = np.flatnonzero(~is_among(distinct, self._hashes))
+        if len(new):
+            starts = word_starts(data, offsets)
+            # A word ends at white space or where its text ends.
+            ends_word = np.append(IS_SPACE[data], True)
+            ends_word[offsets] = True
+            breaks = np.flatnonzero(ends_word)
+            begins = starts[first[new]]
+            ends = breaks[np.searchsorted(breaks, begins, "right")]
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(begins.tolist(), ends.tolist())])
+        at = np.searchsorted(self._hashes, distinct)[word]
+        sizes = self._sizes[at]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self._starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        return self._ids[places], np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))])
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,12 +86,14 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_json)
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for row in range(0, len(batch), 500):
-                part = batch.slice(row, 500)
-                ids = [found + end for found in tokenizer.encode([t or "" for t in part.column(1).to_pylist()])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
+            for row, end, data, offsets in text_blocks(batch.column(1)):
+                ids, sizes = tokenizer.encode(data, offsets)
+                borders = np.append(0, np.cumsum(sizes))
+                ids = np.insert(ids, borders[1:], end_id).astype("<u4")
+                borders = 4 * (borders + np.arange(len(borders)))
+                found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), end - row, [None, pa.py_buffer(borders), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), found.cast(pa.binary())], names=[id_col, "ids"])
 
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary")
 

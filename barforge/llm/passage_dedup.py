@@ -172,8 +172,10 @@ def remove_repeats(
     ``as_text`` the text without characters that were cut in part),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).  Strings are
     judged on the texts as given.  A null text counts as empty, a null id is left
-    alone, and rows that repeat an id are treated alike.
+    alone, and rows that repeat an id are treated alike.  An empty table gives no rows.
+    Columns of ``docs`` that are named like one of the four are replaced.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     spans = repeated_spans(docs, length, id_col, text_col)
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("_spans")).withColumnRenamed("id", "_id")
 

@@ -64,7 +64,9 @@ def _stretches(hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, in
     order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
     edges = np.zeros(len(hashes) + 1, np.int64)
-    repeated = whole[np.union1d(order[1:][same], order[:-1][same])]
+    twice = np.zeros(len(keys), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    repeated = whole[twice]
     edges[repeated] += 1
     edges[repeated + _SEED] -= 1
     covered = np.cumsum(edges[:-1]) > 0

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from barforge.llm.blocks import BYTE_VALUES, IS_SPACE, map_texts, owners, rolling, segment_hashes, word_hashes
+from barforge.llm.blocks import BYTE_VALUES, IS_SPACE, distinct, is_among, map_texts, owners, rolling, segment_hashes, word_hashes
 from barforge.llm.stored import stored
 
 #: Words in a window when repeated passages are counted.
@@ -106,13 +106,13 @@ def _measure(data: np.ndarray, offsets: np.ndarray, flagged: np.ndarray) -> list
     n_lines, n_copies = _duplicate_lines(data, offsets)
     word_chars = _per_text(~IS_SPACE[data] & ((data & 0xC0) != 0x80), offsets)
     symbols, upper, digits, marks = (_per_text(t[data], offsets) for t in (_SYMBOLS, _UPPER, _DIGITS, _MARKS))
-    n_flagged = np.bincount(owners(n_words)[np.isin(words, flagged)], minlength=len(n_words))
+    n_flagged = np.bincount(owners(n_words)[is_among(words, flagged)], minlength=len(n_words))
     return [n_words, word_chars, symbols, n_copies, _repeated_words(words, n_words), upper, digits, marks, n_lines, n_flagged]
 
 
 def _words_by_text(data: np.ndarray, offsets: np.ndarray) -> list[list[np.ndarray]]:
     words, n_words = word_hashes(data, offsets)
-    return [[np.unique(w).view(np.int64) for w in np.split(words, np.cumsum(n_words)[:-1])]]
+    return [[distinct(w).view(np.int64) for w in np.split(words, np.cumsum(n_words)[:-1])]]
 
 
 def flagged_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
@@ -123,7 +123,7 @@ def flagged_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     words = StructType([StructField("words", ArrayType(LongType()))])
     found = (
-        map_texts(docs.join(_sampled(labels.where("toxic in (0, 1)"), id_col), id_col, "left_semi"), id_col, text_col, words, _words_by_text)
+        map_texts(docs.join(F.broadcast(_sampled(labels.where("toxic in (0, 1)"), id_col)), id_col, "left_semi"), id_col, text_col, words, _words_by_text)
         .join(labels.select(id_col, "toxic").dropDuplicates([id_col]), id_col)
         .select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
@@ -133,7 +133,7 @@ def flagged_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         .limit(MAX_FLAGGED)
         .collect()
     )
-    return np.array(sorted(r["word"] for r in found), np.int64).view(np.uint64)
+    return np.sort(np.array([r["word"] for r in found], np.int64).view(np.uint64))
 
 
 def _sampled(labels: DataFrame, id_col: str) -> DataFrame:
@@ -148,7 +148,7 @@ def text_statistics(
     Words are runs of bytes other than the space and the control characters from
     tab to carriage return.  A null or empty text has zero everywhere; repeated
     rows each keep their own row; other columns are ignored.  ``n_flagged`` counts
-    the words whose hash is in ``flagged``.
+    the words whose hash is in ``flagged``, which must be sorted.
     """
     columns = StructType([StructField(c, LongType()) for c in COUNTS])
     return map_texts(docs, id_col, text_col, columns, lambda data, offsets: _measure(data, offsets, flagged))

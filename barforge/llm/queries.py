@@ -94,12 +94,12 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster of every embedding after five moves of 40 centroids, with the inertia and a digest of the centroid."""
     assigned, clusters = centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
-    total = clusters.agg(F.sum("inertia").alias("inertia"))
+    total = clusters.agg(F.sum("inertia")).first()[0]
     described = clusters.select(
         "cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
     )
-    named = assigned.join(F.broadcast(described), "cluster").join(F.broadcast(total))
-    return named.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    named = assigned.join(F.broadcast(described), "cluster")
+    return named.select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barforge.llm import embedding_dedup, html_text, importance, licenses, mixing, packing, quality_rules, sharding
+from barforge.llm import embedding_dedup, html_text, importance, licenses, mixing, packing, passage_dedup, quality_rules, sharding
 from barforge.llm.queries import tokenizer_json
 
 
@@ -35,6 +35,12 @@ def test_packing_round_trip(docs, texts):
         assert ends[-1] == 64 or (ends[-1] < 64 and ends[-1] & (ends[-1] - 1) == 0)
 
 
+def test_special_tokens_in_texts_keep_their_ids(spark):
+    docs = spark.createDataFrame([(1, "a <|startoftext|> b")], "doc_id long, text string")
+    (row,) = packing.pack(docs, tokenizer_json(), end_id=2, capacity=4).collect()
+    assert np.frombuffer(row["ids"], "<u4").tolist() == [320, 49406, 321, 2]
+
+
 def test_window_is_filled_as_well_as_possible():
     chosen = packing.fill_window({7: 2, 5: 3, 4: 1}, 20)
     assert sum(chosen) == 19 or sum(chosen) == 20
@@ -59,6 +65,22 @@ def test_mixing_keeps_every_text_and_respects_the_limit(docs):
     assert mixed.agg(F.max("epoch")).first()[0] <= 2
 
 
+def test_mixing_without_words_and_with_names_of_its_own(spark):
+    schema = "doc_id long, text string, source string, epoch string, block_order string"
+    for rows in ([], [(1, None, "a", "x", "y"), (2, " ", None, "x", "y")]):
+        mixed = mixing.mix(spark.createDataFrame(rows, schema)).collect()
+        assert [(r["doc_id"], r["epoch"]) for r in sorted(mixed)] == [(row[0], 0) for row in rows]
+
+
+def test_passages_are_cut_beside_columns_of_the_same_names(spark):
+    part = "a passage of more than fifty bytes that both of these texts hold"
+    docs = spark.createDataFrame([(1, part, "x", 1), (2, f"so {part}", "x", 1)], "doc_id long, text string, kept string, n_bytes int")
+    rows = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs, as_text=True).collect()}
+    assert (rows[1]["kept"], rows[2]["kept"]) == (part, "so ") and rows[2]["n_bytes"] == len(part) + 3
+    assert rows[2]["n_removed"] == len(part) and rows[2]["n_spans"] == 1
+    assert passage_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_temperature_meets_entropy():
     weights, exponent = mixing.temperature_weights({"a": 900, "b": 90, "c": 10}, entropy=0.8)
     assert 0 < exponent < 1
