@@ -9,6 +9,7 @@ padding.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -25,7 +26,9 @@ from barforge.llm.blocks import IS_SPACE, is_among, text_blocks, word_hashes, wo
 #: Texts packed together, on average; the number of groups follows the corpus.
 GROUP_TEXTS = 4000
 #: Token ids of words that a task keeps, at most, before it starts afresh.
-CACHED_IDS = 4_000_000
+CACHED_IDS = 1 << 22
+#: Bytes of text tokenized at once, so that a task's arrays stay small.
+BLOCK_BYTES = 1 << 20
 
 PIECES = "{id} {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -39,6 +42,8 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core; further threads only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._forget()
 
@@ -87,7 +92,7 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_json)
         for batch in batches:
-            for row, end, data, offsets in text_blocks(batch.column(1)):
+            for row, end, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 ids, sizes = tokenizer.encode(data, offsets)
                 borders = np.append(0, np.cumsum(sizes))
                 ids = np.insert(ids, borders[1:], end_id).astype("<u4")
@@ -141,24 +146,27 @@ def pack_lengths(lengths: list[int], capacity: int) -> Iterator[list[tuple[int,
             start += capacity
         if length > start:
             waiting[length - start].append((item, start))
-    total = sum(length * len(items) for length, items in waiting.items())
+    counts = {length: len(items) for length, items in waiting.items()}
+    total = sum(length * n for length, n in counts.items())
+
+    def take(length: int) -> tuple[int, int]:
+        counts[length] -= 1
+        if not counts[length]:
+            del counts[length]
+        return waiting[length].pop()
+
     while total >= capacity:
-        window = fill_window({length: len(items) for length, items in waiting.items()}, capacity)
-        if sum(window) < capacity and total - sum(window) < capacity:
-            break
-        sequence = []
-        for length in window:
-            sequence.append((*waiting[length].pop(), length))
-            if not waiting[length]:
-                del waiting[length]
+        window = fill_window(counts, capacity)
         slack = capacity - sum(window)
+        if slack and total - capacity + slack < capacity:
+            break
+        sequence = [(*take(length), length) for length in window]
         if slack:  # no subset fits exactly: top up with the front of the longest item
-            length = max(waiting)
-            item, start = waiting[length].pop()
-            if not waiting[length]:
-                del waiting[length]
+            length = max(counts)
+            item, start = take(length)
             sequence.append((item, start, slack))
             waiting[length - slack].append((item, start + slack))
+            counts[length - slack] = counts.get(length - slack, 0) + 1
         total -= capacity
         yield sequence
     rest = [(item, start, length) for length, items in waiting.items() for item, start in items]
