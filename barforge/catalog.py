@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.functions.dates import utc_timestamp
-from barforge.operators import audits, point_in_time, rebase, rollups
+from barforge.operators import audits, comovement, point_in_time, rebase, rollups
 from barforge.operators import features as feature_ops
 from barforge.operators import forest
 from barforge.operators import requests as request_ops
 from barforge.operators import upsert
-from barforge.plans import etl, forecast, history, ranges, serving, training
+from barforge.plans import etl, forecast, history, ranges, serving, ticker_models, training
 from barforge.session import new_run_folder, work_root
 from barforge.sources import landed
 from barforge.sources.tables import LandingTables
@@ -383,6 +383,12 @@ def next_day_volume_forecast(spark: SparkSession, folder: str, cutoff: dt.date =
     return forecast.forecast_next_day(spark, featured, new_run_folder(spark, "forecast-job"), cutoff)
 
 
+def ticker_volume_models(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Each ticker's own next-day volume model against the shared one, and the better one's latest forecast."""
+    featured = feature_ops.add_features(stored_current(spark, folder))
+    return ticker_models.compare_ticker_models(spark, featured, new_run_folder(spark, "ticker-models"), cutoff)
+
+
 def model_promotion(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
     """The forest of gold as it stood at ``as_of``, in service, against one retrained on current gold."""
     service = new_run_folder(spark, "service")
@@ -523,6 +529,13 @@ def adj_close_rebase(spark: SparkSession, folder: str) -> DataFrame:
     return rebase.rebase_closes(stored_bars(spark, folder), stored_current(spark, folder))
 
 
+def comoving_tickers(
+    spark: SparkSession, folder: str, start: dt.date = dt.date(2023, 1, 1), end: dt.date = dt.date(2023, 12, 31)
+) -> DataFrame:
+    """For each ticker the ten others whose daily returns from ``start`` to ``end`` follow its own most closely."""
+    return comovement.top_peers(comovement.daily_returns(adj_close_rebase(spark, folder), start, end))
+
+
 def calendar_gap_report(spark: SparkSession, folder: str, min_gap_days: int = 7) -> DataFrame:
     """Holes longer than ``min_gap_days`` in each ticker's trading dates."""
     return audits.calendar_gaps(stored_current(spark, folder), min_gap_days)

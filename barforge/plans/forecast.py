@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators import forest as fo
@@ -38,20 +38,32 @@ def next_day_rows(featured: DataFrame) -> DataFrame:
     )
 
 
+def _taught(cutoff: dt.date) -> Column:
+    return F.coalesce(F.col("next_date") < F.lit(cutoff), F.lit(False))
+
+
+def training_days(rows: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Features of the days whose next one lies before ``cutoff``, with its volume as the label."""
+    return rows.where(_taught(cutoff)).select(*fo.BAR_KEY, *FEATURES, F.col("actual").alias(LABEL))
+
+
 def forecast_next_day(spark: SparkSession, featured: DataFrame, output: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """``forecast_days`` for current bars with both features."""
+    return forecast_days(spark, next_day_rows(featured).checkpoint(eager=True), output, cutoff)
+
+
+def forecast_days(spark: SparkSession, rows: DataFrame, output: str, cutoff: dt.date) -> DataFrame:
     """Fit the forest on days whose next one lies before ``cutoff`` and forecast all others.
 
     Rows without an actual volume are the live forecasts.  Below ``output`` are saved the
     ``model``, the ``forecasts``, and ``error_logs.txt`` with the errors over rows with an actual volume.
     """
-    rows = next_day_rows(featured).checkpoint(eager=True)
-    known = F.coalesce(F.col("next_date") < F.lit(cutoff), F.lit(False))
-    train = rows.where(known).select(*fo.BAR_KEY, *FEATURES, F.col("actual").alias(LABEL))
+    train = training_days(rows, cutoff)
     if train.isEmpty():
         raise EmptySplitError(f"no day's next trading day lies before {cutoff}")
     model = fo.fit_forest(train)
     model.write().overwrite().save(f"{output}/model")
-    scored = fo.score(model, rows.where(~known), "forecast")
+    scored = fo.score(model, rows.where(~_taught(cutoff)), "forecast")
     scored.select(*fo.BAR_KEY, "next_date", *FEATURES, "actual", "forecast").write.mode("overwrite").parquet(f"{output}/forecasts")
     forecasts = spark.read.parquet(f"{output}/forecasts")
     errors = fo.error_measures(forecasts.where("actual is not null"), "actual", "forecast").first()
