@@ -24,18 +24,23 @@ from barforge.llm.stored import stored
 LEAST_PAGES = 5
 #: Longer texts are never template text.
 TEMPLATE_CHARS = 300
+#: Articles with less than this share of a main element's text are teasers of other pages.
+TEASER_SHARE = 1 / 3
 #: Templates of up to this many texts in all are broadcast.
 BROADCAST_TEXTS = 1_000_000
 
+#: Attributes up to the end of the tag.  Quotes count only where a value starts, and nothing is read twice.
+_REST = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>
-      | <[!?/][^>]*(?:>|\Z)
-      | (?P<text>[^<]+|<)""",
+    rf"""<!--.*?(?:-->|\Z)
+      | <(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)(?=[\s/>]){_REST}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)
+      | <(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_REST})(?:>|\Z)
+      | <[!?/][^>]*+(?:>|\Z)
+      | (?P<text>[^<]++|<)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""")
+_MARKING = {"class", "id", "role", "itemprop", "hidden", "aria-hidden", "style"}
 
 #: Elements inside a line of text; they do not end a block.
 INLINE = set(
@@ -53,11 +58,15 @@ OTHER_ELEMENTS = set("head nav footer aside button select input dialog menu obje
 OTHER_WORDS = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|masthead|footer|contentinfo|sidebar|complementary|aside|ads?|adverts?|advertisement"
     r"|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|notices?|cookies?|consent|gdpr|alerts?|popup|modal|overlay|newsletter|subscribe|signup|login"
-    r"|search|share|sharing|social|related|recommend(?:ed|ations)?|comments?|disqus|repl(?:y|ies)|responses|respond|pagination|pager|widgets?"
+    r"|share|sharing|social|related|recommend(?:ed|ations)?|comments?|disqus|repl(?:y|ies)|responses|respond|pagination|pager|widgets?"
     r"|toolbar|skip|hidden)(?:$|[\s_-])"
+    # A search box, not a text on some kind of search.
+    r"|(?:^|\s)(?:(?:site|page|top|header|main|nav|global|quick|mobile)[_-])?search(?:$|[\s_-])"
 )
 HEADER_WORDS = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: The id of one of these is a target for links to it, and says nothing about its kind.
+LINK_TARGETS = HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "figure"}
 
 
 class Node:
@@ -75,11 +84,14 @@ def _hash(place: bytes, text: str) -> bytes:
     return blake2b(place + text.encode("utf-8", "replace"), digest_size=8).digest()
 
 
-def _marks(attributes: str) -> tuple[str, str]:
+def _marks(element: str, attributes: str) -> tuple[str, str]:
     """All marks of an element, and those that other pages share: no ids, no words with digits."""
     marks, shared = [], []
     for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
+        name = name.lower()
+        if name not in _MARKING or (name == "id" and element in LINK_TARGETS):
+            continue
+        value = value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             marks.append("hidden")
         elif name not in ("style", "aria-hidden"):
@@ -124,7 +136,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             closes = CLOSES.get(name, ()) if name not in BLOCKS or name == "p" else {"p"}
             if stack[-1].name in closes:
                 opened[stack.pop().name] -= 1
-            node = Node(name, *_marks(token["attributes"] or ""), stack[-1])
+            node = Node(name, *_marks(name, token["attributes"]), stack[-1])
             nodes.append(node)
             if name not in VOID:
                 stack.append(node)
@@ -159,6 +171,8 @@ def main_text(page: str, template: set[int] | frozenset[int] = frozenset()) -> s
         marked = node.name == "form" or (node.name not in ("html", "body") and OTHER_WORDS.search(node.marks))
         node.other = node.other or node.parent.other or bool(marked and node.slots <= most)
     wanted = next((name for name in ("article", "main") if any(n.name == name and not n.other for n in nodes)), None)
+    if wanted == "article" and _only_teasers(nodes):
+        wanted = "main"
     if wanted is None and len(articles) == 1:
         wanted = "article"
         _unmark(nodes, articles[0])
@@ -172,6 +186,21 @@ def main_text(page: str, template: set[int] | frozenset[int] = frozenset()) -> s
     return "\n".join(line for n, line in lines if not n.other and not n.titles and (n.inside or wanted is None))
 
 
+def _only_teasers(nodes: list[Node]) -> bool:
+    """Whether all articles are in a main element and hold little of its text; they are then marked as something else."""
+    for node in nodes[1:]:
+        node.inside = node.parent.inside or (node.name == "main" and not node.other)
+    articles = [n for n in nodes if n.name == "article" and not n.other]
+    text = sum(n.slots for n in nodes[1:] if n.inside and not n.parent.inside)
+    if not all(n.inside for n in articles) or sum(n.slots for n in articles) >= TEASER_SHARE * text:
+        return False
+    for node in articles:
+        node.other = True
+    for node in nodes[1:]:
+        node.other = node.other or node.parent.other
+    return True
+
+
 def _unmark(nodes: list[Node], article: Node) -> None:
     """Takes back the marks of the article and the elements around it, and what its contents had from them."""
     above, node = {article}, article

@@ -3,6 +3,7 @@
 import html
 import math
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -234,3 +235,19 @@ def test_odd_texts_are_judged_without_labels(docs, spark):
     assert quality_rules.judge_quality(docs, labels).count() == docs.count()
     kept = importance.resample(docs, labels).where("kept").join(docs, "doc_id")
     assert kept.where("trim(text) = ''").isEmpty()
+
+
+def test_marks_and_quotes_that_mean_nothing():
+    """Made-up pages whose ids, class words and attributes only look like marks or text."""
+    page = "<main><article><h2 id='cookies'>Cookies</h2><p title=it's>One</p><p title='hidden gems'>Two</p>{}</article></main>"
+    assert html_text.main_text(page.format("<section class='binary-search'><p>Three</p></section>")) == "Cookies\nOne\nTwo\nThree"
+    assert html_text.main_text(page.format("<div class='site-search'>Find</div>")) == "Cookies\nOne\nTwo"
+    text = "The text itself. " * 9
+    assert html_text.main_text(f"<main><p>{text}</p><article><h3>Read this too</h3></article></main>") == text.strip()
+
+
+@pytest.mark.parametrize("tag", ['<a title="x>t</a>', "<a title='x>", "<p ", "<script ", "<a =   "])
+def test_broken_pages_take_linear_time(tag):
+    start = time.process_time()
+    html_text.main_text(tag * 100_000)
+    assert time.process_time() - start < 10
