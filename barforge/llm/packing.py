@@ -27,6 +27,8 @@ from barforge.llm.blocks import IS_SPACE, is_among, text_blocks, word_hashes, wo
 GROUP_TEXTS = 4000
 #: Token ids of words that a task keeps, at most, before it starts afresh.
 CACHED_IDS = 1 << 22
+#: Words joined into one call of the tokenizer, which costs much less than a call for each.
+JOINED_WORDS = 1000
 #: Bytes of text tokenized at once, so that a task's arrays stay small.
 BLOCK_BYTES = 1 << 20
 
@@ -45,6 +47,10 @@ class WordTokenizer:
         # A task has one core; further threads only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # A special token is cut out before anything else is done, so words on its two sides don't touch.
+        special = self._tokenizer.get_added_tokens_decoder().items()
+        marks = [(token.content, id_) for id_, token in special if token.special and not (token.normalized or token.single_word or token.lstrip or token.rstrip)]
+        self._mark, self._mark_id = marks[-1] if marks else (None, None)
         self._forget()
 
     def _forget(self) -> None:
@@ -52,15 +58,28 @@ class WordTokenizer:
         self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words in order, ids of each word)."""
+        if self._mark is not None:
+            (found,) = self._tokenizer.encode_batch_fast([self._mark.join(words)], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            marks = np.flatnonzero(ids == self._mark_id)
+            if len(marks) == len(words) - 1:
+                return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        # A word holds the mark itself.
+        each = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, each), np.int64, len(each))
+        return np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum())), sizes
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Tokenize words that are not known; ``hashes`` must be sorted."""
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        found = [self._tokenize(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        ids, sizes = map(np.concatenate, zip(*found))
         at = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, at, hashes)
         self._starts = np.insert(self._starts, at, len(self._ids) + np.cumsum(sizes) - sizes)
         self._sizes = np.insert(self._sizes, at, sizes)
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, ids of each text) of a block of texts."""
