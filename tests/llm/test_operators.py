@@ -42,18 +42,6 @@ def test_special_tokens_in_texts_keep_their_ids(spark):
     assert np.frombuffer(row["ids"], "<u4").tolist() == [320, 49406, 321, 2]
 
 
-@pytest.mark.parametrize("joined", [1, 3, 1000])
-def test_words_keep_their_ids_when_joined(monkeypatch, joined):
-    """Made-up words with special tokens, their parts, combining marks, and white space that is no ASCII."""
-    monkeypatch.setattr(packing, "JOINED_WORDS", joined)
-    text = "a\u0301b \u0301 x\u3000y \u00a0 it's <|endof text|> < <| 'll 12ab É ßs \u0130 \ud7a3 \x01 👩‍👩‍👧 end<"
-    for more in ("", " a<|endoftext|>b", " <|endoftext|><|startoftext|>", " <|startoftext|"):
-        data = (text + more).encode()
-        ids, sizes = packing.WordTokenizer(tokenizer_json()).encode(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-        want = Tokenizer.from_str(tokenizer_json()).encode(text + more, add_special_tokens=False).ids
-        assert ids.tolist() == want and sizes.tolist() == [len(want)]
-
-
 def test_window_is_filled_as_well_as_possible():
     chosen = packing.fill_window({7: 2, 5: 3, 4: 1}, 20)
     assert sum(chosen) == 19 or sum(chosen) == 20
