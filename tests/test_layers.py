@@ -156,3 +156,13 @@ def test_change_log_turns_earlier_gold_into_later_gold(spark, sf001):
         assert before[key] == row["count_before"]
         before[key] = row["count_after"]
     assert +before == +after
+
+
+def test_reports_read_few_files_however_many_tickers_there_are(spark, tmp_path):
+    names = [(folder, f"T{i}.csv") for folder in ("etfs", "stocks") for i in range(14)]
+    files, lines = _tables(spark, names)
+    files.coalesce(1).write.parquet(str(tmp_path / "landed_files.parquet"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "price_lines.parquet"))
+    bars = catalog.stored_bars(spark, str(tmp_path))
+    assert bars.count() == 2 * len(names)
+    assert len(bars.inputFiles()) < len(names) / 2
