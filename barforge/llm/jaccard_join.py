@@ -249,6 +249,14 @@ def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> D
     return connected_components(links, "a", "b")
 
 
+def shared_cells(texts: DataFrame) -> DataFrame:
+    """(region, node) of all cells that hold different texts."""
+    # Dealt out once: the comparison of a cell's texts and the join with it read the same shuffle.
+    cells = texts.select("node", F.explode("cells").alias("region")).repartition("region")
+    shared = cells.groupBy("region").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("region")
+    return cells.join(shared, "region").distinct()
+
+
 def jaccard_components(
     docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -261,9 +269,7 @@ def jaccard_components(
     by 64-bit and their n-grams by 52-bit hashes.
     """
     texts = stored(text_sets(docs, words, similarity, id_col, text_col), "text-sets")
-    cells = texts.select("node", F.explode("cells").alias("region"))
-    shared = cells.groupBy("region").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("region")
-    cells = cells.join(shared, "region").distinct()
+    cells = shared_cells(texts)
     # Of cells with the same texts one is enough.
     cells = stored(cells, "cells")
     same = cells.groupBy("region").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("again"))

@@ -68,3 +68,12 @@ def test_empty_tables(spark):
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 50), (60, None)], "a long, b long")
     assert {r["component"] for r in connected_components(links, "a", "b").collect()} == {0}
+
+
+def test_cells_are_shuffled_once(spark):
+    from barforge.llm.jaccard_join import shared_cells
+
+    texts = spark.createDataFrame([(1, [10, 11]), (2, [11, 12]), (2, [11, 12]), (3, [13])], "node long, cells array<long>")
+    shared = shared_cells(texts)
+    assert sorted((r["region"], r["node"]) for r in shared.collect()) == [(11, 1), (11, 2)]
+    assert "ReusedExchange" in shared._jdf.queryExecution().executedPlan().toString()
