@@ -166,3 +166,13 @@ def test_reports_read_few_files_however_many_tickers_there_are(spark, tmp_path):
     bars = catalog.stored_bars(spark, str(tmp_path))
     assert bars.count() == 2 * len(names)
     assert len(bars.inputFiles()) < len(names) / 2
+
+
+def test_months_can_be_replaced_by_a_part_of_their_own_rows(spark, tmp_path):
+    files, lines = _tables(spark, [("etfs", "AAA.csv"), ("stocks", "BBB.csv")])
+    wh = etl.Warehouse(str(tmp_path / "wh"))
+    etl.run_etl(spark, lines, files, wh)
+    stored = etl.read_current(spark, wh)
+    parts = etl.parts_of(stored)
+    etl.write_parts(etl.read_parts(spark, wh.current, schemas.CURRENT, parts).where("Symbol = 'AAA'"), wh.current, parts)
+    assert [r["Symbol"] for r in etl.read_current(spark, wh).collect()] == ["AAA", "AAA"]
