@@ -115,3 +115,21 @@ def test_form_requests(spark):
     df = spark.createDataFrame([(b,) for b, _ in cases], "body string")
     got = [tuple(r["d"]) for r in df.select(decode_form_body(F.col("body")).alias("d")).collect()]
     assert got == [want for _, want in cases]
+
+
+def test_line_parser_is_short_enough_for_the_jvm_to_compile(spark, tmp_path):
+    """The JVM interprets methods of more than 8,000 bytes of code, which doubles the time of a parse."""
+    from barforge.operators.audits import diagnose_lines
+
+    spark.sql("SELECT 1L AS file_id, 2 AS line_no, '2021-01-04,1,1,1,1,1,1' AS line").write.parquet(f"{tmp_path}/lines")
+    spark.sql("SELECT 1L AS file_id, 'A.csv' AS file_name, 'etfs' AS folder, TIMESTAMP'2021-01-05' AS landed_at").write.parquet(f"{tmp_path}/files")
+    lines, files = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("lines", "files"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = diagnose_lines(lines, files)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    assert stages.size()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
