@@ -1,8 +1,9 @@
 """Tickers whose daily returns move together.
 
 Every pair of tickers is compared, so the work is laid out as a matrix product:
-tickers are dealt to blocks of about BLOCK_TICKERS, each pair of blocks is one task,
-and a task keeps only the best peers of each of its tickers.
+tickers are dealt to blocks of up to about BLOCK_TICKERS, each pair of blocks is one task,
+and a task keeps only the best peers of each of its tickers.  Every block is sent to as
+many tasks as there are blocks, so blocks are large; a task compares them in tiles.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 from barforge.functions.text import is_finite
 
 TICKER = ["SecurityName", "Symbol"]
-#: Tickers in a block; a pair of blocks takes about 100 MB in its task.
-BLOCK_TICKERS = 1024
+#: Tickers in a block, at most on average; a year's returns of a pair of blocks are about 65 MB.
+BLOCK_TICKERS = 8192
+#: Blocks that smaller sets of tickers are dealt to, so that there are tasks for many cores.
+LEAST_BLOCKS = 8
+#: Tickers compared at once within a task; a pair of tiles takes about 100 MB.
+TILE_TICKERS = 1024
 #: Below this share of the squares' sum, a variance is computed again from the returns themselves.
 CANCELLED = 1e-6
 
@@ -89,7 +94,9 @@ def _matrix(rows: pd.DataFrame, columns: np.ndarray) -> tuple[np.ndarray, np.nda
     return values, mask
 
 
-def top_peers(returns: DataFrame, peers: int = 10, least_days: int = 100, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
+def top_peers(
+    returns: DataFrame, peers: int = 10, least_days: int = 100, block_tickers: int = BLOCK_TICKERS, tile_tickers: int = TILE_TICKERS
+) -> DataFrame:
     """For each ticker its ``peers`` most correlated others, best first.
 
     Two tickers share a return if its date and the date before it are the same for both.
@@ -99,7 +106,8 @@ def top_peers(returns: DataFrame, peers: int = 10, least_days: int = 100, block_
     # A ticker that cannot have a partner is left out before the pairs are formed.
     varied = returns.where((F.size("returns") >= least_days) & (F.array_min("returns") < F.array_max("returns")))
     varied = varied.checkpoint(eager=True)
-    blocks = varied.count() // block_tickers + 1
+    tickers = varied.count()
+    blocks = max(tickers // block_tickers + 1, min(tickers // tile_tickers + 1, LEAST_BLOCKS))
     block = F.pmod(F.xxhash64(*TICKER), F.lit(blocks)).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     dealt = varied.withColumn("block", block).withColumn("other", other)
@@ -107,14 +115,20 @@ def top_peers(returns: DataFrame, peers: int = 10, least_days: int = 100, block_
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(TICKER, ignore_index=True)
-        columns = np.unique(np.concatenate(rows["days"].to_list()))
         sides = [rows[rows["block"] == rows[side].iloc[0]] for side in ("low", "high")]
-        left, right = (_matrix(side, columns) for side in sides)
-        shared, found = correlations(left, right, least_days)
-        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+        same = rows["low"].iloc[0] == rows["high"].iloc[0]
+        left, right = ([side[i : i + tile_tickers] for i in range(0, len(side), tile_tickers)] for side in sides)
+        found = [_compare_tiles(x, y, same and i == j) for i, x in enumerate(left) for j, y in enumerate(right) if not same or i <= j]
+        best = pd.concat(found).sort_values(["correlation", "peer_class", "peer_symbol"], ascending=[False, True, True])
+        return best.groupby(TICKER, sort=False).head(peers)
+
+    def _compare_tiles(x: pd.DataFrame, y: pd.DataFrame, same: bool) -> pd.DataFrame:
+        columns = np.unique(np.concatenate([*x["days"], *y["days"]]))
+        shared, found = correlations(_matrix(x, columns), _matrix(y, columns), least_days)
+        if same:
             np.fill_diagonal(found, np.nan)
-            return _best(*sides, shared, found)
-        return pd.concat([_best(*sides, shared, found), _best(*sides[::-1], shared.T, found.T)])
+            return _best(x, y, shared, found)
+        return pd.concat([_best(x, y, shared, found), _best(y, x, shared.T, found.T)])
 
     def _best(tickers: pd.DataFrame, others: pd.DataFrame, shared: np.ndarray, found: np.ndarray) -> pd.DataFrame:
         found = np.round(found, 6) + 0.0

@@ -62,3 +62,17 @@ def test_peers_equal_a_comparison_of_every_pair(spark, block_tickers):
 def test_no_bars_have_no_peers(spark):
     returns = comovement.daily_returns(spark.createDataFrame([], SCHEMA), START, END)
     assert comovement.top_peers(returns).collect() == []
+
+
+def test_tiles_of_a_block_find_the_same_peers(spark):
+    """Made-up returns; a large block, compared in small tiles, sends each ticker to fewer tasks."""
+    random = np.random.default_rng(8)
+    days, market = [(d << 32) + d - 1 for d in range(40)], random.normal(0, 1, 40)
+    rows = [("ETFS", f"T{i:02}", days, (market + random.normal(0, 1 + i % 3, 40)).tolist()) for i in range(33)]
+    rows += [("STOCKS", *r[1:]) for r in rows[::7]]
+    returns = spark.createDataFrame(rows, "SecurityName string, Symbol string, days array<long>, returns array<double>")
+    whole, *tiled = (sorted(comovement.top_peers(returns, 3, 30, b, t).collect()) for b, t in ((1000, 1000), (1000, 7), (20, 7)))
+    assert len(whole) == 3 * len(rows)
+    for found in tiled:
+        assert [r[:6] for r in found] == [r[:6] for r in whole]
+        assert [r[6] for r in found] == pytest.approx([r[6] for r in whole], abs=1.5e-6)
