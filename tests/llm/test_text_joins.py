@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from barforge.llm import jaccard_join, passage_dedup
 from barforge.llm.components import connected_components
+from barforge.llm.stored import stored
 from barforge.llm.suffix_order import suffix_order
 
 
@@ -59,6 +60,27 @@ def test_repeats_equal_all_windows(spark, texts):
     assert got == expected
 
 
+def test_whole_copies_share_no_places(spark, monkeypatch):
+    rows = {}
+
+    def count(df, label):
+        df = stored(df, label)
+        rows[label] = df.count()
+        return df
+
+    monkeypatch.setattr(passage_dedup, "stored", count)
+    text = " ".join(f"word{i * i}" for i in range(2000))
+    docs = spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in passage_dedup.remove_repeats(docs).collect()}
+    assert removed == {i: len(text) if i else 0 for i in range(5)}
+    assert rows["shared-keys"] == 0
+
+    near = spark.createDataFrame([(i, f"{text} end {i}") for i in range(5)], "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in passage_dedup.remove_repeats(near).collect()}
+    assert removed == {i: len(text) + 5 if i else 0 for i in range(5)}
+    assert rows["shared-keys"] > 500
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.jaccard_components(docs).isEmpty()
