@@ -25,7 +25,7 @@ FOREST = (
 LEAST_GAIN = 1e-12
 
 
-def _thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
+def bin_thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
     """Up to ``max_bins`` - 1 values halfway between neighbouring (quantile) values."""
     known = np.unique(values)
     if len(known) > max_bins:
@@ -57,7 +57,7 @@ def _best_splits(node: np.ndarray, bins: list[np.ndarray], weight: np.ndarray, l
 
 def grow_forest(x: np.ndarray, y: np.ndarray, settings: ForestSettings) -> dict[str, np.ndarray]:
     """The nodes of a forest over bootstrap samples of the rows, as columns."""
-    thresholds = [_thresholds(column, settings.max_bins) for column in x.T]
+    thresholds = [bin_thresholds(column, settings.max_bins) for column in x.T]
     bins = [np.searchsorted(cuts, column) for cuts, column in zip(thresholds, x.T)]
     drawn = np.random.default_rng(settings.seed).integers(0, len(y), (settings.num_trees, len(y)))
     weights = np.stack([np.bincount(rows, minlength=len(y)) for rows in drawn])

@@ -7,12 +7,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import forest as fo
+from barforge.operators.forest_grid import cross_validated_errors
 from barforge.plans.etl import Warehouse, read_gold
 from barforge.schemas import FEATURES, LABEL
 from barforge.storage import path_exists, write_text_file
@@ -236,23 +235,8 @@ def grid_search(
     train = fo.assign_split(train).where(F.col("split") == "train").withColumn("fold", fo.hash_fold(folds))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = fo.stable_layout(train, n).select(*fo.BAR_KEY, *FEATURES, LABEL, "fold").checkpoint(eager=True)
-    pipeline = fo.forest_pipeline(fo.ForestSettings())
-    forest = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(forest.maxDepth, list(depths)).addGrid(forest.maxBins, list(bins)).build()
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="Predicted", metricName="mae")
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol="fold",
-        numFolds=folds,
-        parallelism=3,
-        seed=fo.SPLIT_SEED,
-    )
-    fitted = cv.fit(laid_out)
-    rows = []
-    for params, metric in zip(grid, fitted.avgMetrics):
-        rows.append((int(params[forest.maxDepth]), int(params[forest.maxBins]), float(metric)))
+    errors = cross_validated_errors(laid_out, depths, bins, folds)
+    rows = [(d, b, errors[d, b]) for d in depths for b in bins]
     best = min(rows, key=lambda r: (r[2], r[0], r[1]))
     return spark.createDataFrame(
         [(d, b, m, (d, b, m) == best) for d, b, m in rows],

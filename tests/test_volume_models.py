@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge import catalog, schemas
-from barforge.operators import forest
+from barforge.operators import forest, forest_grid
 from barforge.operators.features import add_features
 from barforge.plans import etl, forecast, ranges, serving, training
 
@@ -106,6 +106,32 @@ def test_grid_search_chooses_the_least_error(spark, small_gold):
     assert [r for r in rows if r["chosen"]] == [best] and best["max_depth"] == 5
 
 
+def test_grid_search_takes_no_more_jobs_for_deep_trees(spark, small_gold):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"depth-{depth}", "grid search")
+        assert training.grid_search(spark, small_gold, (depth,), (64,)).count() == 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth-{depth}"))
+
+    try:
+        assert jobs(20) == jobs(2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_cross_validation_agrees_with_fitted_forests(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr(
+        "'ETFS' AS SecurityName", "concat('T', id) AS Symbol", "DATE'2024-01-01' AS Date",
+        "pmod(hash(id), 1000) * 1.0D AS vol_moving_avg", "pmod(hash(id, 1), 1000) * 1.0D AS adj_close_rolling_med", "int(id % 3) AS fold",
+    ).withColumn("Volume", F.expr("vol_moving_avg * adj_close_rolling_med + pmod(hash(Symbol), 100000)")).checkpoint()
+    found = forest_grid.cross_validated_errors(rows, (2, 6, 12), (16, 64), 3)
+    for (depth, bins), error in found.items():
+        settings = forest.ForestSettings(max_depth=depth, max_bins=bins)
+        fitted = [training.holdout_errors(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), settings) for fold in range(3)]
+        assert error == pytest.approx(sum(f["mean_absolute_error"] for f in fitted) / 3, rel=0.04)
+    with pytest.raises(ValueError):
+        forest_grid.cross_validated_errors(rows.where("fold != 1"), (2,), (16,), 3)
+
+
 def test_every_complete_gold_bar_is_scored(spark, sf001):
     scored = catalog.score_gold_bars(spark, sf001)
     complete = catalog.drop_incomplete(spark, sf001)
