@@ -30,12 +30,14 @@ LEAST_CHANCE = 1e-13
 SMALL_REGION = 48
 #: Larger ones that pivots cannot split are compared in blocks of about this many texts.
 BLOCK = 1000
-#: Texts go on meeting single pivots while this share of them, at most, is left in open regions.
+#: Texts are compared in other blocks again while this share of them, at most, is left in open regions.
 SETTLED = 0.7
 #: Share of a region's comparisons that may be left in its parts for it to count as split.
 SPLIT_WORK = 2 / 3
 #: Pivots drawn in a larger region, on average, besides its lowest text.
 PIVOTS = 1
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 16
 
 _TEXT_BITS = np.uint64(64 - BLOCK_TEXTS.bit_length() + 1)
 
@@ -128,14 +130,27 @@ def text_sets(docs: DataFrame, words: int, similarity: float, id_col: str, text_
     return map_texts(docs, id_col, text_col, columns, measure)
 
 
+def sketches(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``SKETCH_WORDS`` words for each set, whose bits say if an odd number of its n-grams falls on them.
+
+    An n-gram that only one of two sets has flips one bit, so their sketches differ
+    in no more bits than the sets do in n-grams.
+    """
+    bits = SKETCH_WORDS * 64
+    place = owners(sizes) * bits + (mix(grams) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(sizes) * bits) % 2 == 1
+    return np.packbits(odd).view(np.uint64)
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """(node, grams) of the texts whose ids are in ``ids`` (id, node), read again in full."""
+    """(node, grams, n, sketch) of the texts whose ids are in ``ids`` (id, node), read again in full."""
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
-        return [_lists(*gram_sets(data, offsets, words))]
+        grams, sizes = gram_sets(data, offsets, words)
+        return [_lists(grams, sizes), sizes, _lists(sketches(grams, sizes), np.full(len(sizes), SKETCH_WORDS))]
 
     wanted = docs.select(id_col, text_col).join(join_side(ids), F.col(id_col) == ids["id"]).drop(id_col)
-    columns = StructType([StructField("grams", ArrayType(LongType()))])
+    columns = StructType([StructField("grams", ArrayType(LongType())), StructField("n", LongType()), StructField("sketch", ArrayType(LongType()))])
     return map_texts(wanted, "node", text_col, columns, measure).dropDuplicates(["node"])
 
 
@@ -147,6 +162,17 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", (1 - F.col("common") / union).alias("distance"))
 
 
+def _links_of(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar.  Whole sets are compared only where the sketches leave it open."""
+    for s in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")), s)
+    differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # Similar sets differ in at most this share of their n-grams.
+    most = (1 - similarity) / (1 + similarity) + 1e-9
+    likely = stored(pairs.where(differ <= most * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "likely-pairs")
+    return _distances(likely, sets).where(F.col("distance") <= 1 - similarity + 1e-12).select("a", "b")
+
+
 def _open_regions(regions: DataFrame, components: DataFrame) -> DataFrame:
     """The regions (region, node) that still hold texts of different components, with these and their size."""
     named = regions.join(components.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -157,8 +183,11 @@ def _open_regions(regions: DataFrame, components: DataFrame) -> DataFrame:
 def _links_within(grams: list[np.ndarray], similarity: float) -> np.ndarray:
     """For each set, the number of the first set that it is connected to by links."""
     sizes = np.array([len(g) for g in grams])
-    values, column = np.unique(np.concatenate(grams), return_inverse=True)
-    row = owners(sizes)
+    # N-grams of a single set are common to no two.
+    _, column, held = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    values, column = np.unique(column[shared], return_inverse=True)
+    row = owners(sizes)[shared]
     order = np.argsort(column, kind="stable")
     ends = np.searchsorted(column[order], np.arange(0, len(values) + 4096, 4096))
     common = np.zeros((len(grams), len(grams)), np.float32)
@@ -168,6 +197,7 @@ def _links_within(grams: list[np.ndarray], similarity: float) -> np.ndarray:
         table[row[part], column[part] % 4096] = 1
         common += table @ table.T
     linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+    np.fill_diagonal(linked, True)
     first = np.arange(len(grams))
     while True:
         lower = np.where(linked, first[None, :], len(grams)).min(axis=1)
@@ -176,13 +206,8 @@ def _links_within(grams: list[np.ndarray], similarity: float) -> np.ndarray:
         first = lower
 
 
-def _compare_blocks(regions: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect what is similar within each region (region, node, size).
-
-    A region's texts are dealt to blocks, and every two blocks meet in a task of
-    their own, so no task holds a whole region and no pair is written that does
-    not connect.
-    """
+def _compare_groups(dealt: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect what is similar within each group (region, i, j) of texts."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         nodes = rows["node"].to_numpy()
@@ -190,11 +215,33 @@ def _compare_blocks(regions: DataFrame, sets: DataFrame, similarity: float) -> D
         apart = first != np.arange(len(first))
         return pd.DataFrame({"a": nodes[apart], "b": nodes[first[apart]]})
 
+    return dealt.join(sets.select("node", "grams"), "node").groupBy("region", "i", "j").applyInPandas(compare, "a long, b long")
+
+
+def _compare_blocks(regions: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect what is similar within each region (region, node, size).
+
+    A region's texts are dealt to blocks, and every two blocks meet in a task of
+    their own, so no task holds a whole region and no pair is written that does
+    not connect.
+    """
     blocks = F.ceil(F.col("size") / BLOCK)
     dealt = regions.withColumn("own", F.pmod(F.xxhash64("node", F.lit(5)), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = dealt.select("region", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return dealt.join(sets, "node").groupBy("region", "i", "j").applyInPandas(compare, "a long, b long")
+    return _compare_groups(dealt, sets, similarity)
+
+
+def _compare_homes(regions: DataFrame, sets: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Links (a, b) found by comparing every text of a large region once, in a block of the largest region it is in.
+
+    Similar texts share most of their regions, so this connects large groups of
+    them without comparing them again in every region.  Each ``turn`` deals other blocks.
+    """
+    sizes = regions.groupBy("region").agg(F.count("*").alias("size")).where(F.col("size") > SMALL_REGION)
+    home = regions.join(sizes, "region").groupBy("node").agg(F.max(F.struct("size", "region")).alias("home")).select("node", "home.*")
+    block = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / BLOCK))
+    return _compare_groups(home.select("region", "node", block.alias("i"), block.alias("j")), sets, similarity)
 
 
 def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -203,10 +250,7 @@ def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> D
     left, links = regions, regions.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     rows, turn = left.count(), 0
     while True:
-        # Every text meets one pivot, in each pass another; that settles regions of very similar texts.
-        pivots = left.groupBy("region").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b"))
-        met = left.join(pivots, "region").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).where("a != b")
-        found = _distances(met, sets).where(F.col("distance") <= window).select("a", "b")
+        found = _compare_homes(left, sets, similarity, turn)
         links = stored(links.unionByName(found), "text-links")
         components = connected_components(links, "a", "b")
         left = stored(_open_regions(left.select("region", "node"), components), "open-regions")
@@ -217,7 +261,7 @@ def link_components(regions: DataFrame, sets: DataFrame, similarity: float) -> D
     small = left.where(F.col("size") <= SMALL_REGION).drop("size")
     other = small.select("region", F.col("node").alias("b"), F.col("component").alias("other"))
     pairs = small.withColumnRenamed("node", "a").join(other, "region").where("a < b and component != other").select("a", "b").distinct()
-    links = links.unionByName(_distances(pairs, sets).where(F.col("distance") <= window).select("a", "b"))
+    links = links.unionByName(_links_of(pairs, sets, similarity))
 
     large = left.where(F.col("size") > SMALL_REGION).select("region", "node", "size")
     while not large.isEmpty():

@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -99,3 +100,20 @@ def test_cells_are_shuffled_once(spark):
     shared = shared_cells(texts)
     assert sorted((r["region"], r["node"]) for r in shared.collect()) == [(11, 1), (11, 2)]
     assert "ReusedExchange" in shared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_do_in_ngrams():
+    draws = np.random.default_rng(3)
+    pool = np.unique(draws.integers(1, 1 << 52, 4000).astype(np.uint64))
+    sets = [np.sort(draws.choice(pool, n, replace=False)) for n in (1, 40, 300, 300, 2500)]
+    sets += [sets[2][5:], np.union1d(sets[3], pool[:9])]
+    found = jaccard_join.sketches(np.concatenate(sets), np.array([len(s) for s in sets])).reshape(len(sets), -1)
+    for a, x in zip(sets, found):
+        for b, y in zip(sets, found):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+    assert np.bitwise_count(found[2] ^ found[3]).sum() > 100
+
+
+def test_sets_without_common_ngrams_link_with_none():
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 3], [7, 8], [1, 2, 3, 4], [9])]
+    assert jaccard_join._links_within(sets, 0.7).tolist() == [0, 1, 0, 3]
